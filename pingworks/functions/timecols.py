@@ -8,7 +8,8 @@ result (``date_format``/``date_trunc`` would round-trip through it).
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(x) -> Column:
@@ -37,7 +38,7 @@ def clock_time(ts="ts") -> Column:
 
 def epoch_seconds(ts="ts") -> Column:
     """Whole seconds since 1970-01-01 00:00:00 wall-clock."""
-    return F.timestamp_diff("SECOND", _EPOCH, _c(ts))
+    return F.timestamp_diff("SECOND", _epoch(), _c(ts))
 
 
 def seconds_between(start, end) -> Column:

@@ -272,3 +272,194 @@ def travel_time_percentiles(pings: DataFrame, accuracy=10000) -> DataFrame:
         F.col("_p")[0].cast("bigint").alias("p50_s"), F.col("_p")[1].cast("bigint").alias("p90_s"),
     )
 
+
+
+# DuckDB statements computing the same results over tables registered under their names.
+_ARRIVALS_CTE = """
+r AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, line_id, stop_id, delay_s
+  FROM bus_pings WHERE ts IS NOT NULL AND at_stop <> 0
+),
+w AS (
+  SELECT *, lag(line_id) OVER o AS pl, lag(stop_id) OVER o AS ps, row_number() OVER o AS rn
+  FROM r
+  WINDOW o AS (PARTITION BY vehicle_id, day
+               ORDER BY ts, line_id NULLS LAST, stop_id NULLS LAST, delay_s NULLS LAST)
+),
+a AS (
+  SELECT vehicle_id, day, line_id, stop_id, ts AS arrival_ts, delay_s FROM w
+  WHERE rn = 1 OR pl IS DISTINCT FROM line_id OR ps IS DISTINCT FROM stop_id
+)"""
+
+STOP_ARRIVALS_FLEET_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT vehicle_id, day, line_id, stop_id, arrival_ts, delay_s,
+       CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) < 60 THEN 1 ELSE 0 END AS on_time
+FROM a
+"""
+
+STOP_ARRIVALS_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT line_id, stop_id, strftime(arrival_ts, '%H:%M:%S') AS arrival_time,
+       CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) < 60 THEN 1 ELSE 0 END AS on_time
+FROM a WHERE vehicle_id = 33145 AND day = DATE '2013-01-02'
+ORDER BY arrival_time
+"""
+
+_BY_LINE_CTE = """
+r AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, line_id, stop_id, delay_s
+  FROM bus_pings WHERE ts IS NOT NULL AND at_stop <> 0
+),
+w AS (
+  SELECT *, lag(stop_id) OVER o AS ps, row_number() OVER o AS rn
+  FROM r
+  WINDOW o AS (PARTITION BY vehicle_id, day, line_id ORDER BY ts, stop_id NULLS LAST, delay_s NULLS LAST)
+),
+a AS (
+  SELECT vehicle_id, day, line_id, stop_id, ts AS arrival_ts, delay_s FROM w
+  WHERE rn = 1 OR ps IS DISTINCT FROM stop_id
+)"""
+
+STOP_ARRIVALS_BY_LINE_FLEET_SQL = f"""
+WITH {_BY_LINE_CTE}
+SELECT vehicle_id, day, line_id, stop_id, arrival_ts, delay_s,
+       CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) <= 60 THEN 1 ELSE 0 END AS on_time
+FROM a
+"""
+
+STOP_ARRIVALS_BY_LINE_SQL = f"""
+WITH {_BY_LINE_CTE}
+SELECT line_id, stop_id, strftime(arrival_ts, '%H:%M:%S') AS arrival_time,
+       CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) <= 60 THEN 1 ELSE 0 END AS on_time
+FROM a WHERE vehicle_id = 33145 AND day = DATE '2013-01-02'
+ORDER BY arrival_time
+"""
+
+_FIRST_VISITS_CTE = """
+r AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, line_id, stop_id, delay_s,
+         row_number() OVER (PARTITION BY vehicle_id, CAST(ts AS DATE), line_id, stop_id
+                            ORDER BY ts, delay_s NULLS LAST) AS rn
+  FROM bus_pings WHERE ts IS NOT NULL AND at_stop <> 0
+),
+a AS (SELECT vehicle_id, day, line_id, stop_id, ts AS arrival_ts, delay_s FROM r WHERE rn = 1)"""
+
+STOP_FIRST_VISITS_FLEET_SQL = f"""
+WITH {_FIRST_VISITS_CTE}
+SELECT vehicle_id, day, line_id, stop_id, arrival_ts, delay_s,
+       CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) <= 60 THEN 1 ELSE 0 END AS on_time
+FROM a
+"""
+
+STOP_FIRST_VISITS_SQL = f"""
+WITH {_FIRST_VISITS_CTE}
+SELECT line_id, stop_id, strftime(arrival_ts, '%H:%M:%S') AS arrival_time,
+       CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) <= 60 THEN 1 ELSE 0 END AS on_time
+FROM a WHERE vehicle_id = 33145 AND day = DATE '2013-01-02'
+ORDER BY arrival_time
+"""
+
+ON_TIME_RATE_BY_LINE_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT line_id, day, n AS arrivals, rated, ok AS on_time,
+       CASE WHEN rated = 0 THEN NULL ELSE ((20000 * ok + rated) // (2 * rated)) / 100.0 END AS percentage
+FROM (SELECT line_id, day, count(*) AS n, count(delay_s) AS rated,
+             count(*) FILTER (WHERE abs(delay_s) < 60) AS ok FROM a GROUP BY 1, 2)
+"""
+
+ON_TIME_RATE_BY_STOP_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT stop_id, n AS arrivals, rated, ok AS on_time,
+       CASE WHEN rated = 0 THEN NULL ELSE ((20000 * ok + rated) // (2 * rated)) / 100.0 END AS percentage
+FROM (SELECT stop_id, count(*) AS n, count(delay_s) AS rated,
+             count(*) FILTER (WHERE abs(delay_s) < 60) AS ok FROM a GROUP BY 1)
+"""
+
+STOP_DWELL_TIMES_SQL = """
+WITH r AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, line_id, stop_id, delay_s
+  FROM bus_pings WHERE ts IS NOT NULL AND at_stop <> 0
+),
+w AS (
+  SELECT *, lag(line_id) OVER o AS pl, lag(stop_id) OVER o AS ps, row_number() OVER o AS rn
+  FROM r
+  WINDOW o AS (PARTITION BY vehicle_id, day
+               ORDER BY ts, line_id NULLS LAST, stop_id NULLS LAST, delay_s NULLS LAST)
+),
+f AS (
+  SELECT *, CASE WHEN rn = 1 OR pl IS DISTINCT FROM line_id OR ps IS DISTINCT FROM stop_id THEN 1 ELSE 0 END AS s
+  FROM w
+),
+g AS (
+  SELECT *, sum(s) OVER (PARTITION BY vehicle_id, day ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run FROM f
+)
+SELECT vehicle_id, day, any_value(line_id) AS line_id, any_value(stop_id) AS stop_id,
+       min(ts) AS arrival_ts, max(ts) AS departure_ts,
+       CAST(date_diff('second', min(ts), max(ts)) AS BIGINT) AS dwell_s, count(*) AS pings
+FROM g GROUP BY vehicle_id, day, run
+"""
+
+_HEADWAYS_CTE = f"""{_ARRIVALS_CTE},
+h AS (
+  SELECT line_id, stop_id, day, arrival_ts, vehicle_id,
+         lag(vehicle_id) OVER o AS prev_vehicle_id, lag(arrival_ts) OVER o AS prev_ts
+  FROM a WHERE line_id IS NOT NULL AND stop_id <> -1
+  WINDOW o AS (PARTITION BY line_id, stop_id, day ORDER BY arrival_ts, vehicle_id)
+)"""
+
+STOP_HEADWAYS_SQL = f"""
+WITH {_HEADWAYS_CTE}
+SELECT line_id, stop_id, day, arrival_ts, vehicle_id, prev_vehicle_id,
+       CAST(date_diff('second', prev_ts, arrival_ts) AS BIGINT) AS headway_s
+FROM h WHERE prev_ts IS NOT NULL
+"""
+
+HEADWAY_STATS_BY_LINE_SQL = f"""
+WITH {_HEADWAYS_CTE}
+SELECT line_id, day, count(*) AS headways, avg(date_diff('second', prev_ts, arrival_ts)) AS mean_headway_s,
+       CAST(max(date_diff('second', prev_ts, arrival_ts)) AS BIGINT) AS max_headway_s
+FROM h WHERE prev_ts IS NOT NULL GROUP BY line_id, day
+"""
+
+ARRIVALS_WITH_STOP_DETAILS_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT a.vehicle_id, a.arrival_ts, a.line_id, l.line_code, a.stop_id, s.stop_code,
+       regexp_replace(regexp_replace(s.stop_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS stop_name,
+       CASE WHEN a.delay_s IS NULL THEN NULL WHEN abs(a.delay_s) < 60 THEN 1 ELSE 0 END AS on_time
+FROM a
+LEFT JOIN bus_stops s ON a.stop_id = s.stop_id AND a.stop_id <> -1
+LEFT JOIN bus_lines l ON a.line_id = l.line_id
+"""
+
+STOP_VISIT_COUNTS_BY_HOUR_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT stop_id, hour(arrival_ts) AS hour, count(*) AS arrivals, count(DISTINCT vehicle_id) AS vehicles
+FROM a GROUP BY 1, 2
+"""
+
+EXPAND_STOP_SEQUENCES_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT vehicle_id, day,
+       CAST(row_number() OVER (PARTITION BY vehicle_id, day
+                               ORDER BY arrival_ts, line_id NULLS LAST, stop_id NULLS LAST) AS INTEGER) AS position,
+       arrival_ts, line_id, stop_id
+FROM a
+"""
+
+_TRANSITIONS_CTE = f"""{_ARRIVALS_CTE},
+t AS (
+  SELECT line_id, stop_id AS to_stop_id,
+         lag(stop_id) OVER o AS from_stop_id, lag(line_id) OVER o AS pl, lag(arrival_ts) OVER o AS pts,
+         arrival_ts
+  FROM a
+  WINDOW o AS (PARTITION BY vehicle_id, day ORDER BY arrival_ts, line_id NULLS LAST, stop_id NULLS LAST)
+)"""
+
+STOP_TRANSITIONS_SQL = f"""
+WITH {_TRANSITIONS_CTE}
+SELECT line_id, from_stop_id, to_stop_id, count(*) AS transitions,
+       avg(date_diff('second', pts, arrival_ts)) AS mean_travel_s
+FROM t WHERE pts IS NOT NULL AND line_id IS NOT NULL AND pl = line_id
+GROUP BY 1, 2, 3
+"""

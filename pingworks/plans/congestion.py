@@ -113,3 +113,69 @@ def line_daily_summary(pings: DataFrame) -> DataFrame:
         "line_id", "day", "pings", "vehicles", "congested",
         percentage(F.col("congested"), F.col("pings")).alias("percentage"), "mean_delay_s",
     )
+
+
+# DuckDB statements computing the same results over tables registered under
+# their names; ``((20000 * k + n) // (2 * n)) / 100.0`` is 100·k/n rounded half up.
+CONGESTION_BY_HOUR_SQL = """
+SELECT hour,
+       ((20000 * c + n) // (2 * n)) / 100.0 AS percentage,
+       n AS num_measurements, c AS congestion_measurements
+FROM (
+  SELECT lpad(CAST(hour(ts) AS VARCHAR), 2, '0') AS hour,
+         count(*) AS n, count(*) FILTER (WHERE congestion = 1) AS c
+  FROM bus_pings
+  WHERE ts IS NOT NULL AND lat BETWEEN 53.3343619 AND 53.3702027
+    AND lon BETWEEN -6.2886331 AND -6.2043634
+    AND isodow(ts) < 6 AND lpad(CAST(hour(ts) AS VARCHAR), 2, '0') IN ('07', '08', '09')
+  GROUP BY 1
+)
+ORDER BY percentage DESC, hour
+"""
+
+CONGESTION_BY_LINE_HOUR_SQL = """
+SELECT line_id, hour, n AS pings, c AS congested, ((20000 * c + n) // (2 * n)) / 100.0 AS percentage
+FROM (SELECT line_id, hour(ts) AS hour, count(*) AS n, count(*) FILTER (WHERE congestion = 1) AS c
+      FROM bus_pings WHERE ts IS NOT NULL GROUP BY 1, 2)
+"""
+
+CONGESTION_BY_WEEKDAY_HOUR_SQL = """
+SELECT weekday, hour, n AS pings, c AS congested, ((20000 * c + n) // (2 * n)) / 100.0 AS percentage
+FROM (SELECT isodow(ts) AS weekday, hour(ts) AS hour, count(*) AS n,
+             count(*) FILTER (WHERE congestion = 1) AS c
+      FROM bus_pings WHERE ts IS NOT NULL GROUP BY 1, 2)
+"""
+
+CONGESTION_GRID_HOURLY_SQL = """
+SELECT cell_lat, cell_lon, hour, n AS pings, c AS congested, ((20000 * c + n) // (2 * n)) / 100.0 AS percentage
+FROM (SELECT CAST(floor(lat / 0.005) AS BIGINT) AS cell_lat, CAST(floor(lon / 0.005) AS BIGINT) AS cell_lon,
+             hour(ts) AS hour, count(*) AS n, count(*) FILTER (WHERE congestion = 1) AS c
+      FROM bus_pings WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
+CONGESTION_BY_STOP_HOUR_SQL = """
+SELECT stop_id, hour, n AS pings, c AS congested, ((20000 * c + n) // (2 * n)) / 100.0 AS percentage
+FROM (SELECT stop_id, hour(ts) AS hour, count(*) AS n, count(*) FILTER (WHERE congestion = 1) AS c
+      FROM bus_pings WHERE ts IS NOT NULL AND isodow(ts) < 6 AND stop_id <> -1 GROUP BY 1, 2)
+"""
+
+SLIDING_CONGESTION_BY_LINE_SQL = """
+WITH w AS (
+  SELECT line_id, congestion,
+         TIMESTAMP '1970-01-01' + to_seconds(
+           (CAST(floor(epoch(ts) / 900) AS BIGINT) - k) * 900) AS window_start
+  FROM bus_pings, range(0, 4) AS r(k)
+  WHERE ts IS NOT NULL
+)
+SELECT line_id, window_start, n AS pings, c AS congested, ((20000 * c + n) // (2 * n)) / 100.0 AS percentage
+FROM (SELECT line_id, window_start, count(*) AS n, count(*) FILTER (WHERE congestion = 1) AS c
+      FROM w GROUP BY 1, 2)
+"""
+
+LINE_DAILY_SUMMARY_SQL = """
+SELECT line_id, day, n AS pings, v AS vehicles, c AS congested,
+       ((20000 * c + n) // (2 * n)) / 100.0 AS percentage, mean_delay_s
+FROM (SELECT line_id, CAST(ts AS DATE) AS day, count(*) AS n, count(DISTINCT vehicle_id) AS v,
+             count(*) FILTER (WHERE congestion = 1) AS c, avg(delay_s) AS mean_delay_s
+      FROM bus_pings WHERE ts IS NOT NULL GROUP BY 1, 2)
+"""

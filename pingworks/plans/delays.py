@@ -29,3 +29,12 @@ def delay_percentiles_by_line(pings: DataFrame, accuracy=10000) -> DataFrame:
         F.col("_p")[1].cast("int").alias("p90_s"),
         F.col("_p")[2].cast("int").alias("p99_s"),
     )
+
+
+# DuckDB statement computing the same histogram over tables registered under their names.
+DELAY_HISTOGRAM_BY_LINE_SQL = """
+SELECT line_id, b AS bucket_id, CAST(b * 60 AS VARCHAR) || '_' || CAST(b * 60 + 60 AS VARCHAR) AS bucket_label,
+       count(*) AS pings
+FROM (SELECT line_id, CAST(floor(delay_s / 60) AS INTEGER) AS b FROM bus_pings WHERE delay_s IS NOT NULL)
+GROUP BY line_id, b
+"""

@@ -207,3 +207,132 @@ def fleet_utilisation(pings: DataFrame, vehicles: DataFrame, max_speed_mps=MAX_S
         F.coalesce(F.col("_km"), F.lit(0.0)).alias("km"),
         "first_ts", "last_ts",
     )
+
+
+# DuckDB statements computing the same results over tables registered under their names.
+_SEGMENTS_CTE = """
+p AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, lat, lon, line_id FROM bus_pings
+  WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+),
+s AS (
+  SELECT *, lag(ts) OVER o AS pts, lag(lat) OVER o AS plat, lag(lon) OVER o AS plon,
+         lag(line_id) OVER o AS pline
+  FROM p WINDOW o AS (PARTITION BY vehicle_id, day ORDER BY ts, lat, lon, line_id NULLS LAST)
+),
+m AS (
+  SELECT *,
+    CASE WHEN pts IS NOT NULL THEN 2 * 6371008.8 * asin(least(1, sqrt(
+      pow(sin(radians(lat - plat) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)
+    ))) END AS d,
+    CAST(date_diff('second', pts, ts) AS BIGINT) AS g
+  FROM s
+),
+k AS (
+  SELECT *, CASE WHEN g > 0 THEN d / g END AS v,
+         CASE WHEN pts IS NOT NULL AND g > 0 AND d / g <= 28 THEN d / 1000 ELSE 0 END AS km
+  FROM m
+)"""
+
+_DAILY_CTE = f"""{_SEGMENTS_CTE},
+vd AS (
+  SELECT vehicle_id, day, sum(km) AS km, count(pts) AS segments,
+         count(*) FILTER (WHERE pts IS NOT NULL AND (v IS NULL OR v > 28)) AS rejected_segments
+  FROM k GROUP BY 1, 2
+)"""
+
+TRAJECTORY_SEGMENTS_SQL = f"""
+WITH {_SEGMENTS_CTE}
+SELECT vehicle_id, day, pts AS start_ts, ts AS end_ts, plat AS start_lat, plon AS start_lon,
+       lat AS end_lat, lon AS end_lon, d AS distance_m, g AS gap_s, v AS speed_mps, km AS accepted_km
+FROM k WHERE pts IS NOT NULL
+"""
+
+VEHICLE_DAILY_DISTANCE_SQL = f"""
+WITH {_DAILY_CTE}
+SELECT vehicle_id, day, km, segments, rejected_segments FROM vd
+"""
+
+DISTANCE_HISTOGRAM_SQL = f"""
+WITH {_DAILY_CTE}
+SELECT b AS bucket_id, CAST(b * 50 AS VARCHAR) || '_' || CAST(b * 50 + 50 AS VARCHAR) AS bucket_label,
+       count(*) AS num_vehicles
+FROM (SELECT CAST(floor(km / 50) AS INTEGER) AS b FROM vd WHERE day = DATE '2013-01-07')
+GROUP BY b ORDER BY b
+"""
+
+VEHICLE_DISTANCE_BUCKETS_SQL = f"""
+WITH {_DAILY_CTE}
+SELECT b AS bucket_id, CAST(b AS VARCHAR) || '_' || CAST(b + 1 AS VARCHAR) AS bucket_label,
+       CAST(1 AS BIGINT) AS num_vehicles, vehicle_id
+FROM (SELECT vehicle_id, CAST(floor(km) AS INTEGER) AS b FROM vd WHERE day = DATE '2013-01-07' AND segments > 0)
+ORDER BY bucket_id, vehicle_id
+"""
+
+DISTANCE_HISTOGRAM_BY_DAY_SQL = f"""
+WITH {_DAILY_CTE}
+SELECT day, b AS bucket_id, CAST(b * 50 AS VARCHAR) || '_' || CAST(b * 50 + 50 AS VARCHAR) AS bucket_label,
+       count(*) AS num_vehicles
+FROM (SELECT day, CAST(floor(km / 50) AS INTEGER) AS b FROM vd)
+GROUP BY day, b
+"""
+
+GPS_FAULT_REPORT_SQL = f"""
+WITH {_SEGMENTS_CTE},
+seg AS (
+  SELECT vehicle_id, day, count(*) FILTER (WHERE pts IS NOT NULL AND g > 0 AND v > 28) AS o,
+         count(*) FILTER (WHERE pts IS NOT NULL AND g = 0) AS z
+  FROM k GROUP BY 1, 2
+),
+pos AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day,
+         count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS np,
+         count(*) FILTER (WHERE lat = 0 AND lon = 0) AS zp
+  FROM bus_pings WHERE ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT pos.vehicle_id, pos.day, np AS null_positions, zp AS zero_positions,
+       coalesce(o, 0) AS over_speed_segments, coalesce(z, 0) AS zero_gap_segments
+FROM pos LEFT JOIN seg ON pos.vehicle_id = seg.vehicle_id AND pos.day = seg.day
+"""
+
+SPEED_PROFILE_BY_LINE_HOUR_SQL = f"""
+WITH {_SEGMENTS_CTE}
+SELECT pline AS line_id, hour(pts) AS hour, count(*) AS segments, sum(d) / sum(g) AS mean_speed_mps
+FROM k WHERE pts IS NOT NULL AND g > 0 AND v <= 28 GROUP BY 1, 2
+"""
+
+VEHICLE_ACTIVITY_SUMMARY_SQL = f"""
+WITH {_DAILY_CTE},
+t AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS pings,
+         list_sort(list(DISTINCT line_id) FILTER (WHERE line_id IS NOT NULL)) AS lines
+  FROM bus_pings WHERE ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT t.vehicle_id, t.day, first_ts, last_ts, pings, lines, coalesce(vd.km, 0.0) AS km
+FROM t LEFT JOIN vd ON t.vehicle_id = vd.vehicle_id AND t.day = vd.day
+"""
+
+DISTANCE_BY_DEPOT_DAY_SQL = f"""
+WITH {_DAILY_CTE},
+lab AS (
+  SELECT vd.vehicle_id, vd.day, vd.km,
+         CASE WHEN v.vehicle_id IS NULL THEN 'unregistered'
+              WHEN v.depot IS NULL OR regexp_replace(v.depot, '^\\s+|\\s+$', '', 'g') = '' THEN 'unknown'
+              ELSE lower(regexp_replace(v.depot, '^\\s+|\\s+$', '', 'g')) END AS depot
+  FROM vd LEFT JOIN vehicles v ON vd.vehicle_id = v.vehicle_id
+)
+SELECT depot, day, count(DISTINCT vehicle_id) AS vehicles, sum(km) AS km FROM lab GROUP BY 1, 2
+"""
+
+FLEET_UTILISATION_SQL = f"""
+WITH {_DAILY_CTE},
+a AS (
+  SELECT vehicle_id, count(*) AS pings, count(DISTINCT CAST(ts AS DATE)) AS days, min(ts) AS first_ts,
+         max(ts) AS last_ts
+  FROM bus_pings GROUP BY 1
+),
+kk AS (SELECT vehicle_id, sum(km) AS km FROM vd GROUP BY 1)
+SELECT v.vehicle_id, v.depot, coalesce(a.days, 0) AS active_days, coalesce(a.pings, 0) AS pings,
+       coalesce(kk.km, 0.0) AS km, a.first_ts, a.last_ts
+FROM vehicles v LEFT JOIN a ON v.vehicle_id = a.vehicle_id LEFT JOIN kk ON v.vehicle_id = kk.vehicle_id
+"""

@@ -156,3 +156,91 @@ def pattern_conformance(pings: DataFrame, patterns: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_on"), F.col("_n")).otherwise(0)).alias("conforming"),
     )
     return out.withColumn("off_pattern", F.col("pings") - F.col("conforming"))
+
+
+# DuckDB statements computing the same results over tables registered under their names.
+DEDUPE_PINGS_SQL = """
+SELECT ts, line_id, pattern_id, congestion, lon, lat, delay_s, vehicle_id, stop_id, at_stop,
+       min(received_at) AS received_at, count(*) AS copies
+FROM bus_pings GROUP BY ALL
+"""
+
+LATEST_VEHICLE_POSITION_SQL = """
+SELECT vehicle_id, ts, line_id, lat, lon, stop_id, at_stop, delay_s FROM (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY ts DESC, received_at DESC NULLS LAST,
+      lat DESC NULLS LAST, lon DESC NULLS LAST, delay_s DESC NULLS LAST, line_id DESC NULLS LAST,
+      stop_id DESC NULLS LAST) AS rn
+  FROM bus_pings WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+) WHERE rn = 1
+"""
+
+PING_QUALITY_REPORT_SQL = """
+WITH d AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, count(*) AS n
+  FROM bus_pings GROUP BY ts, line_id, pattern_id, congestion, lon, lat, delay_s, vehicle_id, stop_id, at_stop
+),
+c AS (
+  SELECT vehicle_id, day, count(*) AS conflicts FROM (
+    SELECT vehicle_id, day, ts FROM d WHERE ts IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 2
+  ) GROUP BY 1, 2
+),
+dd AS (SELECT vehicle_id, day, count(*) AS distinct_rows FROM d GROUP BY 1, 2),
+r AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, count(*) AS rows,
+         count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS null_positions,
+         count(*) FILTER (WHERE lat = 0 AND lon = 0) AS zero_positions,
+         count(*) FILTER (WHERE received_at > ts + INTERVAL 300 SECOND) AS late_rows
+  FROM bus_pings GROUP BY 1, 2
+)
+SELECT r.vehicle_id, r.day, rows, rows - distinct_rows AS repeats, coalesce(conflicts, 0) AS conflicts,
+       null_positions, zero_positions, late_rows
+FROM r
+JOIN dd ON r.vehicle_id = dd.vehicle_id AND r.day IS NOT DISTINCT FROM dd.day
+LEFT JOIN c ON r.vehicle_id = c.vehicle_id AND r.day IS NOT DISTINCT FROM c.day
+"""
+
+ORPHAN_PINGS_SQL = """
+SELECT vehicle_id, count(*) AS pings, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT CAST(ts AS DATE)) AS days
+FROM bus_pings WHERE vehicle_id NOT IN (SELECT vehicle_id FROM vehicles) GROUP BY 1
+"""
+
+UNKNOWN_REFERENCE_IDS_SQL = """
+SELECT 'line' AS kind, CAST(line_id AS VARCHAR) AS value, count(*) AS pings FROM bus_pings
+WHERE line_id IS NOT NULL AND line_id NOT IN (SELECT line_id FROM bus_lines) GROUP BY 1, 2
+UNION ALL
+SELECT 'stop', CAST(stop_id AS VARCHAR), count(*) FROM bus_pings
+WHERE stop_id IS NOT NULL AND stop_id <> -1 AND stop_id NOT IN (SELECT stop_id FROM bus_stops) GROUP BY 1, 2
+UNION ALL
+SELECT 'pattern', pattern_id, count(*) FROM bus_pings
+WHERE pattern_id IS NOT NULL AND pattern_id NOT IN (SELECT pattern_id FROM pattern_stops) GROUP BY 1, 2
+UNION ALL
+SELECT 'pattern_line', p.pattern_id, count(*) FROM bus_pings p
+WHERE p.pattern_id IN (SELECT pattern_id FROM pattern_stops) AND p.line_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pattern_stops s WHERE s.pattern_id = p.pattern_id AND s.line_id = p.line_id)
+GROUP BY 1, 2
+"""
+
+STOP_POSITION_CHECK_SQL = """
+WITH j AS (
+  SELECT p.stop_id, 2 * 6371008.8 * asin(least(1, sqrt(
+      pow(sin(radians(s.lat - p.lat) / 2), 2) + cos(radians(p.lat)) * cos(radians(s.lat))
+      * pow(sin(radians(s.lon - p.lon) / 2), 2)))) AS d
+  FROM bus_pings p JOIN bus_stops s ON p.stop_id = s.stop_id
+  WHERE p.at_stop = 1 AND p.lat IS NOT NULL AND p.lon IS NOT NULL
+)
+SELECT stop_id, count(*) AS pings, avg(d) AS mean_distance_m, max(d) AS max_distance_m,
+       count(*) FILTER (WHERE d > 100) AS far_pings
+FROM j GROUP BY 1
+"""
+
+PATTERN_CONFORMANCE_SQL = """
+WITH r AS (
+  SELECT p.line_id, p.pattern_id,
+         EXISTS (SELECT 1 FROM pattern_stops s WHERE s.pattern_id = p.pattern_id AND s.stop_id = p.stop_id) AS ok
+  FROM bus_pings p WHERE p.at_stop = 1 AND p.pattern_id IS NOT NULL AND p.stop_id <> -1
+)
+SELECT line_id, pattern_id, count(*) AS pings, count(*) FILTER (WHERE ok) AS conforming,
+       count(*) FILTER (WHERE NOT ok) AS off_pattern
+FROM r GROUP BY 1, 2
+"""

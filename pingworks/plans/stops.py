@@ -14,7 +14,8 @@ from pingworks.functions.timecols import day_of, epoch_seconds
 from pingworks.operators.aggregates import distinct_members, top_with_ties
 from pingworks.operators.filters import at_stops, within_horizon
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def busiest_stops(pings: DataFrame, start, horizon_s) -> DataFrame:
@@ -46,13 +47,13 @@ def approx_distinct_vehicles_per_stop_day(pings: DataFrame, rsd=0.02) -> DataFra
 
 def half_hour_start(ts) -> F.Column:
     """Start of the half-hour window holding ``ts`` (windows start at each whole and half hour)."""
-    return F.timestamp_add("SECOND", F.floor(epoch_seconds(ts) / 1800) * 1800, _EPOCH)
+    return F.timestamp_add("SECOND", F.floor(epoch_seconds(ts) / 1800) * 1800, _epoch())
 
 
 def busiest_stops_by_window(pings: DataFrame, window_s=1800) -> DataFrame:
     """For every window with at-stop pings, the stops with the most distinct vehicles, ties kept."""
     kept = pings.where(F.col("ts").isNotNull()).transform(lambda d: at_stops(d, strict=True)).select(
-        F.timestamp_add("SECOND", F.floor(epoch_seconds("ts") / window_s) * window_s, _EPOCH).alias("window_start"),
+        F.timestamp_add("SECOND", F.floor(epoch_seconds("ts") / window_s) * window_s, _epoch()).alias("window_start"),
         "stop_id", "vehicle_id",
     )
     members = distinct_members(kept, ["window_start", "stop_id"], "vehicle_id", count_name="num_vehicles",
@@ -79,3 +80,37 @@ def top_stops_by_vehicles(pings: DataFrame, k=10) -> DataFrame:
     return kept.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("num_vehicles").desc())).cast("int")
     ).select("stop_id", "num_vehicles", "rank")
+
+
+# DuckDB statements computing the same results over tables registered under their names.
+BUSIEST_STOPS_SQL = """
+WITH c AS (
+  SELECT stop_id, list_sort(list(DISTINCT vehicle_id)) AS vehicle_ids, count(DISTINCT vehicle_id) AS n
+  FROM bus_pings
+  WHERE at_stop = 1 AND ts BETWEEN TIMESTAMP '2013-01-07 06:30:00' AND TIMESTAMP '2013-01-07 07:00:00'
+  GROUP BY stop_id
+)
+SELECT stop_id, vehicle_ids FROM c WHERE n = (SELECT max(n) FROM c) ORDER BY stop_id
+"""
+
+STOP_VEHICLE_SETS_SQL = """
+SELECT stop_id, CAST(ts AS DATE) AS day, count(DISTINCT vehicle_id) AS num_vehicles,
+       list_sort(list(DISTINCT vehicle_id)) AS vehicle_ids
+FROM bus_pings WHERE at_stop = 1 AND ts IS NOT NULL GROUP BY 1, 2
+"""
+
+BUSIEST_STOPS_BY_WINDOW_SQL = """
+WITH c AS (
+  SELECT TIMESTAMP '1970-01-01' + to_seconds(CAST(floor(epoch(ts) / 1800) AS BIGINT) * 1800) AS window_start,
+         stop_id, count(DISTINCT vehicle_id) AS num_vehicles, list_sort(list(DISTINCT vehicle_id)) AS vehicle_ids
+  FROM bus_pings WHERE at_stop = 1 AND ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT window_start, stop_id, num_vehicles, vehicle_ids FROM c
+QUALIFY num_vehicles = max(num_vehicles) OVER (PARTITION BY window_start)
+"""
+
+TOP_STOPS_BY_VEHICLES_SQL = """
+WITH c AS (SELECT stop_id, count(DISTINCT vehicle_id) AS num_vehicles FROM bus_pings WHERE at_stop = 1 GROUP BY 1),
+r AS (SELECT stop_id, num_vehicles, CAST(rank() OVER (ORDER BY num_vehicles DESC) AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""

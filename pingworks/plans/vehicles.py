@@ -78,3 +78,53 @@ def vehicle_line_changes(pings: DataFrame) -> DataFrame:
         F.transform("_runs", lambda r: r["line_id"]).alias("lines"),
         (F.size("_runs") - 1).cast("int").alias("changes"),
     )
+
+
+# DuckDB statements computing the same results over tables registered under their names.
+NUMBER_VEHICLE_PINGS_SQL = """
+SELECT vehicle_id, CAST(ts AS DATE) AS day,
+       CAST(row_number() OVER (PARTITION BY vehicle_id, CAST(ts AS DATE)
+            ORDER BY ts, line_id NULLS LAST, stop_id NULLS LAST, delay_s NULLS LAST, lat NULLS LAST,
+                     lon NULLS LAST) AS INTEGER) AS seq,
+       ts, line_id, stop_id, delay_s, lat, lon
+FROM bus_pings WHERE ts IS NOT NULL
+"""
+
+NEXT_PING_SQL = """
+SELECT * FROM (
+  SELECT vehicle_id, ts, lat, lon, lead(ts) OVER o AS next_ts, lead(lat) OVER o AS next_lat,
+         lead(lon) OVER o AS next_lon
+  FROM bus_pings WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+  WINDOW o AS (PARTITION BY vehicle_id ORDER BY ts, lat, lon)
+) WHERE next_ts IS NOT NULL
+"""
+
+LATER_PING_PAIRS_SQL = """
+WITH p AS (SELECT vehicle_id, ts, lat, lon FROM bus_pings WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)
+SELECT a.vehicle_id, a.ts AS ts_a, a.lat AS lat_a, a.lon AS lon_a, b.ts AS ts_b, b.lat AS lat_b, b.lon AS lon_b
+FROM p a JOIN p b ON a.vehicle_id = b.vehicle_id AND a.ts < b.ts AND b.ts <= a.ts + INTERVAL 120 SECOND
+"""
+
+VEHICLE_SERVICE_SESSIONS_SQL = """
+WITH s AS (
+  SELECT vehicle_id, ts, line_id,
+         CASE WHEN lag(ts) OVER o IS NULL OR date_diff('second', lag(ts) OVER o, ts) > 1800 THEN 1 ELSE 0 END AS f,
+         row_number() OVER o AS rn
+  FROM bus_pings WHERE ts IS NOT NULL WINDOW o AS (PARTITION BY vehicle_id ORDER BY ts)
+),
+g AS (SELECT *, sum(f) OVER (PARTITION BY vehicle_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT vehicle_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS pings,
+       count(DISTINCT line_id) AS lines
+FROM g GROUP BY vehicle_id, sid
+"""
+
+VEHICLE_LINE_CHANGES_SQL = """
+WITH r AS (
+  SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, line_id,
+         lag(line_id) OVER o AS pl, row_number() OVER o AS rn
+  FROM bus_pings WHERE ts IS NOT NULL AND line_id IS NOT NULL
+  WINDOW o AS (PARTITION BY vehicle_id, CAST(ts AS DATE) ORDER BY ts, line_id)
+)
+SELECT vehicle_id, day, list(line_id ORDER BY rn) AS lines, CAST(count(*) - 1 AS INTEGER) AS changes
+FROM r WHERE rn = 1 OR pl <> line_id GROUP BY 1, 2
+"""

@@ -133,3 +133,72 @@ def file_report(lines: DataFrame) -> DataFrame:
         F.max(F.when(valid, F.col("ts"))).alias("last_ts"),
         F.count_distinct(F.when(valid, F.col("vehicle_id"))).alias("vehicles"),
     )
+
+
+# DuckDB statements computing the same results over tables registered under their names.
+_PARSE_CTE = r"""
+s AS (
+  SELECT file_name, line_no, value,
+         regexp_replace(regexp_replace(value, '^[\s\x{FEFF}]+', ''), '\s+$', '') AS st
+  FROM ping_lines
+),
+f AS (
+  SELECT *, list_transform(string_split(st, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS fl,
+         CASE WHEN st = '' THEN 0 ELSE len(string_split(st, ',')) END AS n_fields
+  FROM s
+),
+t AS (
+  SELECT file_name, line_no, value, st, n_fields,
+    CASE WHEN regexp_full_match(fl[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(fl[1], '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN regexp_full_match(fl[2], '-?[0-9]+') THEN TRY_CAST(fl[2] AS BIGINT) END AS line_id,
+    CASE WHEN fl[3] <> '' THEN fl[3] END AS pattern_id,
+    CASE WHEN regexp_full_match(fl[4], '-?[0-9]+') THEN TRY_CAST(fl[4] AS INTEGER) END AS congestion,
+    CASE WHEN regexp_full_match(fl[5], '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(fl[5] AS DOUBLE) END AS lon,
+    CASE WHEN regexp_full_match(fl[6], '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(fl[6] AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(fl[7], '-?[0-9]+') THEN TRY_CAST(fl[7] AS INTEGER) END AS delay_s,
+    CASE WHEN regexp_full_match(fl[8], '-?[0-9]+') THEN TRY_CAST(fl[8] AS BIGINT) END AS vehicle_id,
+    CASE WHEN regexp_full_match(fl[9], '-?[0-9]+') THEN TRY_CAST(fl[9] AS BIGINT) END AS stop_id,
+    CASE WHEN regexp_full_match(fl[10], '-?[0-9]+') THEN TRY_CAST(fl[10] AS INTEGER) END AS at_stop
+  FROM f
+),
+v AS (
+  SELECT *, (n_fields = 10 AND ts IS NOT NULL AND line_id IS NOT NULL AND congestion IS NOT NULL
+             AND lon IS NOT NULL AND lat IS NOT NULL AND delay_s IS NOT NULL AND vehicle_id IS NOT NULL
+             AND stop_id IS NOT NULL AND at_stop IS NOT NULL) AS is_valid
+  FROM t
+)"""
+
+READ_PINGS_CSV_SQL = f"""
+WITH {_PARSE_CTE}
+SELECT file_name, line_no, ts, line_id, pattern_id, congestion, lon, lat, delay_s, vehicle_id, stop_id, at_stop
+FROM v WHERE st <> ''
+"""
+
+INGEST_PING_LINES_SQL = f"""
+WITH {_PARSE_CTE}
+SELECT file_name, line_no, value AS raw, is_valid,
+       CASE WHEN is_valid THEN ts END AS ts, CASE WHEN is_valid THEN line_id END AS line_id,
+       CASE WHEN is_valid THEN pattern_id END AS pattern_id, CASE WHEN is_valid THEN congestion END AS congestion,
+       CASE WHEN is_valid THEN lon END AS lon, CASE WHEN is_valid THEN lat END AS lat,
+       CASE WHEN is_valid THEN delay_s END AS delay_s, CASE WHEN is_valid THEN vehicle_id END AS vehicle_id,
+       CASE WHEN is_valid THEN stop_id END AS stop_id, CASE WHEN is_valid THEN at_stop END AS at_stop
+FROM v
+"""
+
+QUARANTINE_REJECTED_LINES_SQL = f"""
+WITH {_PARSE_CTE}
+SELECT file_name, line_no, value AS raw, CAST(n_fields AS INTEGER) AS n_fields,
+       CASE WHEN n_fields = 0 THEN 'empty' WHEN n_fields <> 10 THEN 'field_count'
+            WHEN ts IS NULL THEN 'bad_time' ELSE 'bad_number' END AS reason
+FROM v WHERE NOT is_valid
+"""
+
+INGEST_FILE_REPORT_SQL = f"""
+WITH {_PARSE_CTE}
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE is_valid) AS valid_lines,
+       count(*) FILTER (WHERE NOT is_valid) AS rejected_lines, count(*) FILTER (WHERE n_fields = 0) AS empty_lines,
+       min(ts) FILTER (WHERE is_valid) AS first_ts, max(ts) FILTER (WHERE is_valid) AS last_ts,
+       count(DISTINCT vehicle_id) FILTER (WHERE is_valid) AS vehicles
+FROM v GROUP BY 1
+"""
