@@ -9,7 +9,7 @@ partitioned copies, models) write under the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingworks.plans import arrivals, congestion, delays, distance, quality, stops, vehicles
+from pingworks.plans import arrivals, congestion, delays, distance, hotspots, network, quality, stops, tables, vehicles
 from pingworks.sources import rawlines
 from pingworks.sources.readers import (
     read_bus_lines,
@@ -20,6 +20,7 @@ from pingworks.sources.readers import (
     read_vehicles,
     table_path,
 )
+from pingworks.sources.sinks import shared_dir
 
 # Standard parameters of the one-vehicle and one-day reports.
 REPORT_VEHICLE = 33145
@@ -297,3 +298,19 @@ def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_file_report(spark: SparkSession, root: str) -> DataFrame:
     return rawlines.file_report(_lines(spark, root))
+
+
+# Network and hot spots ----------------------------------------------------------
+
+def stop_network_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.stop_network_components(read_pattern_stops(spark, table_path(root, "pattern_stops")))
+
+
+def congestion_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return hotspots.congestion_hotspot_clusters(_pings(spark, root))
+
+
+# Tables written by a job ----------------------------------------------------------
+
+def partition_pings_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return tables.partition_pings_by_day(_pings(spark, root), shared_dir(spark, "pings_by_day"))

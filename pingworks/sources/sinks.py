@@ -42,3 +42,14 @@ def write_partitioned(df: DataFrame, path: str, by, fmt: str = "parquet") -> Dat
         .save(path)
     )
     return df.sparkSession.read.format(fmt).schema(df.schema).load(path).select(*df.columns)
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``folder`` and return it read back.
+
+    Cuts the lineage completely: the returned plan is a plain file scan, so
+    iterative jobs keep a constant-size plan and a lost executor recomputes
+    from the written files, not from the start of the loop.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
