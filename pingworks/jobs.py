@@ -9,7 +9,19 @@ partitioned copies, models) write under the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingworks.plans import arrivals, congestion, delays, distance, hotspots, network, quality, stops, tables, vehicles
+from pingworks.plans import (
+    arrivals,
+    congestion,
+    delays,
+    distance,
+    hotspots,
+    models,
+    network,
+    quality,
+    stops,
+    tables,
+    vehicles,
+)
 from pingworks.sources import rawlines
 from pingworks.sources.readers import (
     read_bus_lines,
@@ -314,3 +326,13 @@ def congestion_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def partition_pings_by_day(spark: SparkSession, root: str) -> DataFrame:
     return tables.partition_pings_by_day(_pings(spark, root), shared_dir(spark, "pings_by_day"))
+
+
+# Models ---------------------------------------------------------------------------
+
+def congestion_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.congestion_model(_pings(spark, root), shared_dir(spark, "congestion_model"))
+
+
+def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.arrival_delay_model(_pings(spark, root), shared_dir(spark, "arrival_delay_model"))
