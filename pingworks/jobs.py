@@ -22,7 +22,7 @@ from pingworks.plans import (
     tables,
     vehicles,
 )
-from pingworks.sources import rawlines
+from pingworks.sources import loader, rawlines
 from pingworks.sources.readers import (
     read_bus_lines,
     read_bus_stops,
@@ -336,3 +336,11 @@ def congestion_model(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
     return models.arrival_delay_model(_pings(spark, root), shared_dir(spark, "arrival_delay_model"))
+
+
+def append_new_ping_files(spark: SparkSession, root: str) -> DataFrame:
+    """Start a pings table from ``bus_pings``, load the raw files, then load again: nothing is added twice."""
+    table = shared_dir(spark, "pings_table")
+    loader.init_pings_table(_pings(spark, root), table)
+    loader.append_new_ping_files(_lines(spark, root), table)
+    return loader.append_new_ping_files(_lines(spark, root), table)
