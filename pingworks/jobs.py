@@ -17,6 +17,7 @@ from pingworks.plans import (
     hotspots,
     models,
     network,
+    patterns,
     quality,
     stops,
     tables,
@@ -344,3 +345,19 @@ def append_new_ping_files(spark: SparkSession, root: str) -> DataFrame:
     loader.init_pings_table(_pings(spark, root), table)
     loader.append_new_ping_files(_lines(spark, root), table)
     return loader.append_new_ping_files(_lines(spark, root), table)
+
+
+# Patterns ---------------------------------------------------------------------------
+
+def infer_missing_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.infer_missing_patterns(
+        _pings(spark, root), read_pattern_stops(spark, table_path(root, "pattern_stops"))
+    )
+
+
+def map_match_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.map_match_tracks(
+        _pings(spark, root),
+        read_pattern_stops(spark, table_path(root, "pattern_stops")),
+        read_bus_stops(spark, table_path(root, "bus_stops")),
+    )

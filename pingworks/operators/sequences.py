@@ -89,14 +89,14 @@ def with_previous(df: DataFrame, keys, order, carry, prev="prev", ts="ts", slice
         w = Window.partitionBy(*keys).orderBy(*window_order(order))
         return df.withColumn(prev, F.lag(carry_struct).over(w))
     sliced, gkeys = _with_slice(df, keys, ts, slice_seconds)
-    last = sliced.groupBy(*gkeys, SLICE).agg(F.max_by(carry_struct, order_key(order)).alias("_last"))
+    last = sliced.groupBy(*gkeys, SLICE).agg(F.max_by(carry_struct, order_key(order)).alias("_seq_last"))
     inherited = last.select(
-        *gkeys, SLICE, F.lag("_last").over(Window.partitionBy(*gkeys).orderBy(SLICE)).alias("_before")
+        *gkeys, SLICE, F.lag("_seq_last").over(Window.partitionBy(*gkeys).orderBy(SLICE)).alias("_seq_inherited")
     )
     joined = _join_slice_state(sliced, inherited, gkeys)
     w = Window.partitionBy(*gkeys, SLICE).orderBy(*window_order(order))
-    return joined.withColumn(prev, F.coalesce(F.lag(carry_struct).over(w), F.col("_before"))).drop(
-        *gkeys, SLICE, "_before"
+    return joined.withColumn(prev, F.coalesce(F.lag(carry_struct).over(w), F.col("_seq_inherited"))).drop(
+        *gkeys, SLICE, "_seq_inherited"
     )
 
 
@@ -116,14 +116,14 @@ def number_rows(df: DataFrame, keys, order, out="seq", start=1, ts="ts", slice_s
         w = Window.partitionBy(*keys).orderBy(*window_order(order))
         return df.withColumn(out, (F.row_number().over(w) + F.lit(start - 1)).cast("int"))
     sliced, gkeys = _with_slice(df, keys, ts, slice_seconds)
-    counts = sliced.groupBy(*gkeys, SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    counts = sliced.groupBy(*gkeys, SLICE).agg(F.count(F.lit(1)).alias("_seq_n"))
     before = Window.partitionBy(*gkeys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*gkeys, SLICE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select(*gkeys, SLICE, F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_offset"))
     joined = _join_slice_state(sliced, offsets, gkeys)
     w = Window.partitionBy(*gkeys, SLICE).orderBy(*window_order(order))
     return joined.withColumn(
-        out, (F.row_number().over(w) + F.col("_offset") + F.lit(start - 1)).cast("int")
-    ).drop(*gkeys, SLICE, "_offset")
+        out, (F.row_number().over(w) + F.col("_seq_offset") + F.lit(start - 1)).cast("int")
+    ).drop(*gkeys, SLICE, "_seq_offset")
 
 
 def fill_forward(df: DataFrame, keys, order, value, out, ts="ts", slice_seconds=3600) -> DataFrame:
@@ -135,12 +135,12 @@ def fill_forward(df: DataFrame, keys, order, value, out, ts="ts", slice_seconds=
     sliced, gkeys = _with_slice(df, keys, ts, slice_seconds)
     val = F.col(value)
     last = sliced.groupBy(*gkeys, SLICE).agg(
-        F.max_by(val, F.when(val.isNotNull(), order_key(order))).alias("_last")
+        F.max_by(val, F.when(val.isNotNull(), order_key(order))).alias("_seq_last")
     )
     before = Window.partitionBy(*gkeys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    inherited = last.select(*gkeys, SLICE, F.last("_last", ignorenulls=True).over(before).alias("_before"))
+    inherited = last.select(*gkeys, SLICE, F.last("_seq_last", ignorenulls=True).over(before).alias("_seq_inherited"))
     joined = _join_slice_state(sliced, inherited, gkeys)
     w = Window.partitionBy(*gkeys, SLICE).orderBy(*window_order(order)).rowsBetween(*upto)
-    return joined.withColumn(out, F.coalesce(F.last(val, ignorenulls=True).over(w), F.col("_before"))).drop(
-        *gkeys, SLICE, "_before"
+    return joined.withColumn(out, F.coalesce(F.last(val, ignorenulls=True).over(w), F.col("_seq_inherited"))).drop(
+        *gkeys, SLICE, "_seq_inherited"
     )
