@@ -61,12 +61,11 @@ def global_max(df: DataFrame, value, name="max_value") -> DataFrame:
 def top_with_ties(df: DataFrame, value, by=()) -> DataFrame:
     """Rows whose ``value`` equals the maximum of their group (the whole table when ``by`` is empty).
 
-    The maxima come from a pre-aggregated ``groupBy``; the whole-table case is
-    one row, so it is broadcast.  No group is ever gathered into one task.
+    The maxima come from a pre-aggregated ``groupBy``; the whole-table maximum
+    is a scalar subquery evaluated once.  No group is ever gathered into one task.
     """
     if not by:
-        top = F.broadcast(global_max(df, value, "_max"))
-        return df.join(top, df[value] == top["_max"], "left_semi")
+        return df.where(F.col(value) == global_max(df, value).scalar())
     top = df.groupBy(*by).agg(F.max(F.col(value)).alias("_max"))
     cond = [df[k].eqNullSafe(top[k]) for k in by] + [df[value] == top["_max"]]
     return df.join(top, cond, "left_semi")

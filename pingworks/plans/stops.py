@@ -67,16 +67,17 @@ def top_stops_by_vehicles(pings: DataFrame, k=10) -> DataFrame:
     """The ``k`` stops with the most distinct vehicles over the whole period, ties at the cut kept.
 
     ``rank = 1 + stops with a strictly larger count``.  The cut value comes from
-    a distributed top-k (``orderBy().limit()`` keeps ``k`` rows per partition),
-    and ranks are computed only over the stops at or above it.
+    a distributed top-k (``orderBy().limit()`` keeps ``k`` rows per partition)
+    evaluated once as a scalar subquery, and ranks are computed only over the
+    stops at or above it.
     """
     counts = (
         pings.transform(lambda d: at_stops(d, strict=True))
         .groupBy("stop_id")
         .agg(F.count_distinct("vehicle_id").alias("num_vehicles"))
     )
-    cut = counts.orderBy(F.col("num_vehicles").desc()).limit(k).agg(F.min("num_vehicles").alias("_cut"))
-    kept = counts.join(F.broadcast(cut), counts["num_vehicles"] >= cut["_cut"], "inner").drop("_cut")
+    cut = counts.orderBy(F.col("num_vehicles").desc()).limit(k).agg(F.min("num_vehicles"))
+    kept = counts.where(F.col("num_vehicles") >= cut.scalar())
     return kept.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("num_vehicles").desc())).cast("int")
     ).select("stop_id", "num_vehicles", "rank")

@@ -8,6 +8,7 @@ from pingworks import jobs
 from pingworks.plans.tables import partition_pings_by_day
 from pingworks.sources import loader
 from pingworks.sources.readers import read_ping_lines, read_pings, table_path
+from tests.plan_text import plan_text
 
 
 def test_day_partitions_rewrite_without_duplicates(spark, sf001, scratch):
@@ -18,7 +19,7 @@ def test_day_partitions_rewrite_without_duplicates(spark, sf001, scratch):
     assert again.count() == pings.count()
     assert again.where(F.col("ts").isNull()).count() == pings.where(F.col("ts").isNull()).count()
     one_day = again.where(F.col("day") == "2013-01-07")
-    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan_text(one_day)
 
 
 def test_loader_adds_each_file_once(spark, sf001, scratch):
