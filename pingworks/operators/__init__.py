@@ -10,6 +10,7 @@ from pingworks.operators.aggregates import (
     distinct_members,
     earliest_per_key,
     flag_rate,
+    flatten_groups,
     global_max,
     histogram,
     top_with_ties,
@@ -21,6 +22,8 @@ from pingworks.operators.filters import (
     lines_containing,
     on_day,
     on_weekdays,
+    project_columns,
+    sort_rows,
     within_box,
     within_horizon,
 )
@@ -42,6 +45,7 @@ __all__ = [
     "distinct_members",
     "earliest_per_key",
     "flag_rate",
+    "flatten_groups",
     "global_max",
     "histogram",
     "top_with_ties",
@@ -51,6 +55,8 @@ __all__ = [
     "lines_containing",
     "on_day",
     "on_weekdays",
+    "project_columns",
+    "sort_rows",
     "within_box",
     "within_horizon",
     "attach_group_count",

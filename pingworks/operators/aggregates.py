@@ -82,3 +82,9 @@ def collect_ordered(df: DataFrame, by, order, values, name="items") -> DataFrame
     return df.groupBy(*by).agg(
         F.transform(F.sort_array(F.collect_list(keyed)), lambda x: x["_v"]).alias(name)
     )
+
+
+def flatten_groups(df: DataFrame, column, keep=(), position="position") -> DataFrame:
+    """Expand ``(key, list)`` rows to one row per element with its 1-based position; undoes ``collect_ordered``."""
+    exploded = df.select(*keep, F.posexplode(column).alias("_pos", "_item"))
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias(position), "_item.*")
