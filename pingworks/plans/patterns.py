@@ -85,12 +85,11 @@ def infer_missing_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
     return inferred.select(*cols).unionByName(reported.select(*cols)).unionByName(untimed.select(*cols))
 
 
-def pattern_geometry(patterns: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per pattern, its stop-to-stop segments in order with their start offset along the route.
+def pattern_segments(patterns: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each pattern's stop-to-stop segments with their start offset along the route.
 
-    One row per pattern holding an array of ``(seq, from_stop_id, to_stop_id,
-    a_lat, a_lon, b_lat, b_lon, start_m, length_m)``; the array is bounded by
-    the pattern's length, and the table by the fixed network.
+    ``pattern_id, seq, from_stop_id, to_stop_id, a_lat, a_lon, b_lat, b_lon,
+    start_m, length_m``; bounded by the fixed network.
     """
     pos = patterns.select("pattern_id", "seq", "stop_id").distinct().join(
         stops.select("stop_id", "lat", "lon"), "stop_id")
@@ -100,58 +99,57 @@ def pattern_geometry(patterns: DataFrame, stops: DataFrame) -> DataFrame:
                    F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"))
     seg = a.join(b, ["pattern_id", "seq"]).withColumn(
         "length_m", great_circle_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")))
-    seg = seg.withColumn(
+    return seg.withColumn(
         "start_m",
         F.coalesce(F.sum("length_m").over(
             Window.partitionBy("pattern_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)),
     )
-    fields = ["seq", "from_stop_id", "to_stop_id", "a_lat", "a_lon", "b_lat", "b_lon", "start_m", "length_m"]
-    return seg.groupBy("pattern_id").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in fields]))).alias("segments"))
+
+
+REPORT_KEY = ["vehicle_id", "ts", "line_id", "pattern_id", "lat", "lon"]
 
 
 def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame) -> DataFrame:
     """Snap each positioned report with a pattern onto the nearest segment of that pattern's route.
 
     Reports without a pattern get one from ``infer_missing_patterns`` first.
-    Positions are projected in a local equirectangular plane (longitude
-    scaled by the cosine of latitude), which is accurate at city scale.
-    Returns the report's ``vehicle_id, ts, line_id, pattern_id, lat, lon``
-    with ``seq`` (segment start position), ``from_stop_id``, ``to_stop_id``,
-    ``fraction`` along the segment, ``snapped_lat``, ``snapped_lon``,
-    ``offset_m`` (distance from the report to the route) and ``route_m``
-    (distance along the route from its first stop).
+    Each report is paired with its pattern's segments (an equi-join on the
+    pattern against the small segment table, a fan-out bounded by the
+    pattern's length) and projected in a local equirectangular plane
+    (longitude scaled by the cosine of latitude), accurate at city scale.
+    The nearest segment is an arg-min over the report's own candidates;
+    they are generated inside one task, so partial aggregation folds them
+    before any shuffle.  One row per distinct report (copies counted in
+    ``copies``): ``vehicle_id, ts, line_id, pattern_id, lat, lon, seq,
+    from_stop_id, to_stop_id, fraction, snapped_lat, snapped_lon, offset_m,
+    route_m`` where ``offset_m`` is the distance to the route and
+    ``route_m`` the distance along it from the first stop.
     """
     with_pattern = infer_missing_patterns(pings, patterns).where(
         F.col("pattern_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
         & F.col("ts").isNotNull()
     )
-    geo = pattern_geometry(patterns, stops)
-    joined = with_pattern.join(geo, "pattern_id")
+    reports = with_pattern.groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    cand = reports.join(pattern_segments(patterns, stops), "pattern_id")
     k = F.cos(F.radians(F.col("lat")))
-
-    def project(s):
-        dx = (s["b_lon"] - s["a_lon"]) * k
-        dy = s["b_lat"] - s["a_lat"]
-        px = (F.col("lon") - s["a_lon"]) * k
-        py = F.col("lat") - s["a_lat"]
-        len2 = dx * dx + dy * dy
-        t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (px * dx + py * dy) / len2))).otherwise(0.0)
-        slat = s["a_lat"] + t * (s["b_lat"] - s["a_lat"])
-        slon = s["a_lon"] + t * (s["b_lon"] - s["a_lon"])
-        off = great_circle_m(F.col("lat"), F.col("lon"), slat, slon)
-        return F.struct(off.alias("offset_m"), s["seq"].alias("seq"), s["from_stop_id"].alias("from_stop_id"),
-                        s["to_stop_id"].alias("to_stop_id"), t.alias("fraction"), slat.alias("snapped_lat"),
-                        slon.alias("snapped_lon"), (s["start_m"] + t * s["length_m"]).alias("route_m"))
-
-    best = F.array_min(F.transform("segments", project))
-    return joined.select(
-        "vehicle_id", "ts", "line_id", "pattern_id", "lat", "lon", best.alias("_m")
-    ).select(
-        "vehicle_id", "ts", "line_id", "pattern_id", "lat", "lon",
-        "_m.seq", "_m.from_stop_id", "_m.to_stop_id", "_m.fraction", "_m.snapped_lat", "_m.snapped_lon",
-        "_m.offset_m", "_m.route_m",
+    dx = (F.col("b_lon") - F.col("a_lon")) * k
+    dy = F.col("b_lat") - F.col("a_lat")
+    px = (F.col("lon") - F.col("a_lon")) * k
+    py = F.col("lat") - F.col("a_lat")
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (px * dx + py * dy) / len2))).otherwise(0.0)
+    slat = F.col("a_lat") + t * (F.col("b_lat") - F.col("a_lat"))
+    slon = F.col("a_lon") + t * (F.col("b_lon") - F.col("a_lon"))
+    scored = cand.select(
+        *REPORT_KEY, "copies", "seq", "from_stop_id", "to_stop_id",
+        t.alias("fraction"), slat.alias("snapped_lat"), slon.alias("snapped_lon"),
+        (F.col("start_m") + t * F.col("length_m")).alias("route_m"),
+    ).withColumn("offset_m", great_circle_m(F.col("lat"), F.col("lon"), F.col("snapped_lat"), F.col("snapped_lon")))
+    fields = ["seq", "from_stop_id", "to_stop_id", "fraction", "snapped_lat", "snapped_lon", "offset_m", "route_m"]
+    best = scored.groupBy(*REPORT_KEY, "copies").agg(
+        F.min_by(F.struct(*[F.col(c) for c in fields]), F.struct("offset_m", "seq")).alias("_m")
     )
+    return best.select(*REPORT_KEY, "copies", *[F.col(f"_m.{c}").alias(c) for c in fields])
 
 
-__all__ = ["infer_missing_patterns", "pattern_geometry", "map_match_tracks", "EARTH_RADIUS_M"]
+__all__ = ["infer_missing_patterns", "pattern_segments", "map_match_tracks", "EARTH_RADIUS_M"]
