@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pingworks.functions.timecols import iso_weekday
 from pingworks.operators.filters import ts_literal
 from pingworks.plans.arrivals import arrivals
+from pingworks.sources.sinks import materialize
 
 CUTOFF_DAY = "2013-01-22"
 
@@ -87,7 +88,8 @@ def congestion_model(pings: DataFrame, model_path: str, cutoff_day=CUTOFF_DAY, s
     spark = pings.sparkSession
     cutoff = ts_literal(f"{cutoff_day} 00:00:00")
     split = F.timestamp_add("DAY", F.lit(-holdout_days), cutoff)
-    feats = _congestion_features(pings.where(F.col("ts").isNotNull()))
+    # Every encoding, the fit and the scoring read these rows: derive them once and keep them as a table.
+    feats = materialize(_congestion_features(pings.where(F.col("ts").isNotNull())), f"{model_path}/rows")
     train = feats.where((F.col("ts") < cutoff) & F.col("congestion").isNotNull()).withColumn(
         "label", (F.col("congestion") == 1).cast("double")
     )
@@ -137,34 +139,34 @@ def _delay_rows(pings: DataFrame) -> DataFrame:
     )
 
 
-def _stat(stat):
-    return F.avg("delay_s") if stat == "mean" else F.percentile_approx("delay_s", 0.5, 1000)
-
-
-def _fit_chain(train: DataFrame, chain, stat, min_rows):
+def _fit_chain(train: DataFrame, chain):
+    """Per level of the chain: arrivals, mean and approximate median delay of each cell."""
     tables = []
     for i, keys in enumerate(chain):
-        t = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), _stat(stat).cast("double").alias(f"_m{i}"))
-        tables.append((keys, t.where(F.col("_n") >= min_rows).drop("_n")))
-    overall = train.agg(_stat(stat).cast("double")).first()[0]
-    return tables, float(overall) if overall is not None else 0.0
+        tables.append((keys, train.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"_n{i}"),
+            F.avg("delay_s").alias(f"_mean{i}"),
+            F.percentile_approx("delay_s", 0.5, 1000).cast("double").alias(f"_median{i}"),
+        )))
+    row = train.agg(F.avg("delay_s"), F.percentile_approx("delay_s", 0.5, 1000).cast("double")).first()
+    overall = {"mean": float(row[0] or 0.0), "median": float(row[1] or 0.0)}
+    return tables, overall
 
 
-def _apply_chain(rows: DataFrame, tables, overall) -> DataFrame:
+def _join_chain(rows: DataFrame, tables) -> DataFrame:
     out = rows
-    for i, (keys, table) in enumerate(tables):
+    for keys, table in tables:
         ren = table.withColumnsRenamed({k: f"_k_{k}" for k in keys})
         out = out.join(ren, [out[k].eqNullSafe(ren[f"_k_{k}"]) for k in keys], "left").drop(
             *[f"_k_{k}" for k in keys]
         )
-    picks = [F.col(f"_m{i}") for i in range(len(tables))]
-    return out.withColumn("predicted_delay_s", F.coalesce(*picks, F.lit(overall))).drop(
-        *[f"_m{i}" for i in range(len(tables))]
-    )
+    return out
 
 
-def _mae(pred: DataFrame):
-    return pred.agg(F.avg(F.abs(F.col("predicted_delay_s") - F.col("delay_s")))).first()[0]
+def _prediction(levels, stat, min_rows, overall):
+    """The statistic of the most specific level whose cell has at least ``min_rows`` arrivals."""
+    picks = [F.when(F.col(f"_n{i}") >= min_rows, F.col(f"_{stat}{i}")) for i in range(levels)]
+    return F.coalesce(*picks, F.lit(overall[stat]))
 
 
 def arrival_delay_model(pings: DataFrame, model_path: str, cutoff_day=CUTOFF_DAY, holdout_days=7,
@@ -175,37 +177,45 @@ def arrival_delay_model(pings: DataFrame, model_path: str, cutoff_day=CUTOFF_DAY
     specific cell of a chain (for example line x hour, then hour) that had
     enough training arrivals, else the overall value.  The chain, the
     statistic and "enough" are chosen by mean absolute error on the last
-    ``holdout_days`` of training, fitted on the days before; the winner is
+    ``holdout_days`` of training, fitted on the days before (each chain is
+    fitted once and all its variants are scored in one pass); the winner is
     refitted on the whole training period and saved under ``model_path``.
     Returns ``vehicle_id, line_id, stop_id, arrival_ts, predicted_delay_s``.
     """
     spark = pings.sparkSession
     cutoff = ts_literal(f"{cutoff_day} 00:00:00")
-    rows = _delay_rows(pings)
+    # The arrivals feed every candidate fit and evaluation: derive them once and keep them as a table.
+    rows = materialize(_delay_rows(pings).where(F.col("delay_s").isNotNull()), f"{model_path}/arrivals")
     train = rows.where((F.col("arrival_ts") < cutoff) & F.col("delay_s").isNotNull())
     scored = rows.where((F.col("arrival_ts") >= cutoff) & F.col("delay_s").isNotNull())
     split = F.timestamp_add("DAY", F.lit(-holdout_days), cutoff)
     early, late = train.where(F.col("arrival_ts") < split), train.where(F.col("arrival_ts") >= split)
+    variants = [(stat, m) for stat in ("mean", "median") for m in min_rows_choices]
     best, best_err = None, None
     for chain_name, chain in DELAY_CHAINS.items():
-        for stat in ("mean", "median"):
-            for m in min_rows_choices:
-                tables, overall = _fit_chain(early, chain, stat, m)
-                err = _mae(_apply_chain(late, tables, overall))
-                if err is not None and (best_err is None or err < best_err):
-                    best, best_err = (chain_name, stat, m), err
+        tables, overall = _fit_chain(early, chain)
+        joined = _join_chain(late, tables)
+        errors = joined.agg(*[
+            F.avg(F.abs(_prediction(len(chain), stat, m, overall) - F.col("delay_s"))).alias(f"{stat}_{m}")
+            for stat, m in variants
+        ]).first()
+        for stat, m in variants:
+            err = errors[f"{stat}_{m}"]
+            if err is not None and (best_err is None or err < best_err):
+                best, best_err = (chain_name, stat, m), err
     chain_name, stat, m = best or ("hour", "mean", min_rows_choices[0])
-    tables, overall = _fit_chain(train, DELAY_CHAINS[chain_name], stat, m)
+    chain = DELAY_CHAINS[chain_name]
+    tables, overall = _fit_chain(train, chain)
     saved = []
     for i, (keys, table) in enumerate(tables):
         path = f"{model_path}/level_{i}"
-        table.write.mode("overwrite").parquet(path)
+        table.where(F.col(f"_n{i}") >= m).select(*keys, f"_n{i}", f"_{stat}{i}").write.mode("overwrite").parquet(path)
         saved.append((keys, spark.read.parquet(path)))
-    config = {"chain": chain_name, "levels": DELAY_CHAINS[chain_name], "statistic": stat, "min_rows": m,
-              "overall": overall, "holdout_mae": best_err}
+    config = {"chain": chain_name, "levels": chain, "statistic": stat, "min_rows": m,
+              "overall": overall[stat], "holdout_mae": best_err}
     spark.createDataFrame([(json.dumps(config),)], "config string").write.mode("overwrite").json(
         f"{model_path}/config"
     )
-    return _apply_chain(scored, saved, overall).select(
-        "vehicle_id", "line_id", "stop_id", "arrival_ts", "predicted_delay_s"
-    )
+    predicted = _join_chain(scored, saved).withColumn(
+        "predicted_delay_s", _prediction(len(chain), stat, m, overall).cast("double"))
+    return predicted.select("vehicle_id", "line_id", "stop_id", "arrival_ts", "predicted_delay_s")
