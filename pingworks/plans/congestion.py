@@ -14,7 +14,7 @@ from pingworks.functions.timecols import day_of, epoch_seconds, hour_label, iso_
 from pingworks.operators.aggregates import flag_rate
 from pingworks.operators.filters import in_hours, on_weekdays, within_box
 
-# The reference area and hours of the congestion-by-hour report.
+# The standard area (a latitude/longitude box) and hours of the congestion-by-hour report.
 DEFAULT_BOX = {"north": 53.3702027, "east": -6.2043634, "south": 53.3343619, "west": -6.2886331}
 DEFAULT_HOURS = ("07", "08", "09")
 
