@@ -3,6 +3,7 @@
 from pingworks.sources.readers import (
     read_bus_lines,
     read_bus_stops,
+    read_feed_files,
     read_pattern_stops,
     read_ping_lines,
     read_pings,
@@ -22,6 +23,7 @@ from pingworks.sources.sinks import shared_dir, write_partitioned, write_result
 __all__ = [
     "read_bus_lines",
     "read_bus_stops",
+    "read_feed_files",
     "read_pattern_stops",
     "read_ping_lines",
     "read_pings",

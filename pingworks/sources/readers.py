@@ -7,6 +7,7 @@ columns and row groups that the downstream plan asks for.
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingworks.schema import (
     FEED_SCHEMA,
@@ -71,3 +72,20 @@ def read_pings_csv_files(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", "true")
         .csv(path)
     )
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw feed files as lines: ``file_name, line_no, value``, ready for ``rawlines`` and the loader.
+
+    Each file is read whole and split on line breaks, so line numbers are
+    exact; a file is one task's input (the feed writes one file per arrival
+    hour).  A trailing line break does not make an extra empty line; carriage
+    returns stay in ``value`` for the parser to strip.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("_text"))
+    lines = files.select(
+        "file_name",
+        F.posexplode(F.split(F.regexp_replace("_text", "\n$", ""), "\n", -1)).alias("_pos", "value"),
+    )
+    return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
