@@ -8,6 +8,7 @@ partitioned copies, models) write under the session's shared
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingworks.plans import (
     arrivals,
@@ -23,6 +24,7 @@ from pingworks.plans import (
     tables,
     vehicles,
 )
+from pingworks.schema import FEED_SCHEMA
 from pingworks.sources import loader, rawlines
 from pingworks.sources.readers import (
     read_bus_lines,
@@ -33,7 +35,7 @@ from pingworks.sources.readers import (
     read_vehicles,
     table_path,
 )
-from pingworks.sources.sinks import shared_dir
+from pingworks.sources.sinks import shared_dir, write_partitioned, write_result
 
 # Standard parameters of the one-vehicle and one-day reports.
 REPORT_VEHICLE = 33145
@@ -45,6 +47,13 @@ DISTANCE_DAY = "2013-01-07"
 MAX_SPEED_MPS = 28.0
 
 
+def _written(spark, name, df, order=None, partition_by=None):
+    """Write a job's result as a table under the shared folder and return it read back (in ``order``)."""
+    path = shared_dir(spark, name)
+    out = write_partitioned(df, path, partition_by) if partition_by else write_result(df, path)
+    return out.orderBy(*order) if order else out
+
+
 def _pings(spark, root):
     return read_pings(spark, table_path(root, "bus_pings"))
 
@@ -56,8 +65,9 @@ def _lines(spark, root):
 # Congestion -----------------------------------------------------------------
 
 def congestion_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return congestion.congestion_by_hour(_pings(spark, root), **congestion.DEFAULT_BOX,
-                                         hours=congestion.DEFAULT_HOURS)
+    return _written(spark, "congestion_by_hour", congestion.congestion_by_hour(
+        _pings(spark, root), **congestion.DEFAULT_BOX, hours=congestion.DEFAULT_HOURS),
+        order=[F.col("percentage").desc(), "hour"])
 
 
 def congestion_by_line_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -97,15 +107,18 @@ def delay_percentiles_by_line(spark: SparkSession, root: str) -> DataFrame:
 # Arrivals ---------------------------------------------------------------------
 
 def stop_first_visits(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.stop_first_visits(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S)
+    return _written(spark, "stop_first_visits", arrivals.stop_first_visits(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S),
+                    order=["arrival_time", "line_id", "stop_id"])
 
 
 def stop_arrivals_by_line(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.stop_arrivals_by_line(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S)
+    return _written(spark, "stop_arrivals_by_line", arrivals.stop_arrivals_by_line(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S),
+                    order=["arrival_time", "line_id", "stop_id"])
 
 
 def stop_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.stop_arrivals(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S)
+    return _written(spark, "stop_arrivals", arrivals.stop_arrivals(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S),
+                    order=["arrival_time", "line_id", "stop_id"])
 
 
 def stop_first_visits_fleet(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +130,7 @@ def stop_arrivals_by_line_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stop_arrivals_fleet(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.stop_arrivals_fleet(_pings(spark, root), DELAY_LIMIT_S)
+    return _written(spark, "stop_arrivals_fleet", arrivals.stop_arrivals_fleet(_pings(spark, root), DELAY_LIMIT_S), partition_by=['day'])
 
 
 def on_time_rate_by_line(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +184,7 @@ def travel_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
 # Stops ------------------------------------------------------------------------
 
 def busiest_stops(spark: SparkSession, root: str) -> DataFrame:
-    return stops.busiest_stops(_pings(spark, root), BUSIEST_START, BUSIEST_HORIZON_S)
+    return _written(spark, "busiest_stops", stops.busiest_stops(_pings(spark, root), BUSIEST_START, BUSIEST_HORIZON_S), order=['stop_id'])
 
 
 def stop_vehicle_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -193,11 +206,11 @@ def top_stops_by_vehicles(spark: SparkSession, root: str) -> DataFrame:
 # Distance ---------------------------------------------------------------------
 
 def distance_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return distance.distance_histogram(_pings(spark, root), 50, MAX_SPEED_MPS, DISTANCE_DAY)
+    return _written(spark, "distance_histogram", distance.distance_histogram(_pings(spark, root), 50, MAX_SPEED_MPS, DISTANCE_DAY), order=['bucket_id'])
 
 
 def vehicle_distance_buckets(spark: SparkSession, root: str) -> DataFrame:
-    return distance.vehicle_distance_buckets(_pings(spark, root), 1, MAX_SPEED_MPS, DISTANCE_DAY)
+    return _written(spark, "vehicle_distance_buckets", distance.vehicle_distance_buckets(_pings(spark, root), 1, MAX_SPEED_MPS, DISTANCE_DAY), order=['bucket_id', 'vehicle_id'])
 
 
 def trajectory_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -261,15 +274,15 @@ def vehicle_line_changes(spark: SparkSession, root: str) -> DataFrame:
 # Feed quality -----------------------------------------------------------------
 
 def dedupe_pings(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dedupe_pings(_pings(spark, root))
+    return _written(spark, "dedupe_pings", quality.dedupe_pings(_pings(spark, root)))
 
 
 def latest_vehicle_position(spark: SparkSession, root: str) -> DataFrame:
-    return quality.latest_vehicle_position(_pings(spark, root))
+    return _written(spark, "latest_vehicle_position", quality.latest_vehicle_position(_pings(spark, root)))
 
 
 def ping_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.ping_quality_report(_pings(spark, root))
+    return _written(spark, "ping_quality_report", quality.ping_quality_report(_pings(spark, root)))
 
 
 def orphan_pings(spark: SparkSession, root: str) -> DataFrame:
@@ -302,15 +315,21 @@ def read_pings_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_ping_lines(spark: SparkSession, root: str) -> DataFrame:
-    return rawlines.ingest_lines(_lines(spark, root))
+    """Write valid lines to a typed table and invalid ones to a quarantine; return every line with its flag."""
+    parsed = rawlines.ingest_lines(_lines(spark, root))
+    typed = _written(spark, "ingested_pings", parsed.where(F.col("is_valid")))
+    quarantine = _written(spark, "ingest_quarantine", rawlines.rejected_lines(_lines(spark, root)))
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]
+    rejected = quarantine.select("file_name", "line_no", "raw", F.lit(False).alias("is_valid"), *nulls)
+    return typed.unionByName(rejected)
 
 
 def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    return rawlines.rejected_lines(_lines(spark, root))
+    return _written(spark, "quarantine_rejected_lines", rawlines.rejected_lines(_lines(spark, root)))
 
 
 def ingest_file_report(spark: SparkSession, root: str) -> DataFrame:
-    return rawlines.file_report(_lines(spark, root))
+    return _written(spark, "ingest_file_report", rawlines.file_report(_lines(spark, root)))
 
 
 # Network and hot spots ----------------------------------------------------------
@@ -332,11 +351,13 @@ def partition_pings_by_day(spark: SparkSession, root: str) -> DataFrame:
 # Models ---------------------------------------------------------------------------
 
 def congestion_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.congestion_model(_pings(spark, root), shared_dir(spark, "congestion_model"))
+    scored = models.congestion_model(_pings(spark, root), shared_dir(spark, "congestion_model"))
+    return _written(spark, "congestion_scores", scored)
 
 
 def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.arrival_delay_model(_pings(spark, root), shared_dir(spark, "arrival_delay_model"))
+    predicted = models.arrival_delay_model(_pings(spark, root), shared_dir(spark, "arrival_delay_model"))
+    return _written(spark, "delay_predictions", predicted)
 
 
 def append_new_ping_files(spark: SparkSession, root: str) -> DataFrame:

@@ -22,10 +22,12 @@ from pingworks.sources.sinks import materialize, shared_dir
 
 
 def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFrame = None,
-                         max_rounds=200) -> DataFrame:
+                         max_rounds=200, jumps=1) -> DataFrame:
     """``node, component`` for every node; ``component`` is the smallest node id reachable.
 
-    ``nodes`` (column ``node``) adds nodes without edges.  Edge direction is ignored.
+    ``nodes`` (column ``node``) adds nodes without edges.  Edge direction is
+    ignored.  ``jumps`` pointer-jumping steps run per round, inside the same
+    job, to cut the number of written rounds on long chains.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
@@ -47,10 +49,12 @@ def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFram
         spread = labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
-        parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = spread.join(parent, spread["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
+        jumped = spread
+        for _ in range(jumps):
+            parent = jumped.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
+            jumped = jumped.join(parent, jumped["label"] == parent["_p"], "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+            )
         jumped = materialize(jumped, f"{work}/labels-{round_no}")
         changed = (
             jumped.join(labels.select("node", F.col("label").alias("_old")), "node")

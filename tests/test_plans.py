@@ -5,6 +5,8 @@ import re
 import pytest
 
 from pingworks import jobs
+from pingworks.plans import arrivals, congestion
+from pingworks.sources.readers import read_pings, table_path
 from tests.plan_text import plan_text
 
 BATCH_JOBS = [
@@ -28,8 +30,13 @@ def test_no_python_rows_or_cross_products(spark, sf0001, name):
         assert all(part.strip() for part in windows), "a window without partitioning"
 
 
+def _pings(spark, root):
+    return read_pings(spark, table_path(root, "bus_pings"))
+
+
 def test_congestion_filters_reach_the_scan(spark, sf0001):
-    text = plan_text(jobs.congestion_by_hour(spark, sf0001))
+    text = plan_text(congestion.congestion_by_hour(_pings(spark, sf0001), **congestion.DEFAULT_BOX,
+                                                   hours=congestion.DEFAULT_HOURS))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", text).group(1)
     for part in ("IsNotNull(lat)", "GreaterThanOrEqual(lat,53.3343619)", "LessThanOrEqual(lon,-6.2043634)"):
         assert part in pushed
@@ -38,13 +45,13 @@ def test_congestion_filters_reach_the_scan(spark, sf0001):
 
 
 def test_one_vehicle_reports_prune_by_vehicle_and_day(spark, sf0001):
-    text = plan_text(jobs.stop_arrivals(spark, sf0001))
+    text = plan_text(arrivals.stop_arrivals(_pings(spark, sf0001), 33145, "2013-01-02"))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", text).group(1)
     assert "EqualTo(vehicle_id,33145)" in pushed and "GreaterThanOrEqual(ts," in pushed
 
 
 def test_sequence_window_shares_the_join_shuffle(spark, sf0001):
     """The sliced lag joins on (group, slice) and windows on the same keys: one exchange of raw rows."""
-    text = plan_text(jobs.stop_arrivals_fleet(spark, sf0001), "simple")
+    text = plan_text(arrivals.stop_arrivals_fleet(_pings(spark, sf0001)), "simple")
     window_line = [ln for ln in text.splitlines() if "Window [" in ln and "lag(" in ln]
     assert window_line
