@@ -45,6 +45,14 @@ def order_key(order) -> Column:
     return F.struct(*parts)
 
 
+def order_key_nulls_first(order) -> Column:
+    """A struct that compares like ``ORDER BY order ASC NULLS FIRST``: NULL is the smallest value."""
+    parts = []
+    for c in _cols(order):
+        parts += [c.isNotNull(), c]
+    return F.struct(*parts)
+
+
 def _group_columns(df: DataFrame, keys):
     """Replace nullable group keys by non-NULL (value, is-null) pairs.
 

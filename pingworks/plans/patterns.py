@@ -15,7 +15,7 @@ no pairs of reports.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pingworks.functions.geo import EARTH_RADIUS_M, great_circle_m
+from pingworks.functions.geo import great_circle_m
 from pingworks.functions.timecols import day_of, epoch_seconds, seconds_between
 from pingworks.operators.sequences import fill_forward
 from pingworks.schema import PING_COLUMNS
@@ -152,4 +152,4 @@ def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame) ->
     return best.select(*REPORT_KEY, "copies", *[F.col(f"_m.{c}").alias(c) for c in fields])
 
 
-__all__ = ["infer_missing_patterns", "pattern_segments", "map_match_tracks", "EARTH_RADIUS_M"]
+__all__ = ["infer_missing_patterns", "pattern_segments", "map_match_tracks"]

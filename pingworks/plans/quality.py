@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pingworks.functions.geo import great_circle_m
 from pingworks.functions.timecols import day_of
+from pingworks.operators.sequences import order_key_nulls_first
 from pingworks.schema import FEED_COLUMNS
 
 
@@ -21,14 +22,6 @@ def dedupe_pings(pings: DataFrame) -> DataFrame:
     )
 
 
-def _latest_key(cols):
-    """Struct comparing like ``ORDER BY cols ASC NULLS FIRST``: NULL is the smallest value."""
-    parts = []
-    for c in cols:
-        parts += [F.col(c).isNotNull(), F.col(c)]
-    return F.struct(*parts)
-
-
 LATEST_COLUMNS = ["vehicle_id", "ts", "line_id", "lat", "lon", "stop_id", "at_stop", "delay_s"]
 LATEST_ORDER = ["ts", "received_at", "lat", "lon", "delay_s", "line_id", "stop_id"]
 
@@ -40,7 +33,7 @@ def latest_vehicle_position(pings: DataFrame) -> DataFrame:
     """
     rows = pings.where(F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     picked = rows.groupBy("vehicle_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]), _latest_key(LATEST_ORDER)).alias("_r")
+        F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]), order_key_nulls_first(LATEST_ORDER)).alias("_r")
     )
     return picked.select(*[F.col(f"_r.{c}").alias(c) for c in LATEST_COLUMNS])
 

@@ -12,7 +12,8 @@ from pingworks.operators.aggregates import top_with_ties
 from pingworks.operators.filters import in_hours, on_weekdays, within_box
 from pingworks.plans.arrivals import stop_arrivals_fleet
 from pingworks.plans.distance import vehicle_daily_distance
-from pingworks.plans.quality import LATEST_COLUMNS, LATEST_ORDER, _latest_key
+from pingworks.operators.sequences import order_key_nulls_first
+from pingworks.plans.quality import LATEST_COLUMNS, LATEST_ORDER
 from pingworks.schema import FEED_COLUMNS
 from pingworks.sources.rawlines import parse_lines, rejection_reason
 
@@ -90,7 +91,7 @@ def stream_latest_vehicle_position(source: DataFrame, state: str, trigger=None)
     latest = (
         source.where(F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .groupBy("vehicle_id")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]), _latest_key(LATEST_ORDER)).alias("_r"))
+        .agg(F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]), order_key_nulls_first(LATEST_ORDER)).alias("_r"))
         .select(*[F.col(f"_r.{c}").alias(c) for c in LATEST_COLUMNS])
     )
     result = f"{state}/vehicles"
