@@ -39,6 +39,17 @@ def _read(spark: SparkSession, path: str):
         return None
 
 
+def _days_filter(batch_rows: DataFrame):
+    """A filter on ``day`` naming the days present in a micro-batch (a short list of dates).
+
+    Applied to a day-partitioned table it reads only those days' folders.
+    """
+    days = [r[0] for r in batch_rows.select("day").distinct().collect()]
+    known = [d for d in days if d is not None]
+    cond = F.col("day").isin(known) if known else F.lit(False)
+    return cond | F.col("day").isNull() if None in days else cond
+
+
 def _overwrite(df: DataFrame, path: str, partition_by=None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
@@ -144,7 +155,7 @@ def _recompute_groups(source: DataFrame, state: str, keys, row_columns, compute,
 
     Each micro-batch stores its rows (partitioned by day), notes the groups
     it touched and recomputes exactly those groups from all their stored
-    rows; day partitions keep that read to the touched days.  The result of
+    rows; a filter on the touched days keeps that read to their folders.  The result of
     a group is the output of the last batch that touched it.
     """
     spark = source.sparkSession
@@ -154,8 +165,8 @@ def _recompute_groups(source: DataFrame, state: str, keys, row_columns, compute,
         _overwrite(rows, f"{state}/rows/batch={batch_id}", ["day"])
         touched = rows.select(*keys).distinct()
         _overwrite(touched, f"{state}/touched/batch={batch_id}")
-        stored = spark.read.parquet(f"{state}/rows").drop("batch")
         mine = spark.read.parquet(f"{state}/touched/batch={batch_id}")
+        stored = spark.read.parquet(f"{state}/rows").where(_days_filter(mine)).drop("batch")
         affected = stored.join(mine, keys, "left_semi")
         _overwrite(compute(affected), f"{state}/out/batch={batch_id}")
 
@@ -192,8 +203,8 @@ def stream_dedupe_pings(source: DataFrame, state: str, trigger=None) -> DataFram
 
     A micro-batch folds its own copies (earliest ``received_at``), then drops
     reports already written by earlier batches with a NULL-safe anti-join;
-    the clean table is partitioned by day, so the anti-join reads only the
-    days present in the batch.
+    the clean table is partitioned by day and filtered to the batch's days,
+    so the anti-join reads only those folders.
     """
     spark = source.sparkSession
     clean = f"{state}/clean"
@@ -203,7 +214,7 @@ def stream_dedupe_pings(source: DataFrame, state: str, trigger=None) -> DataFram
             "day", day_of("ts"))
         earlier = _read(spark, clean)
         if earlier is not None:
-            earlier = earlier.where(F.col("batch") < batch_id).drop("batch", "received_at")
+            earlier = earlier.where((F.col("batch") < batch_id) & _days_filter(reports)).drop("batch", "received_at")
             cond = reduce(lambda a, b: a & b, [reports[c].eqNullSafe(earlier[c]) for c in FEED_COLUMNS + ["day"]])
             reports = reports.join(earlier, cond, "left_anti")
         _overwrite(reports, f"{clean}/batch={batch_id}", ["day"])
