@@ -149,6 +149,10 @@ def stop_headways(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.stop_headways(_pings(spark, root))
 
 
+def bunching_events(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.bunching_events(_pings(spark, root), 60)
+
+
 def headway_stats_by_line(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.headway_stats_by_line(_pings(spark, root))
 

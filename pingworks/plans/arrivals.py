@@ -181,6 +181,18 @@ def headway_stats_by_line(pings: DataFrame) -> DataFrame:
     )
 
 
+def bunching_events(pings: DataFrame, max_gap_s=60) -> DataFrame:
+    """Bus bunching: a vehicle reaching a stop of its line within ``max_gap_s`` of another vehicle.
+
+    Consecutive arrivals at one (line, stop, day) by two different vehicles,
+    close in time: the classic sign of buses running in pairs, which leaves
+    long gaps elsewhere on the line.
+    """
+    return stop_headways(pings).where(
+        (F.col("headway_s") <= max_gap_s) & (F.col("vehicle_id") != F.col("prev_vehicle_id"))
+    )
+
+
 def clean_stop_name(name) -> F.Column:
     """Stop name without surrounding white space and with inner runs of white space as one space."""
     return F.regexp_replace(F.regexp_replace(name, r"^\s+|\s+$", ""), r"\s+", " ")
@@ -415,6 +427,14 @@ SELECT line_id, stop_id, day, arrival_ts, vehicle_id, prev_vehicle_id,
 FROM h WHERE prev_ts IS NOT NULL
 """
 
+BUNCHING_EVENTS_SQL = f"""
+WITH {_HEADWAYS_CTE}
+SELECT line_id, stop_id, day, arrival_ts, vehicle_id, prev_vehicle_id,
+       CAST(date_diff('second', prev_ts, arrival_ts) AS BIGINT) AS headway_s
+FROM h WHERE prev_ts IS NOT NULL AND date_diff('second', prev_ts, arrival_ts) <= 60
+  AND vehicle_id <> prev_vehicle_id
+"""
+
 HEADWAY_STATS_BY_LINE_SQL = f"""
 WITH {_HEADWAYS_CTE}
 SELECT line_id, day, count(*) AS headways, avg(date_diff('second', prev_ts, arrival_ts)) AS mean_headway_s,
