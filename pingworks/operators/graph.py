@@ -22,12 +22,14 @@ from pingworks.sources.sinks import materialize, shared_dir
 
 
 def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFrame = None,
-                         max_rounds=200, jumps=1) -> DataFrame:
+                         max_rounds=200, jumps=1, initial: DataFrame = None) -> DataFrame:
     """``node, component`` for every node; ``component`` is the smallest node id reachable.
 
     ``nodes`` (column ``node``) adds nodes without edges.  Edge direction is
     ignored.  ``jumps`` pointer-jumping steps run per round, inside the same
-    job, to cut the number of written rounds on long chains.
+    job.  ``initial`` (``node, label``) may seed labels already known to be
+    ids of nodes in the same component (for example the smallest member of
+    a path the node lies on); good seeds save rounds.
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
@@ -37,7 +39,12 @@ def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFram
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     work = shared_dir(edges.sparkSession, "components")
-    labels = materialize(all_nodes.distinct().select("node", F.col("node").alias("label")), f"{work}/labels-0")
+    start = all_nodes.distinct().select("node", F.col("node").alias("label"))
+    if initial is not None:
+        seeds = initial.groupBy("node").agg(F.min("label").alias("_seed"))
+        start = start.join(seeds, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_seed"), F.col("label"))).alias("label"))
+    labels = materialize(start, f"{work}/labels-0")
     links = materialize(both, f"{work}/links")
 
     for round_no in range(1, max_rounds + 1):
