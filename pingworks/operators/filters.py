@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pingworks.functions.timecols import add_seconds, hour_label
 
 
-def _ntz(value):
-    """A wall-clock literal from a string or a datetime."""
+def ts_literal(value):
+    """A wall-clock (``timestamp_ntz``) literal from a string or a datetime."""
     if isinstance(value, _dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S")
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def _date(value):
+def date_literal(value):
+    """A date literal from a string or a date."""
     return F.lit(str(value)).cast("date")
 
 
@@ -51,14 +52,14 @@ def at_stops(df: DataFrame, strict=False, col="at_stop") -> DataFrame:
 
 def on_day(df: DataFrame, day, ts="ts") -> DataFrame:
     """Keep one calendar day, written as a half-open time range so it prunes Parquet row groups."""
-    start = _ntz(f"{day} 00:00:00")
+    start = ts_literal(f"{day} 00:00:00")
     end = F.timestamp_add("DAY", F.lit(1), start)
     return df.where((F.col(ts) >= start) & (F.col(ts) < end))
 
 
 def within_horizon(df: DataFrame, start, horizon_s, ts="ts") -> DataFrame:
     """Keep ``start <= ts <= start + horizon``, both ends included."""
-    lo = _ntz(start)
+    lo = ts_literal(start)
     return df.where(F.col(ts).between(lo, add_seconds(lo, int(horizon_s))))
 
 
@@ -68,6 +69,10 @@ def lines_containing(df: DataFrame, text, col="value") -> DataFrame:
 
 
 __all__ = [
+    "ts_literal",
+    "date_literal",
+    "project_columns",
+    "sort_rows",
     "within_box",
     "on_weekdays",
     "in_hours",
@@ -78,10 +83,6 @@ __all__ = [
     "lines_containing",
 ]
 
-# Date literal helper shared with the plans.
-date_literal = _date
-ts_literal = _ntz
-
 
 def project_columns(df: DataFrame, mapping) -> DataFrame:
     """Select, reorder, rename and derive columns: ``{output name: column name or Column}``."""
