@@ -35,3 +35,22 @@ def test_csv_reader_is_permissive(spark, scratch):
     rows = read_pings_csv_files(spark, folder).orderBy("ts").collect()
     assert len(rows) == 2
     assert rows[0].delay_s is None and rows[0].pattern_id is None and rows[1].pattern_id == "P"
+
+
+def test_loader_from_raw_files(spark, scratch):
+    """Files on disk -> numbered lines -> pings table, loaded once even when run twice."""
+    from pingworks.schema import PING_SCHEMA
+    from pingworks.sources import loader
+
+    folder = os.path.join(scratch, "incoming")
+    # Made-up feed file with one rejected line.
+    _write(folder, "h06.csv", "2013-02-01 06:00:00,21,,0,-6.25,53.30,5,33150,4417,1\n"
+                              "2013-02-01 06:00:20,21,,0,-6.25,53.30,x,33150,4417,0\n")
+    table = os.path.join(scratch, "table")
+    loader.init_pings_table(spark.createDataFrame([], PING_SCHEMA), table)
+    lines = read_feed_files(spark, folder)
+    loader.append_new_ping_files(lines, table)
+    out = loader.append_new_ping_files(read_feed_files(spark, folder), table)
+    assert out.count() == 1
+    quarantine = spark.read.parquet(os.path.join(table, "quarantine")).collect()
+    assert [(r.line_no, r.reason) for r in quarantine] == [(2, "bad_number")]
