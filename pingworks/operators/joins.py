@@ -17,11 +17,12 @@ def values_table(spark: SparkSession, values, name="value", dtype=None) -> DataF
 def keep_listed(df: DataFrame, lookup: DataFrame, on) -> DataFrame:
     """Keep rows whose ``on`` value is in ``lookup``.
 
-    A semi-join, so a repeated lookup value never multiplies rows.  The lookup
-    is a parameter list built by ``values_table`` (bounded by the caller), so it
-    is broadcast.
+    A semi-join, so a repeated lookup value never multiplies rows.  No
+    broadcast hint: a lookup built by ``values_table`` is tiny and AQE
+    broadcasts it by its measured size, while a large lookup stays a shuffle
+    join.
     """
-    return df.join(F.broadcast(lookup.select(on).distinct()), on, "left_semi")
+    return df.join(lookup.select(on).distinct(), on, "left_semi")
 
 
 def attach_group_count(df: DataFrame, by, name="count") -> DataFrame:

@@ -133,3 +133,12 @@ def test_connected_components_matches_union_find(spark):
     extra = spark.createDataFrame([(5000,), (5001,)], "node long")
     got = {r.node: r.component for r in connected_components(df, nodes=extra).collect()}
     assert got == _brute_components(edges + chain, nodes)
+
+
+def test_keep_listed_treats_lookup_as_a_set(spark):
+    from pingworks.operators.joins import keep_listed, values_table
+
+    df = spark.createDataFrame([("07",), ("08",), ("09",), ("08",)], "hour string")
+    lookup = values_table(spark, ["08", "08", "07", "7"], "hour")
+    assert sorted(r.hour for r in keep_listed(df, lookup, "hour").collect()) == ["07", "08", "08"]
+    assert keep_listed(df, values_table(spark, [], "hour"), "hour").count() == 0
