@@ -51,16 +51,28 @@ def at_stops(df: DataFrame, strict=False, col="at_stop") -> DataFrame:
 
 
 def on_day(df: DataFrame, day, ts="ts") -> DataFrame:
-    """Keep one calendar day, written as a half-open time range so it prunes Parquet row groups."""
+    """Keep one calendar day.
+
+    Written as a half-open time range so it prunes Parquet row groups; on a
+    table partitioned by ``day`` (see ``partition_pings_by_day``) the same
+    day is also named on the partition column, so only its folder is read.
+    """
     start = ts_literal(f"{day} 00:00:00")
     end = F.timestamp_add("DAY", F.lit(1), start)
-    return df.where((F.col(ts) >= start) & (F.col(ts) < end))
+    cond = (F.col(ts) >= start) & (F.col(ts) < end)
+    if "day" in df.columns:
+        cond = cond & (F.col("day") == date_literal(day))
+    return df.where(cond)
 
 
 def within_horizon(df: DataFrame, start, horizon_s, ts="ts") -> DataFrame:
-    """Keep ``start <= ts <= start + horizon``, both ends included."""
+    """Keep ``start <= ts <= start + horizon``, both ends included (also pruning ``day`` partitions)."""
     lo = ts_literal(start)
-    return df.where(F.col(ts).between(lo, add_seconds(lo, int(horizon_s))))
+    hi = add_seconds(lo, int(horizon_s))
+    cond = F.col(ts).between(lo, hi)
+    if "day" in df.columns:
+        cond = cond & F.col("day").between(F.to_date(lo), F.to_date(hi))
+    return df.where(cond)
 
 
 def lines_containing(df: DataFrame, text, col="value") -> DataFrame:

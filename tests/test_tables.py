@@ -49,3 +49,19 @@ def test_loader_restart_after_data_before_ledger(spark, sf001, scratch):
     loader.read_pings_table(spark, table).write.partitionBy("source_file").parquet(f"{ledgerless}/data")
     again = loader.append_new_ping_files(lines, ledgerless)
     assert again.count() == loader.read_pings_table(spark, table).count()
+
+
+def test_day_filters_prune_day_folders(spark, sf001, scratch):
+    from pingworks.operators.filters import on_day, within_horizon
+    from pingworks.plans import arrivals, stops
+
+    pings = read_pings(spark, table_path(sf001, "bus_pings"))
+    table = partition_pings_by_day(pings, os.path.join(scratch, "by_day"))
+    text = plan_text(on_day(table, "2013-01-07"))
+    assert "PartitionFilters: [isnotnull(day" in text and "(day#" in text
+    text = plan_text(within_horizon(table, "2013-01-07 23:50:00", 1200))
+    assert "PartitionFilters: [isnotnull(day" in text
+    same = arrivals.stop_arrivals(table.drop("day"), 33145, "2013-01-02").collect()
+    assert arrivals.stop_arrivals(table, 33145, "2013-01-02").collect() == same
+    assert stops.busiest_stops(table, "2013-01-07 23:50:00", 1200).collect() == \
+        stops.busiest_stops(table.drop("day"), "2013-01-07 23:50:00", 1200).collect()
