@@ -458,6 +458,15 @@ SELECT stop_id, hour(arrival_ts) AS hour, count(*) AS arrivals, count(DISTINCT v
 FROM a GROUP BY 1, 2
 """
 
+VEHICLE_STOP_SEQUENCES_SQL = f"""
+WITH {_ARRIVALS_CTE}
+SELECT vehicle_id, day,
+       list({{'arrival_ts': arrival_ts, 'line_id': line_id, 'stop_id': stop_id}}
+            ORDER BY arrival_ts, line_id NULLS LAST, stop_id NULLS LAST) AS stops,
+       CAST(count(*) AS INTEGER) AS n_arrivals
+FROM a GROUP BY vehicle_id, day
+"""
+
 EXPAND_STOP_SEQUENCES_SQL = f"""
 WITH {_ARRIVALS_CTE}
 SELECT vehicle_id, day,
