@@ -319,13 +319,21 @@ def read_pings_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_ping_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Write valid lines to a typed table and invalid ones to a quarantine; return every line with its flag."""
-    parsed = rawlines.ingest_lines(_lines(spark, root))
-    typed = _written(spark, "ingested_pings", parsed.where(F.col("is_valid")))
-    quarantine = _written(spark, "ingest_quarantine", rawlines.rejected_lines(_lines(spark, root)))
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields]
-    rejected = quarantine.select("file_name", "line_no", "raw", F.lit(False).alias("is_valid"), *nulls)
-    return typed.unionByName(rejected)
+    """Parse every line once and write one table partitioned by validity.
+
+    ``is_valid=true`` holds the typed pings, ``is_valid=false`` the quarantine
+    (raw line, file, line number, field count and first failure reason); a
+    single scan and a single write produce both.  Returns every line with its
+    flag and typed columns.
+    """
+    parsed = rawlines.parse_lines(_lines(spark, root))
+    typed = [F.when(F.col("is_valid"), F.col(c)).alias(c) for c in FEED_SCHEMA.fieldNames()]
+    rows = parsed.select(
+        "file_name", "line_no", F.col("value").alias("raw"), *typed, "n_fields",
+        rawlines.rejection_reason().alias("reason"), "is_valid",
+    )
+    written = _written(spark, "ingested_lines", rows, partition_by=["is_valid"])
+    return written.select("file_name", "line_no", "raw", "is_valid", *FEED_SCHEMA.fieldNames())
 
 
 def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
