@@ -117,20 +117,20 @@ def delay_percentiles_by_line(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_first_visits(spark: SparkSession, root: str) -> DataFrame:
     """One vehicle's first arrival per (line, stop) on a day, ordered by arrival time."""
-    return _written(spark, "stop_first_visits", arrivals.stop_first_visits(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S),
-                    order=["arrival_time", "line_id", "stop_id"])
+    result = arrivals.stop_first_visits(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S)
+    return _written(spark, "stop_first_visits", result, order=["arrival_time", "line_id", "stop_id"])
 
 
 def stop_arrivals_by_line(spark: SparkSession, root: str) -> DataFrame:
     """One vehicle's arrivals on a day, a new one at each change of stop within a line."""
-    return _written(spark, "stop_arrivals_by_line", arrivals.stop_arrivals_by_line(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S),
-                    order=["arrival_time", "line_id", "stop_id"])
+    result = arrivals.stop_arrivals_by_line(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S)
+    return _written(spark, "stop_arrivals_by_line", result, order=["arrival_time", "line_id", "stop_id"])
 
 
 def stop_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """One vehicle's arrivals on a day, a new one at each change of (line, stop) in time order."""
-    return _written(spark, "stop_arrivals", arrivals.stop_arrivals(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S),
-                    order=["arrival_time", "line_id", "stop_id"])
+    result = arrivals.stop_arrivals(_pings(spark, root), REPORT_VEHICLE, REPORT_DAY, DELAY_LIMIT_S)
+    return _written(spark, "stop_arrivals", result, order=["arrival_time", "line_id", "stop_id"])
 
 
 def stop_first_visits_fleet(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,8 @@ def stop_arrivals_by_line_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_arrivals_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Every vehicle's arrivals per day in time order; on time when ``|delay| < limit`` strictly."""
-    return _written(spark, "stop_arrivals_fleet", arrivals.stop_arrivals_fleet(_pings(spark, root), DELAY_LIMIT_S), partition_by=['day'])
+    result = arrivals.stop_arrivals_fleet(_pings(spark, root), DELAY_LIMIT_S)
+    return _written(spark, "stop_arrivals_fleet", result, partition_by=['day'])
 
 
 def on_time_rate_by_line(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +217,8 @@ def travel_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def busiest_stops(spark: SparkSession, root: str) -> DataFrame:
     """Stops with the most distinct vehicles in ``[start, start + horizon]``, ties kept, by stop."""
-    return _written(spark, "busiest_stops", stops.busiest_stops(_pings(spark, root), BUSIEST_START, BUSIEST_HORIZON_S), order=['stop_id'])
+    result = stops.busiest_stops(_pings(spark, root), BUSIEST_START, BUSIEST_HORIZON_S)
+    return _written(spark, "busiest_stops", result, order=['stop_id'])
 
 
 def stop_vehicle_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -243,12 +245,14 @@ def top_stops_by_vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 def distance_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles per distance bucket for one day; empty buckets are omitted; ordered by bucket."""
-    return _written(spark, "distance_histogram", distance.distance_histogram(_pings(spark, root), 50, MAX_SPEED_MPS, DISTANCE_DAY), order=['bucket_id'])
+    result = distance.distance_histogram(_pings(spark, root), 50, MAX_SPEED_MPS, DISTANCE_DAY)
+    return _written(spark, "distance_histogram", result, order=['bucket_id'])
 
 
 def vehicle_distance_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's distance bucket for a day (vehicles with at least one segment), count 1 each."""
-    return _written(spark, "vehicle_distance_buckets", distance.vehicle_distance_buckets(_pings(spark, root), 1, MAX_SPEED_MPS, DISTANCE_DAY), order=['bucket_id', 'vehicle_id'])
+    result = distance.vehicle_distance_buckets(_pings(spark, root), 1, MAX_SPEED_MPS, DISTANCE_DAY)
+    return _written(spark, "vehicle_distance_buckets", result, order=['bucket_id', 'vehicle_id'])
 
 
 def trajectory_segments(spark: SparkSession, root: str) -> DataFrame:
