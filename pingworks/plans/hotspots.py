@@ -3,13 +3,14 @@
 A grid version of density clustering: congested positions are counted per
 small grid cell; cells with at least ``min_pings`` congested reports are
 dense; dense cells touching each other (8-neighbourhood) form one cluster,
-found with the distributed connected-components operator.  Sparse cells
+found with the distributed connected-components operator, seeded with
+the runs of side-by-side dense cells in each grid row.  Sparse cells
 are noise, as in DBSCAN.  Every step is a grouped aggregation or an
 equi-join on cell keys, so the work grows with the data, not with pairs of
 points.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingworks.operators.graph import connected_components
@@ -53,7 +54,14 @@ def congestion_hotspot_clusters(pings: DataFrame, cell_deg=0.002, min_pings=5) -
         _cell_id(F.col("cell_lat") + F.col("o.di"), F.col("cell_lon") + F.col("o.dj")).alias("dst"),
     )
     edges = around.join(cells.select(F.col("cell_id").alias("dst")), "dst").select("src", "dst")
-    comp = connected_components(edges, nodes=cells.select(F.col("cell_id").alias("node")))
+    # Dense cells side by side in one grid row touch, so each such run's smallest cell seeds its members.
+    row_order = Window.partitionBy("cell_lat").orderBy("cell_lon")
+    runs = cells.select("cell_id", "cell_lat", (F.col("cell_lon") - F.row_number().over(row_order)).alias("_run"))
+    seeds = runs.select(
+        F.col("cell_id").alias("node"),
+        F.min("cell_id").over(Window.partitionBy("cell_lat", "_run")).alias("label"),
+    )
+    comp = connected_components(edges, nodes=cells.select(F.col("cell_id").alias("node")), initial=seeds)
     joined = cells.join(comp, cells["cell_id"] == comp["node"])
     return joined.groupBy(F.col("component").alias("cluster_id")).agg(
         F.count(F.lit(1)).alias("cells"),
