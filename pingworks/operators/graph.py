@@ -1,9 +1,11 @@
 """Connected components of an undirected graph given as an edge table.
 
-Min-label propagation with pointer jumping, written with joins and grouped
-aggregations only: every node starts with its own id as label; each round
-takes the smallest label among a node and its neighbours, then replaces
-each label by its label's label.  Labels only decrease and always name a
+Min-label propagation with root hooking and pointer jumping, written with
+joins and grouped aggregations only: every node starts with its own id as
+label; each round takes the smallest label among a node and its
+neighbours, hooks the node named by a label onto any smaller label seen
+next to one of its members, then replaces each label by its label's
+label.  Labels only decrease and always name a
 node of the same component, so at the fixed point each node carries its
 component's smallest id.  Pointer jumping makes long chains converge in a
 logarithmic number of rounds rather than one round per hop.
@@ -53,8 +55,18 @@ def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFram
             .groupBy("a")
             .agg(F.min("nl").alias("nl"))
         )
-        spread = labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        # Each node takes its smallest neighbour label, and also hooks the node its label names
+        # (its tree's root) onto that smaller label, so whole trees merge in one round.
+        with_min = labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left")
+        hooks = (
+            with_min.where(F.col("nl") < F.col("label"))
+            .groupBy(F.col("label").alias("_h"))
+            .agg(F.min("nl").alias("_hl"))
+        )
+        spread = with_min.join(hooks, with_min["node"] == hooks["_h"], "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label")),
+                    F.coalesce(F.col("_hl"), F.col("label"))).alias("label"),
         )
         jumped = spread
         for _ in range(jumps):
