@@ -64,13 +64,38 @@ def _attach_rates(rows: DataFrame, tables: dict, prior: float) -> DataFrame:
     return out
 
 
-def _encoding(rows: DataFrame, keys, name, prior, smoothing) -> DataFrame:
-    """Smoothed congestion share per cell of ``keys``: ``(congested + m * prior) / (reports + m)``."""
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_k")).select(
-        *keys, ((F.col("_k") + F.lit(smoothing * prior)) / (F.col("_n") + F.lit(smoothing))).alias(name)
+ENCODING_KEYS = sorted({k for keys in CONGESTION_CELLS.values() for k in keys})
+
+
+def _grouping_id(keys) -> int:
+    """``grouping_id()`` of the grouping set ``keys``: one bit per column of ``ENCODING_KEYS``, set when absent."""
+    n = len(ENCODING_KEYS)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(ENCODING_KEYS) if k not in keys)
+
+
+def _encodings(rows: DataFrame, prior, smoothing) -> DataFrame:
+    """All cell shares in one aggregation: ``(congested + m * prior) / (reports + m)`` per grouping set.
+
+    Grouping sets make a single pass over the rows (each row expanded once
+    per encoding, folded map-side) instead of one scan per encoding.
+    """
+    sets = [list(keys) for keys in CONGESTION_CELLS.values()]
+    grouped = rows.groupingSets(sets, *ENCODING_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_k"), F.grouping_id().alias("_gid"))
+    return grouped.select(
+        *ENCODING_KEYS, "_gid",
+        ((F.col("_k") + F.lit(smoothing * prior)) / (F.col("_n") + F.lit(smoothing))).alias("_rate"),
     )
 
 
+def _encoding_tables(table: DataFrame) -> dict:
+    """Split the combined encodings back into one ``(keys, table)`` per cell kind."""
+    return {
+        name: (keys, table.where(F.col("_gid") == _grouping_id(keys)).select(*keys, F.col("_rate").alias(name)))
+        for name, keys in CONGESTION_CELLS.items()
+    }
+
+
 def congestion_model(pings: DataFrame, model_path: str, cutoff_day=CUTOFF_DAY, smoothing=20.0,
                      holdout_days=7) -> DataFrame:
     """Learn P(congested) before ``cutoff_day`` and score every report from it on.
@@ -85,7 +110,6 @@ def congestion_model(pings: DataFrame, model_path: str, cutoff_day=CUTOFF_DAY, s
     encodings and the fitted pipeline are saved under ``model_path``.
     Returns ``vehicle_id, ts, line_id, lat, lon, p_congested``.
     """
-    spark = pings.sparkSession
     cutoff = ts_literal(f"{cutoff_day} 00:00:00")
     split = F.timestamp_add("DAY", F.lit(-holdout_days), cutoff)
     # Every encoding, the fit and the scoring read these rows: derive them once and keep them as a table.
@@ -97,12 +121,9 @@ def congestion_model(pings: DataFrame, model_path: str, cutoff_day=CUTOFF_DAY, s
     scored = feats.where(F.col("ts") >= cutoff)
     prior = train.agg(F.avg("label")).first()[0]
     prior = min(max(prior if prior is not None else 0.5, 1e-4), 1 - 1e-4)
-    full_tables, early_tables = {}, {}
-    for name, keys in CONGESTION_CELLS.items():
-        for tables, rows, folder in ((full_tables, train, "encodings"), (early_tables, early, "early_encodings")):
-            path = f"{model_path}/{folder}/{name}"
-            _encoding(rows, keys, name, prior, smoothing).write.mode("overwrite").parquet(path)
-            tables[name] = (keys, spark.read.parquet(path))
+    full_tables = _encoding_tables(materialize(_encodings(train, prior, smoothing), f"{model_path}/encodings"))
+    early_tables = _encoding_tables(
+        materialize(_encodings(early, prior, smoothing), f"{model_path}/early_encodings"))
     inputs = [f"z_{n}" for n in CONGESTION_CELLS]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3)
