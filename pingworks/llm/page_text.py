@@ -133,6 +133,9 @@ def _decide(block, has_article):
 
 def main_text(html: str) -> str:
     """The article of a page, one block a line; empty if there is none."""
+    comment = html.rfind("<!--")
+    if comment >= 0 and "-->" not in (rest := html[comment:]) and "</script" not in rest.lower():
+        html = html[:comment]  # a comment that never ends hides the rest of the page
     page = _Blocks()
     page.feed(html)
     page.close()
