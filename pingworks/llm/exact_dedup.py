@@ -34,21 +34,20 @@ def tree_shape(partitions: int, team: int = TEAM) -> tuple[int, int]:
 
 def _fold(keep: str):
     """Merge equal digests of a sorted run; the last one waits for the next batch."""
+    schema = pa.schema([("digest", pa.string()), ("bytes", pa.int64()), ("keep_id", pa.int64()),
+                        ("copies", pa.int64()), ("home", pa.int32())])
+
     def fold(batches):
-        rest = None
+        rest = schema.empty_table()
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            if rest is not None:
-                table = pa.concat_tables([rest, table])
+            table = pa.concat_tables([rest, pa.Table.from_batches([batch]).cast(schema)])
             merged = table.group_by(["digest", "bytes"], use_threads=False).aggregate(
                 [("keep_id", keep), ("copies", "sum"), ("home", "min")]
-            ).rename_columns(["digest", "bytes", "keep_id", "copies", "home"]).cast(
-                pa.schema([("digest", pa.string()), ("bytes", pa.int64()), ("keep_id", pa.int64()),
-                           ("copies", pa.int64()), ("home", pa.int32())]))
-            rest = merged.slice(merged.num_rows - 1)
-            yield from merged.slice(0, merged.num_rows - 1).to_batches()
-        if rest is not None:
-            yield from rest.to_batches()
+            ).rename_columns(schema.names).cast(schema)
+            whole = max(merged.num_rows - 1, 0)
+            yield from merged.slice(0, whole).to_batches()
+            rest = merged.slice(whole)
+        yield from rest.to_batches()
     return fold
 
 
