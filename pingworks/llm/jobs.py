@@ -8,6 +8,7 @@ from pingworks.llm.byte_bpe import decode_ids, encode_texts
 from pingworks.llm.exact_dedup import exact_groups
 from pingworks.llm.packing import pack
 from pingworks.llm.page_text import extract_text
+from pingworks.llm.substring_dedup import repeated_passages
 from pingworks.sources.readers import table_path
 
 
@@ -22,6 +23,12 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
                          "kept", F.col("digest").alias("text_sha256"))
 
 
+def repeated_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's words, those in passages of 35 words or more that repeat, and a digest of the rest."""
+    return repeated_passages(_table(spark, root, "documents"), length=35).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Each document's token count, a digest of its ids and one of the bytes decoded from them."""
     ranks = rank_file(MULTILINGUAL_RANKS)
