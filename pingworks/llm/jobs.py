@@ -8,6 +8,7 @@ from pingworks.llm.byte_bpe import decode_ids, encode_texts
 from pingworks.llm.exact_dedup import exact_groups
 from pingworks.llm.packing import pack
 from pingworks.llm.page_text import extract_text
+from pingworks.llm.shingle_join import similar_groups
 from pingworks.llm.substring_dedup import repeated_passages
 from pingworks.sources.readers import table_path
 
@@ -50,3 +51,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     pieces = pack(_table(spark, root, "documents"), rank_file(ENGLISH_RANKS))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of word 5-grams and the smallest id reachable by texts of similarity 0.8 or more."""
+    return similar_groups(_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), F.col("size").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
