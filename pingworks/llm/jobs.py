@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pingworks.llm import toxicity
 from pingworks.llm.bpe import ENGLISH_RANKS, MULTILINGUAL_RANKS, rank_file
 from pingworks.llm.byte_bpe import decode_ids, encode_texts
 from pingworks.llm.exact_dedup import exact_groups
+from pingworks.llm.license_scan import scan_licenses
 from pingworks.llm.packing import pack
 from pingworks.llm.page_text import extract_text
 from pingworks.llm.shingle_join import similar_groups
@@ -46,9 +48,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, root: str, docs: DataFrame = None) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens, one row per piece."""
-    pieces = pack(_table(spark, root, "documents"), rank_file(ENGLISH_RANKS))
+    pieces = pack(_table(spark, root, "documents") if docs is None else docs, rank_file(ENGLISH_RANKS))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
@@ -57,3 +59,22 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's number of word 5-grams and the smallest id reachable by texts of similarity 0.8 or more."""
     return similar_groups(_table(spark, root, "documents")).select(
         F.col("id").alias("doc_id"), F.col("size").cast("long").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def _held_out(doc_id):
+    """A fifth of all documents, by their ids, never teaches a model."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, root: str, docs: DataFrame = None) -> DataFrame:
+    """Each document's toxicity score and verdict, learned from labelled documents that aren't held out."""
+    docs = _table(spark, root, "documents") if docs is None else docs
+    labels = _table(spark, root, "labels").where(~_held_out(F.col("doc_id")))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select(F.col("id").alias("doc_id"), _held_out(F.col("id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and labels of every document."""
+    return scan_licenses(_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")

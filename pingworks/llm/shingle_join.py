@@ -6,9 +6,9 @@ n-gram.  Where texts meet on an n-gram, their lengths, its places in both orders
 and the make-up of what follows bound their overlap, and most pairs end there.
 
 Groups of copies would still meet in all pairs.  So on each n-gram every text
-first meets only the hub, the text that has the fewest rarer n-grams, and picks
-the hub it meets most.  Texts linked to one hub are connected and needn't be
-compared; all other pairs that pass the filters are.  Every pair is verified
+first meets only the hub, the text with the fewest n-grams of its own, which is
+what others were copied from, and picks the hub it meets most.  Texts that links
+to hubs connect needn't be compared; all other pairs that pass the filters are.  Every pair is verified
 once on its whole sets.  Texts with equal sets are one class from the start.
 """
 
@@ -29,7 +29,7 @@ from pingworks.sources.sinks import materialize, shared_dir
 CELLS, CELL_SLICES = 1 << 20, 64
 KEY_BYTES = 5  # of an n-gram's hash in a set that is sent for verification
 
-POSTING = {"id": "<i8", "size": "<u4", "place": "<u4", "low": "<u4", "gram": "<u4"}
+POSTING = {"id": "<i8", "odd": "<u4", "size": "<u4", "place": "<u4", "low": "<u4", "gram": "<u4"}
 MET = POSTING | {"hub": "<i8"}
 LABELLED = POSTING | {"old": "<i8", "new": "<i8"}
 PAIR = {"a": "<i8", "b": "<i8"}
@@ -142,10 +142,14 @@ def _postings(texts, words, like, cells, count):
                 speaks[order[np.r_[True, digest[1:] != digest[:-1]][:len(order)]]] = True
                 place = np.arange(len(gram)) - starts[text]
                 low = np.r_[0, np.cumsum(gram >> np.uint64(63))]
+                # An edit makes n-grams of its own; a text that others were copied from has none far rarer than the rest.
+                seen = counts.value[gram % np.uint64(CELLS)]
+                middle = np.r_[seen, 0][starts + sizes // 2]
+                odd = _sums((2 * seen < middle[text]).astype(np.uint64), starts, sizes)
                 sent = np.flatnonzero((place < like.prefix(sizes)[text]) & speaks[text])
                 own, text = gram[sent], text[sent]
                 yield from deal((own % np.uint64(count)).astype(np.int64), {
-                    "id": ids[text], "size": sizes[text].astype("<u4"), "place": place[sent].astype("<u4"),
+                    "id": ids[text], "odd": odd[text].astype("<u4"), "size": sizes[text].astype("<u4"), "place": place[sent].astype("<u4"),
                     "low": (low[(starts + sizes)[text]] - low[sent + 1]).astype("<u4"),
                     "gram": (own >> np.uint64(32)).astype("<u4")})
 
@@ -156,7 +160,7 @@ def _meet_hubs(postings, like, count, path):
     """Postings of n-grams that several texts hold, each with the n-gram's hub if the two can be similar."""
     def meet(batches):
         own = gather(batches, POSTING)
-        order = np.lexsort((own["id"], own["place"], own["gram"]))
+        order = np.lexsort((own["id"], own["odd"], own["gram"]))
         own = {k: v[order] for k, v in own.items()}
         opens = np.r_[True, own["gram"][1:] != own["gram"][:-1]][:len(order)]
         group = np.cumsum(opens) - 1
@@ -295,10 +299,9 @@ def similar_links(docs: DataFrame, words: int = 5, like: Similarity = Similarity
     met = _meet_hubs(_postings(texts, words, like, _gram_counts(texts, words), count), like, count, f"{work}/met")
     hubs = _best_hubs(met, count, f"{work}/hubs")
 
-    # A hub belongs to its own star; what it chose itself is verified as any other pair.
-    stars = hubs.join(hubs.select(F.col("b").alias("a")).distinct(), "a", "left_anti")
-    guessed = stars.select(F.col("a").alias("id"), F.col("b").alias("old"), F.lit(0).cast("long").alias("new"))
-    other = _open_pairs(_labelled(met, guessed.withColumn("new", F.col("old")), count), like,
+    # Texts that hubs hold together are taken as connected for now; all other pairs are compared.
+    guess = connected_components(hubs, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("old"))
+    other = _open_pairs(_labelled(met, guess.withColumn("new", F.col("old")), count), like,
                         lambda a, b: a["old"] != b["old"], f"{work}/other")
     pairs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(other).distinct()
     pairs = materialize(pairs, f"{work}/pairs")
@@ -306,14 +309,12 @@ def similar_links(docs: DataFrame, words: int = 5, like: Similarity = Similarity
     sets = _whole_sets(texts, ids, words, f"{work}/sets")
     links = _verified(pairs, sets, like, f"{work}/links")
 
-    # Texts that turned out not to be similar to their hub meet the rest of its star.
-    sure = links.union(links.select("b", "a")).toDF("id", "hub")
-    held = stars.join(sure, (stars["a"] == sure["id"]) & (stars["b"] == sure["hub"]), "left").select(
-        F.col("a").alias("id"), F.col("b").alias("old"), F.coalesce("hub", "a").alias("new"))
-    missed = _open_pairs(_labelled(met, held, count), like,
-                         lambda a, b: (a["old"] == b["old"]) & (a["new"] != b["new"]) & (a["id"] != b["old"]) & (b["id"] != a["old"]),
-                         f"{work}/missed")
-    return classes, links.union(_verified(missed, sets, like, f"{work}/more-links"))
+    # Where a guess turned out wrong, the parts it held together meet each other.
+    sure = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("new"))
+    labels = guess.join(sure, "id", "left").select("id", "old", F.coalesce("new", "id").alias("new"))
+    missed = _open_pairs(_labelled(met, labels, count), like,
+                         lambda a, b: (a["old"] == b["old"]) & (a["new"] != b["new"]), f"{work}/missed")
+    return classes, links.union(_verified(missed.join(pairs, ["a", "b"], "left_anti"), sets, like, f"{work}/more-links"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, like: Similarity = Similarity(),

@@ -209,8 +209,11 @@ def _repeated_windows(docs: DataFrame, id_col: str, text_col: str, length: int)
     return _compare(around, windows, WINDOW, lambda f: _repeats(f["whole"]).astype(np.uint8), count, f"{work}/whole")
 
 
-def _rewritten(docs, columns, id_col, text_col, length):
-    """``columns`` of ``docs`` as ``c0, c1, ...`` with the text's kept words, its words and how many went."""
+def _rewritten(docs, columns, id_col, text_col, length, rejoin):
+    """``columns`` of ``docs`` as ``c0, c1, ...`` with the text's kept words, its words and how many went.
+
+    Without ``rejoin``, texts that lose nothing stay as they are.
+    """
     spots = _repeated_windows(docs, id_col, text_col, length)
     names = [f"c{i}" for i in range(len(columns))]
     at = columns.index(text_col)
@@ -236,7 +239,7 @@ def _rewritten(docs, columns, id_col, text_col, length):
                         words_kept = words
                     totals.append(len(words))
                     gone.append(removed)
-                    texts.append(b" ".join(words_kept).decode())
+                    texts.append(b" ".join(words_kept).decode() if rejoin or removed else text)
                 arrays = [pa.array(texts, pa.string()) if i == at else part.column(i) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array(totals, pa.int64()), pa.array(gone, pa.int64())],
                                                  [*names, "n_words", "n_removed"])
@@ -254,11 +257,11 @@ def repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id",
     are judged on the input.  A NULL text has no words; texts shorter than a
     window keep all of theirs.  Identifiers must be unique and not NULL.
     """
-    return _rewritten(docs, [id_col, text_col], id_col, text_col, length).select(
+    return _rewritten(docs, [id_col, text_col], id_col, text_col, length, True).select(
         F.col("c0").alias("id"), "n_words", "n_removed", F.col("c1").alias("text"))
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the words of repeated windows; every row and column stays."""
-    out = _rewritten(docs, docs.columns, id_col, text_col, length)
+    """``docs`` without the words of repeated windows; every row and column stays, and so does a text that loses nothing."""
+    out = _rewritten(docs, docs.columns, id_col, text_col, length, False)
     return out.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)))

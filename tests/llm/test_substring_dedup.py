@@ -46,8 +46,8 @@ def test_same_words_as_brute_force(spark, length):
 
 
 def test_every_column_stays(spark):
-    docs = documents(spark, ["a b c d", "x a b c y", None])
+    docs = documents(spark, ["a b c d", "x a b c y", None, " as  it is\n"])
     out = drop_repeated_passages(docs, 3)
     assert out.columns == docs.columns and out.schema["copies"].dataType == docs.schema["copies"].dataType
-    assert [r.text for r in out.orderBy("doc_id").collect()] == ["d", "x y", ""]
+    assert [r.text for r in out.orderBy("doc_id").collect()] == ["d", "x y", None, " as  it is\n"]
     assert repeated_passages(documents(spark, []), 3).count() == 0
