@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pingworks.llm import toxicity
 from pingworks.llm.bpe import ENGLISH_RANKS, MULTILINGUAL_RANKS, rank_file
 from pingworks.llm.byte_bpe import decode_ids, encode_texts
+from pingworks.llm.embedding_dedup import similar_vectors
 from pingworks.llm.exact_dedup import exact_groups
 from pingworks.llm.license_scan import scan_licenses
 from pingworks.llm.packing import pack
@@ -78,3 +79,10 @@ def toxicity_scores(spark: SparkSession, root: str, docs: DataFrame = None) -> D
 def license_phrases(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and labels of every document."""
     return scan_licenses(_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's number of others with a cosine of 0.9 or more, and the smallest id that such links reach."""
+    found = similar_vectors(_table(spark, root, "embeddings"), least=0.9)
+    return found.select(F.col("id").alias("vec_id"), F.col("n_links").cast("long").alias("n_links"),
+                        F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
