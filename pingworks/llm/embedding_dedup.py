@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingworks.llm.exchange import deal
+from pingworks.llm.exchange import deal, gather, schema, send
 from pingworks.llm.skew import join_group_values
 from pingworks.operators.graph import connected_components
 from pingworks.sources.sinks import materialize, shared_dir
@@ -68,12 +68,12 @@ class Index:
         error = sum(((r - p[c]) ** 2).sum(1) for r, p, c in zip(rest, self.parts, codes.T, strict=True))
         return codes, np.sqrt(error)
 
-    def probes(self, points, cells, radius):
-        """``(vector, cell)`` pairs: every cell that can hold a neighbour within ``radius``."""
+    def probes(self, points, cells, radius, reach):
+        """``(vector, cell)`` pairs: every cell that can hold a neighbour within ``radius``; ``reach`` is how far each cell's vectors lie."""
         far = ((points[:, None, :] - self.centres) ** 2).sum(2)
         between = np.sqrt(((self.centres[cells][:, None, :] - self.centres) ** 2).sum(2))
         own = far[np.arange(len(points)), cells]
-        return np.nonzero(far - own[:, None] <= 2 * radius * between + 1e-9)
+        return np.nonzero((far - own[:, None] <= 2 * radius * between + 1e-9) & (np.sqrt(far) <= radius + reach + 1e-9))
 
     def distances(self, points, cell, codes):
         """Squared distances from each vector to each coded one of a cell, from lookup tables."""
@@ -135,13 +135,24 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
             points = np.array(batch.column(0).to_pylist(), float).reshape(-1, width)
             points /= np.abs(points).max(1, keepdims=True)  # so that no square overflows
             points /= np.linalg.norm(points, axis=1, keepdims=True)
+            cells = _near(points, own.centres)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), batch.column(2), pa.array([p.tobytes() for p in points], pa.binary()),
-                 pa.array(_near(points, own.centres).astype(np.int32))], ["id", "copies", "point", "cell"])
+                 pa.array(cells.astype(np.int32)), pa.array(np.linalg.norm(points - own.centres[cells], axis=1))],
+                ["id", "copies", "point", "cell", "off"])
+
+    placed = materialize(equal.select("v", "first", "copies").mapInArrow(place, "id long, copies long, point binary, cell int, off double"), f"{work}/placed")
+    held = {r.cell: r for r in placed.groupBy("cell").agg(F.count("*").alias("size"), F.max("off").alias("reach")).collect()}
+    every = range(len(index.value.centres))
+    first_block = np.cumsum([0, *(-(-held[c].size // BLOCK) if c in held else 0 for c in every)])
+    reach = np.array([held[c].reach if c in held else -np.inf for c in every])
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    placed = materialize(equal.select("v", "first", "copies").mapInArrow(place, "id long, copies long, point binary, cell int"), f"{work}/placed")
-    blocks = {r.cell: -(-r["count"] // BLOCK) for r in placed.groupBy("cell").count().collect()}
-    first_block = np.cumsum([0, *(blocks.get(c, 0) for c in range(len(index.value.centres)))])
+    def blocks_of(own, points, cells):
+        """``(vector, block)`` pairs to probe."""
+        query, cell = own.probes(points, cells, radius, reach)
+        times = first_block[cell + 1] - first_block[cell]
+        return np.repeat(query, times), np.repeat(first_block[cell] - np.cumsum(times) + times, times) + np.arange(times.sum())
 
     def spread(batches):
         own = index.value
@@ -150,49 +161,56 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
                 batch = whole.slice(start, AT_ONCE)
                 ids, copies, cells = (batch.column(i).to_numpy() for i in (0, 1, 3))
                 points = _matrix(batch.column(2), width)
-                held = first_block[cells] + ids % np.maximum(first_block[cells + 1] - first_block[cells], 1)
-                query, cell = own.probes(points, cells, radius)
-                times = first_block[cell + 1] - first_block[cell]
-                query, begin = np.repeat(query, times), np.repeat(first_block[cell], times)
-                block = begin + np.arange(len(begin)) - np.repeat(np.cumsum(times) - times, times)
+                home = first_block[cells] + ids % (first_block[cells + 1] - first_block[cells])
+                query, block = blocks_of(own, points, cells)
+                # A vector goes once to each task that holds blocks it probes.
+                query, task = np.unique(np.stack([query, block % count]), axis=1)
                 at = np.r_[np.arange(len(ids)), query]
-                kind = np.r_[np.ones(len(ids), "u1"), np.zeros(len(query), "u1")]
-                yield from deal(np.r_[held, block], {"id": ids[at], "copies": copies[at], "kept": kind,
-                                                     "point": points[at].view(f"V{8 * width}").ravel()})
+                kept = np.r_[home, np.full(len(query), -1)]
+                yield from deal(np.r_[home % count, task], {"id": ids[at], "copies": copies[at], "block": kept, "cell": cells[at],
+                                                            "point": points[at].view(f"V{8 * width}").ravel()})
 
     def compare(batches):
-        own, found = index.value, {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                found.setdefault(row.pop("target"), []).append(row)
-        for target, rows in found.items():
-            ids, copies, kept = (np.frombuffer(b"".join(r[n] for r in rows), t) for n, t in (("id", "<i8"), ("copies", "<i8"), ("kept", "u1")))
-            points = np.frombuffer(b"".join(r["point"] for r in rows), "<f8").reshape(-1, width)
-            cell = int(np.searchsorted(first_block, target, "right")) - 1
-            base, query = np.flatnonzero(kept), np.flatnonzero(kept == 0)
-            codes, error = own.encode(points[base], np.full(len(base), cell))
-            everyone, label = np.unique(ids, return_inverse=True)
-            links, joined = np.zeros(len(query), np.int64), np.arange(len(everyone))
-            for start in range(0, len(query), AT_ONCE):
-                part = query[start:start + AT_ONCE]
-                near = own.distances(points[part], cell, codes) <= (radius + error) ** 2 + 1e-9
-                a, b = np.nonzero(near & (ids[part][:, None] != ids[base]))
-                for cut in range(0, len(a), 1 << 16):
-                    x, y = a[cut:cut + (1 << 16)], b[cut:cut + (1 << 16)]
-                    same = np.einsum("ij,ij->i", points[part[x]], points[base[y]]) >= least
-                    np.add.at(links, start + x[same], copies[base[y[same]]])
-                    _join_up(joined, label[part[x[same]]], label[base[y[same]]])
-            linked = np.flatnonzero(links)
-            tied = np.flatnonzero(joined != np.arange(len(everyone)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[ids[query[linked]], everyone[tied]]), pa.array(np.r_[links[linked], np.zeros(len(tied), np.int64)]),
-                 pa.array(np.r_[np.full(len(linked), -1), everyone[joined[tied]]], mask=np.r_[np.ones(len(linked), bool), np.zeros(len(tied), bool)])],
-                ["id", "links", "other"])
-
-    dealt = placed.mapInArrow(spread, "target int, id binary, copies binary, kept binary, point binary")
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = materialize(dealt.repartition(count, "target").mapInArrow(compare, "id long, links long, other long"), f"{work}/found")
-    groups = connected_components(found.where("other IS NOT NULL"), "id", "other")
+        own = index.value
+        all_of = gather(batches, sent)
+        points = all_of["point"].reshape(-1, width)
+        ids, copies, block = all_of["id"], all_of["copies"], all_of["block"]
+        if not len(ids):
+            return
+        task = int(block.max()) % count
+        everyone, label = np.unique(ids, return_inverse=True)
+        joined, links = np.arange(len(everyone)), np.zeros(len(everyone), np.int64)
+        held_at = np.flatnonzero(block >= 0)
+        bases = {}
+        for number in np.unique(block[held_at]):
+            base = held_at[block[held_at] == number]
+            cell = int(np.searchsorted(first_block, number, "right")) - 1
+            bases[int(number)] = (base, cell, *own.encode(points[base], np.full(len(base), cell)))
+        asking = np.flatnonzero(block < 0)
+        for start in range(0, len(asking), 8 * AT_ONCE):
+            some = asking[start:start + 8 * AT_ONCE]
+            query, wanted = blocks_of(own, points[some], all_of["cell"][some])
+            mine = wanted % count == task
+            query, wanted = query[mine], wanted[mine]
+            for number in np.unique(wanted):
+                base, cell, codes, error = bases[int(number)]
+                for part in np.array_split(some[query[wanted == number]], 8):
+                    near = own.distances(points[part], cell, codes) <= (radius + error) ** 2 + 1e-9
+                    a, b = np.nonzero(near & (ids[part][:, None] != ids[base]))
+                    for cut in range(0, len(a), 1 << 16):
+                        x, y = part[a[cut:cut + (1 << 16)]], base[b[cut:cut + (1 << 16)]]
+                        same = np.einsum("ij,ij->i", points[x], points[y]) >= least
+                        np.add.at(links, label[x[same]], copies[y[same]])
+                        if same.any():
+                            _join_up(joined, label[x[same]], label[y[same]])
+        told = np.flatnonzero((links > 0) | (joined != np.arange(len(everyone))))
+        yield pa.RecordBatch.from_arrays([pa.array(everyone[told]), pa.array(links[told]), pa.array(everyone[joined[told]])],
+                                         ["id", "links", "other"])
+
+    sent = {"id": "<i8", "copies": "<i8", "block": "<i8", "cell": "<i4", "point": "<f8"}
+    dealt = placed.mapInArrow(spread, schema(sent))
+    found = materialize(send(dealt, count).mapInArrow(compare, "id long, links long, other long"), f"{work}/found")
+    groups = connected_components(found, "id", "other")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     by_first = equal.select("first", "copies", "v").join(counts.withColumnRenamed("id", "first"), "first", "left").join(
         groups.withColumnRenamed("node", "first"), "first", "left").select(
