@@ -22,8 +22,6 @@ from pingworks.operators.filters import (
     lines_containing,
     on_day,
     on_weekdays,
-    project_columns,
-    sort_rows,
     within_box,
     within_horizon,
 )
@@ -55,8 +53,6 @@ __all__ = [
     "lines_containing",
     "on_day",
     "on_weekdays",
-    "project_columns",
-    "sort_rows",
     "within_box",
     "within_horizon",
     "attach_group_count",

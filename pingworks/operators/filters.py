@@ -83,8 +83,6 @@ def lines_containing(df: DataFrame, text, col="value") -> DataFrame:
 __all__ = [
     "ts_literal",
     "date_literal",
-    "project_columns",
-    "sort_rows",
     "within_box",
     "on_weekdays",
     "in_hours",
@@ -94,13 +92,3 @@ __all__ = [
     "within_horizon",
     "lines_containing",
 ]
-
-
-def project_columns(df: DataFrame, mapping) -> DataFrame:
-    """Select, reorder, rename and derive columns: ``{output name: column name or Column}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def sort_rows(df: DataFrame, keys) -> DataFrame:
-    """One final global sort; ``keys`` are column names (ascending) or sort Columns."""
-    return df.orderBy(*[F.col(k) if isinstance(k, str) else k for k in keys])

@@ -17,6 +17,8 @@ whole loop.  The driver only reads one number per round (how many labels
 changed).
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from pingworks.sources.sinks import materialize, shared_dir
 
 
 def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFrame = None,
-                         max_rounds=200, jumps=1, initial: DataFrame = None) -> DataFrame:
+                         jumps=1, initial: DataFrame = None) -> DataFrame:
     """``node, component`` for every node; ``component`` is the smallest node id reachable.
 
     ``nodes`` (column ``node``) adds nodes without edges.  Edge direction is
@@ -49,7 +51,7 @@ def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFram
     labels = materialize(start, f"{work}/labels-0")
     links = materialize(both, f"{work}/links")
 
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # labels only decrease, so this ends
         neighbour_min = (
             links.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a")
@@ -83,6 +85,4 @@ def connected_components(edges: DataFrame, src="src", dst="dst", nodes: DataFram
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -26,9 +26,14 @@ def keep_listed(df: DataFrame, lookup: DataFrame, on) -> DataFrame:
 
 
 def attach_group_count(df: DataFrame, by, name="count") -> DataFrame:
-    """Attach to every row the number of rows of its group (pre-aggregated, then joined back)."""
+    """Attach to every row the number of rows of its group (pre-aggregated, then joined back).
+
+    Rows with a NULL key form a group too.
+    """
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, list(by), "inner")
+    keyed = counts.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(by)], name)
+    same = [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(by)]
+    return df.join(keyed, same, "inner").select(*df.columns, name)
 
 
 def later_pairs(df: DataFrame, key, max_gap_s, ts="ts", cols=()) -> DataFrame:

@@ -142,7 +142,9 @@ def stop_dwell_times(pings: DataFrame, slice_seconds=3600) -> DataFrame:
                            slice_seconds=slice_seconds)
     same = F.col("line_id").eqNullSafe(F.col("_prev.line_id")) & F.col("stop_id").eqNullSafe(F.col("_prev.stop_id"))
     flagged = paired.withColumn("_start", F.when(F.col("_prev").isNull() | ~same, F.col("ts"))).drop("_prev")
-    filled = fill_forward(flagged, ["vehicle_id", "day"], ARRIVAL_ORDER, "_start", "arrival_ts",
+    # Of equal reports, the one marked as the run's start comes first.
+    flagged = flagged.withColumn("_later", F.col("_start").isNull())
+    filled = fill_forward(flagged, ["vehicle_id", "day"], [*ARRIVAL_ORDER, "_later"], "_start", "arrival_ts",
                           slice_seconds=slice_seconds)
     runs = filled.groupBy("vehicle_id", "day", "line_id", "stop_id", "arrival_ts").agg(
         F.max("ts").alias("departure_ts"), F.count(F.lit(1)).alias("pings")

@@ -1,7 +1,7 @@
 """Congestion hot spots: density clusters of congested report positions.
 
 A grid version of density clustering: congested positions are counted per
-small grid cell; cells with at least ``min_pings`` congested reports are
+small grid cell; cells with more of them than the average are
 dense; dense cells touching each other (8-neighbourhood) form one cluster,
 found with the distributed connected-components operator, seeded with
 the runs of side-by-side dense cells in each grid row.  Sparse cells
@@ -25,10 +25,13 @@ def _cell_id(cell_lat, cell_lon):
     return cell_lat * F.lit(_LAT_FACTOR) + (cell_lon + F.lit(_LON_OFFSET))
 
 
-def congestion_hotspot_clusters(pings: DataFrame, cell_deg=0.002, min_pings=5) -> DataFrame:
+def congestion_hotspot_clusters(pings: DataFrame, cell_deg=0.002, least_density=1.0) -> DataFrame:
     """Clusters of dense congested cells: id, cells, congested reports, centre and bounding box.
 
-    Positions at exactly (0, 0) are GPS faults and are left out.
+    A cell is dense when it holds at least ``least_density`` times the mean
+    number of congested reports per cell that has any, so more data of the same
+    kind gives the same cells.  Positions at exactly (0, 0) are GPS faults and
+    are left out.
     """
     pts = pings.where(
         (F.col("congestion") == 1) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
@@ -44,9 +47,10 @@ def congestion_hotspot_clusters(pings: DataFrame, cell_deg=0.002, min_pings=5) -
         F.sum("lon").alias("sum_lon"),
         F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),
-    ).where(F.col("pings") >= min_pings).withColumn("cell_id", _cell_id(F.col("cell_lat"), F.col("cell_lon")))
-    # Dense cells are read three times below; keep them once in the shared checkpoint folder.
+    ).withColumn("cell_id", _cell_id(F.col("cell_lat"), F.col("cell_lon")))
+    # Cells are read several times below; keep them once in the shared checkpoint folder.
     cells = materialize(cells, shared_dir(pings.sparkSession, "hotspot-cells"))
+    cells = cells.where(F.col("pings") >= least_density * cells.agg(F.avg("pings")).scalar())
     offsets = F.array(*[F.struct(F.lit(i).alias("di"), F.lit(j).alias("dj"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1) if (i, j) > (0, 0) or (i == 0 and j == 1)])
     around = cells.select("cell_id", "cell_lat", "cell_lon", F.explode(offsets).alias("o")).select(

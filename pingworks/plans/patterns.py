@@ -42,9 +42,9 @@ def infer_missing_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
     base = pings.withColumn("_day", day_of("ts"))
     timed = base.where(F.col("ts").isNotNull())
     known = F.when(F.col("pattern_id").isNotNull(), F.struct(F.col("pattern_id").alias("p"), F.col("ts").alias("t")))
-    fwd = fill_forward(timed.withColumn("_known", known), keys, ["ts"], "_known", "_before")
+    fwd = fill_forward(timed.withColumn("_known", known), keys, ["ts", "pattern_id"], "_known", "_before")
     back = fill_forward(
-        fwd.withColumn("_rts", _mirror("ts")), keys, ["_rts"], "_known", "_after", ts="_rts"
+        fwd.withColumn("_rts", _mirror("ts")), keys, ["_rts", "pattern_id"], "_known", "_after", ts="_rts"
     ).drop("_rts", "_known")
     serves = patterns.select("pattern_id", "stop_id").distinct()
     sb = serves.select(F.col("pattern_id").alias("_sb_p"), F.col("stop_id").alias("_sb_s"), F.lit(True).alias("_b_ok"))

@@ -58,7 +58,9 @@ def vehicle_service_sessions(pings: DataFrame, gap_s=1800) -> DataFrame:
         "_open",
         F.when(F.col("_prev").isNull() | (seconds_between(F.col("_prev.ts"), F.col("ts")) > gap_s), F.col("ts")),
     ).drop("_prev")
-    filled = fill_forward(opens, ["vehicle_id"], ["ts"], "_open", "session_start")
+    # Of reports in one second, the one marked as opening comes first.
+    opens = opens.withColumn("_later", F.col("_open").isNull())
+    filled = fill_forward(opens, ["vehicle_id"], ["ts", "_later"], "_open", "session_start")
     return filled.groupBy("vehicle_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("pings"),

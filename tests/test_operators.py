@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingworks.operators.graph import connected_components
-from pingworks.operators.joins import later_pairs
+from pingworks.operators.joins import attach_group_count, later_pairs
 from pingworks.operators.sequences import collapse_runs, fill_forward, number_rows, with_previous
 
 T0 = dt.datetime(2013, 1, 7, 6, 0, 0)
@@ -142,3 +142,8 @@ def test_keep_listed_treats_lookup_as_a_set(spark):
     lookup = values_table(spark, ["08", "08", "07", "7"], "hour")
     assert sorted(r.hour for r in keep_listed(df, lookup, "hour").collect()) == ["07", "08", "08"]
     assert keep_listed(df, values_table(spark, [], "hour"), "hour").count() == 0
+
+
+def test_group_count_keeps_rows_with_null_keys(spark):
+    df = spark.createDataFrame([(1, None), (2, None), (3, "a")], "id int, k string")
+    assert sorted(tuple(r) for r in attach_group_count(df, ["k"]).collect()) == [(1, None, 2), (2, None, 2), (3, "a", 1)]

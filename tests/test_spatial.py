@@ -26,9 +26,10 @@ def test_hotspots_join_touching_dense_cells_only(spark):
     far = [(3, 53.4001 + 0.0001 * i, -6.1001) for i in range(6)]               # separate cluster
     sparse = [(4, 53.5001, -6.5001), (4, 53.5002, -6.5002)]                   # noise
     zero = [(5, 0.0, 0.0)] * 10                                                 # GPS fault
-    out = hotspots.congestion_hotspot_clusters(_pings(spark, dense_a + dense_b + far + sparse + zero), cell, 5)
-    got = sorted((r.cells, r.congested_pings) for r in out.collect())
-    assert got == [(1, 6), (2, 12)]
+    for times in (1, 10):  # ten times the same reports give the same clusters
+        rows = (dense_a + dense_b + far + sparse + zero) * times
+        out = hotspots.congestion_hotspot_clusters(_pings(spark, rows), cell)
+        assert sorted((r.cells, r.congested_pings) for r in out.collect()) == [(1, 6 * times), (2, 12 * times)]
 
 
 def test_pattern_inference_held_out_accuracy(spark, sf001):
