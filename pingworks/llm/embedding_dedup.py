@@ -77,9 +77,10 @@ class Index:
 
     def distances(self, points, cell, codes):
         """Squared distances from each vector to each coded one of a cell, from lookup tables."""
-        out = np.zeros((len(points), len(codes)))
-        for r, p, c in zip(self._split(points - self.centres[cell]), self.parts, codes.T, strict=True):
-            out += ((r[:, None, :] - p) ** 2).sum(2)[:, c]
+        centre = self.centres[cell]
+        out = ((points - centre) ** 2).sum(1)[:, None]
+        for x, c, p, code in zip(self._split(points), self._split(centre), self.parts, codes.T, strict=True):
+            out = out + ((p**2).sum(1) + 2 * (p @ c) - 2 * (x @ p.T))[:, code]
         return out
 
 
