@@ -49,3 +49,8 @@ def seconds_between(start, end) -> Column:
 def add_seconds(ts, seconds) -> Column:
     """``ts`` moved by a number of seconds."""
     return F.timestamp_add("SECOND", F.lit(seconds) if not isinstance(seconds, Column) else seconds, _c(ts))
+
+
+def backwards(ts="ts") -> Column:
+    """A time that runs backwards: ordering by it ascending visits rows from the latest."""
+    return F.timestamp_add("SECOND", -epoch_seconds(ts), _epoch())

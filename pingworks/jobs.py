@@ -16,12 +16,14 @@ from pingworks.plans import (
     delays,
     distance,
     hotspots,
+    journeys,
     models,
     network,
     patterns,
     quality,
     stops,
     tables,
+    trips,
     vehicles,
 )
 from pingworks.schema import FEED_SCHEMA
@@ -45,6 +47,8 @@ BUSIEST_START = "2013-01-07 06:30:00"
 BUSIEST_HORIZON_S = 1800
 DISTANCE_DAY = "2013-01-07"
 MAX_SPEED_MPS = 28.0
+RELOAD_DAY = "2013-02-02"
+SPECIAL_DAYS = ["2013-01-01", "2013-01-07"]
 
 
 def _written(spark, name, df, order=None, partition_by=None):
@@ -446,6 +450,50 @@ def append_new_ping_files(spark: SparkSession, root: str) -> DataFrame:
     return loader.append_new_ping_files(_lines(spark, root), table)
 
 
+def reload_feed_day(spark: SparkSession, root: str) -> DataFrame:
+    """Load all raw files into a table by day, then load one day again, late reports included."""
+    table = shared_dir(spark, "feed_by_day")
+    loader.load_feed_days(_lines(spark, root), table)
+    return loader.reload_feed_day(_lines(spark, root), table, RELOAD_DAY)
+
+
+# Trips and journeys -------------------------------------------------------------------
+
+def vehicle_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How delay grows or shrinks along each trip, to tell late starts from slow running."""
+    return trips.vehicle_delay_trend(_pings(spark, root))
+
+
+def skipped_stops_by_trip(spark: SparkSession, root: str) -> DataFrame:
+    """The stops of its pattern that each trip served, and those it passed by."""
+    return trips.skipped_stops_by_trip(_pings(spark, root), read_pattern_stops(spark, table_path(root, "pattern_stops")))
+
+
+def peak_vehicles_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """How many buses each line needs at its busiest moment of a day, and when that is."""
+    return trips.peak_vehicles_by_line(_pings(spark, root))
+
+
+def stop_pair_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """The spread of travel times per line, stop pair and hour, with unreliable sections marked."""
+    return journeys.stop_pair_reliability(_pings(spark, root))
+
+
+def traffic_time_lost(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds lost to traffic jams between each pair of consecutive stops, for planning bus lanes."""
+    return journeys.traffic_time_lost(_pings(spark, root))
+
+
+def transfer_waits(spark: SparkSession, root: str) -> DataFrame:
+    """How long passengers changing lines wait at each shared stop."""
+    return journeys.transfer_waits(_pings(spark, root))
+
+
+def special_day_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Each line's service, congestion and delay on special days against usual days of the same weekday."""
+    return congestion.special_day_impact(_pings(spark, root), SPECIAL_DAYS)
+
+
 # Patterns ---------------------------------------------------------------------------
 
 def infer_missing_patterns(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ Everything here is a built-in aggregate, so Spark plans a partial
 already folded to one row per upstream task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingworks.functions.labels import bucket_id, bucket_label, percentage
@@ -88,3 +88,17 @@ def flatten_groups(df: DataFrame, column, keep=(), position="position") -> DataF
     """Expand ``(key, list)`` rows to one row per element with its 1-based position; undoes ``collect_ordered``."""
     exploded = df.select(*keep, F.posexplode(column).alias("_pos", "_item"))
     return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias(position), "_item.*")
+
+
+def exact_percentiles(df: DataFrame, by, value, percents) -> DataFrame:
+    """Per group: ``n`` rows and, as ``p<X>``, the smallest value that at least X% of them don't exceed.
+
+    Equal values are counted before they are put in order, so a group is only
+    as large as its number of distinct values.
+    """
+    counted = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*by)
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({"_upto": F.sum("_n").over(upto), "_all": F.sum("_n").over(group)})
+    return ranked.groupBy(*by).agg(F.sum("_n").alias("n"), *[
+        F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col(value))).alias(f"p{p}") for p in percents])

@@ -258,9 +258,11 @@ def transitions(pings: DataFrame, slice_seconds=3600) -> DataFrame:
     return paired.where(
         F.col("_prev").isNotNull() & F.col("line_id").isNotNull() & (F.col("_prev.line_id") == F.col("line_id"))
     ).select(
-        "line_id",
+        "vehicle_id", "line_id",
         F.col("_prev.stop_id").alias("from_stop_id"),
         F.col("stop_id").alias("to_stop_id"),
+        F.col("_prev.arrival_ts").alias("start_ts"),
+        F.col("arrival_ts").alias("end_ts"),
         seconds_between("_prev.arrival_ts", "arrival_ts").alias("travel_s"),
     )
 
@@ -289,7 +291,7 @@ def travel_time_percentiles(pings: DataFrame, accuracy=10000) -> DataFrame:
 
 
 # DuckDB statements computing the same results over tables registered under their names.
-_ARRIVALS_CTE = """
+ARRIVALS_CTE = """
 r AS (
   SELECT vehicle_id, CAST(ts AS DATE) AS day, ts, line_id, stop_id, delay_s
   FROM bus_pings WHERE ts IS NOT NULL AND at_stop <> 0
@@ -306,14 +308,14 @@ a AS (
 )"""
 
 STOP_ARRIVALS_FLEET_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT vehicle_id, day, line_id, stop_id, arrival_ts, delay_s,
        CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) < 60 THEN 1 ELSE 0 END AS on_time
 FROM a
 """
 
 STOP_ARRIVALS_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT line_id, stop_id, strftime(arrival_ts, '%H:%M:%S') AS arrival_time,
        CASE WHEN delay_s IS NULL THEN NULL WHEN abs(delay_s) < 60 THEN 1 ELSE 0 END AS on_time
 FROM a WHERE vehicle_id = 33145 AND day = DATE '2013-01-02'
@@ -375,7 +377,7 @@ ORDER BY arrival_time
 """
 
 ON_TIME_RATE_BY_LINE_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT line_id, day, n AS arrivals, rated, ok AS on_time,
        CASE WHEN rated = 0 THEN NULL ELSE ((20000 * ok + rated) // (2 * rated)) / 100.0 END AS percentage
 FROM (SELECT line_id, day, count(*) AS n, count(delay_s) AS rated,
@@ -383,7 +385,7 @@ FROM (SELECT line_id, day, count(*) AS n, count(delay_s) AS rated,
 """
 
 ON_TIME_RATE_BY_STOP_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT stop_id, n AS arrivals, rated, ok AS on_time,
        CASE WHEN rated = 0 THEN NULL ELSE ((20000 * ok + rated) // (2 * rated)) / 100.0 END AS percentage
 FROM (SELECT stop_id, count(*) AS n, count(delay_s) AS rated,
@@ -414,7 +416,7 @@ SELECT vehicle_id, day, any_value(line_id) AS line_id, any_value(stop_id) AS sto
 FROM g GROUP BY vehicle_id, day, run
 """
 
-_HEADWAYS_CTE = f"""{_ARRIVALS_CTE},
+_HEADWAYS_CTE = f"""{ARRIVALS_CTE},
 h AS (
   SELECT line_id, stop_id, day, arrival_ts, vehicle_id,
          lag(vehicle_id) OVER o AS prev_vehicle_id, lag(arrival_ts) OVER o AS prev_ts
@@ -445,7 +447,7 @@ FROM h WHERE prev_ts IS NOT NULL GROUP BY line_id, day
 """
 
 ARRIVALS_WITH_STOP_DETAILS_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT a.vehicle_id, a.arrival_ts, a.line_id, l.line_code, a.stop_id, s.stop_code,
        regexp_replace(regexp_replace(s.stop_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS stop_name,
        CASE WHEN a.delay_s IS NULL THEN NULL WHEN abs(a.delay_s) < 60 THEN 1 ELSE 0 END AS on_time
@@ -455,13 +457,13 @@ LEFT JOIN bus_lines l ON a.line_id = l.line_id
 """
 
 STOP_VISIT_COUNTS_BY_HOUR_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT stop_id, hour(arrival_ts) AS hour, count(*) AS arrivals, count(DISTINCT vehicle_id) AS vehicles
 FROM a GROUP BY 1, 2
 """
 
 VEHICLE_STOP_SEQUENCES_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT vehicle_id, day,
        list({{'arrival_ts': arrival_ts, 'line_id': line_id, 'stop_id': stop_id}}
             ORDER BY arrival_ts, line_id NULLS LAST, stop_id NULLS LAST) AS stops,
@@ -470,7 +472,7 @@ FROM a GROUP BY vehicle_id, day
 """
 
 EXPAND_STOP_SEQUENCES_SQL = f"""
-WITH {_ARRIVALS_CTE}
+WITH {ARRIVALS_CTE}
 SELECT vehicle_id, day,
        CAST(row_number() OVER (PARTITION BY vehicle_id, day
                                ORDER BY arrival_ts, line_id NULLS LAST, stop_id NULLS LAST) AS INTEGER) AS position,
@@ -478,7 +480,7 @@ SELECT vehicle_id, day,
 FROM a
 """
 
-_TRANSITIONS_CTE = f"""{_ARRIVALS_CTE},
+_TRANSITIONS_CTE = f"""{ARRIVALS_CTE},
 t AS (
   SELECT line_id, stop_id AS to_stop_id,
          lag(stop_id) OVER o AS from_stop_id, lag(line_id) OVER o AS pl, lag(arrival_ts) OVER o AS pts,

@@ -6,13 +6,17 @@ are single grouped aggregations (partial aggregation before the shuffle),
 so a hot line or cell never ships its raw rows.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pingworks.functions.labels import percentage
 from pingworks.functions.timecols import day_of, epoch_seconds, hour_label, iso_weekday
 from pingworks.operators.aggregates import flag_rate
 from pingworks.operators.filters import in_hours, on_weekdays, within_box
+from pingworks.operators.joins import keep_listed, values_table
 
 # The standard area (a latitude/longitude box) and hours of the congestion-by-hour report.
 DEFAULT_BOX = {"north": 53.3702027, "east": -6.2043634, "south": 53.3343619, "west": -6.2886331}
@@ -115,6 +119,34 @@ def line_daily_summary(pings: DataFrame) -> DataFrame:
     )
 
 
+def special_day_impact(pings: DataFrame, days) -> DataFrame:
+    """Each line's pings, congestion and delay on listed days against the other dates of the same weekday.
+
+    Everything follows from one small table of sums per day and line.  A figure
+    that would divide by 0 is NULL; a NULL line is a line of its own.
+    """
+    daily = pings.where(F.col("ts").isNotNull()).groupBy(day_of("ts").alias("day"), "line_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("congestion") == 1).alias("jams"),
+        F.count("delay_s").alias("delays"), F.sum("delay_s").alias("delay"))
+    listed = values_table(pings.sparkSession, [date.fromisoformat(d) for d in days], "day", T.DateType()).distinct()
+    sums = ["n", "jams", "delays", "delay"]
+    usual = daily.join(listed, "day", "left_anti").withColumn("weekday", iso_weekday("day")).drop("day")
+    dates = daily.select("day").distinct().join(listed, "day", "left_anti").groupBy(
+        iso_weekday("day").alias("weekday")).agg(F.count(F.lit(1)).alias("usual_days"))
+    special = listed.withColumn("weekday", iso_weekday("day"))
+    before = special.join(usual, "weekday").select("day", "line_id", *[F.col(c).alias(f"usual_{c}") for c in sums])
+    both = keep_listed(daily, listed, "day").unionByName(before, allowMissingColumns=True).groupBy("day", "line_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*sums, *(f"usual_{c}" for c in sums)]])
+    counted = both.join(special.join(dates, "weekday", "left").select("day", "usual_days"), "day")
+    return counted.select(
+        "day", "line_id", F.col("n").alias("pings"), percentage("jams", "n").alias("percentage"),
+        F.try_divide(F.col("delay").cast("double"), F.col("delays")).alias("mean_delay_s"),
+        F.try_divide(F.col("usual_n").cast("double"), F.col("usual_days")).alias("usual_pings"),
+        percentage("usual_jams", "usual_n").alias("usual_percentage"),
+        F.try_divide(F.col("usual_delay").cast("double"), F.col("usual_delays")).alias("usual_mean_delay_s"),
+    )
+
+
 # DuckDB statements computing the same results over tables registered under
 # their names; ``((20000 * k + n) // (2 * n)) / 100.0`` is 100·k/n rounded half up.
 CONGESTION_BY_HOUR_SQL = """
@@ -179,3 +211,21 @@ FROM (SELECT line_id, CAST(ts AS DATE) AS day, count(*) AS n, count(DISTINCT veh
              count(*) FILTER (WHERE congestion = 1) AS c, avg(delay_s) AS mean_delay_s
       FROM bus_pings WHERE ts IS NOT NULL GROUP BY 1, 2)
 """
+
+SPECIAL_DAY_IMPACT_SQL = """
+WITH s AS (SELECT unnest([DATE '2013-01-01', DATE '2013-01-07']) AS day),
+r AS (SELECT CAST(ts AS DATE) AS d, line_id, congestion, delay_s FROM bus_pings WHERE ts IS NOT NULL),
+x AS (
+  SELECT s.day, r.*, r.d = s.day AS own
+  FROM s JOIN r ON r.d = s.day OR (isodow(r.d) = isodow(s.day) AND r.d NOT IN (SELECT day FROM s))
+),
+u AS (SELECT day, count(DISTINCT d) AS days FROM x WHERE NOT own GROUP BY 1)
+SELECT x.day, line_id, count(*) FILTER (WHERE own) AS pings,
+       round(100.0 * count(*) FILTER (WHERE own AND congestion = 1) / nullif(count(*) FILTER (WHERE own), 0), 2) AS percentage,
+       avg(delay_s) FILTER (WHERE own) AS mean_delay_s,
+       CAST(count(*) FILTER (WHERE NOT own) AS DOUBLE) / any_value(u.days) AS usual_pings,
+       round(100.0 * count(*) FILTER (WHERE NOT own AND congestion = 1) / nullif(count(*) FILTER (WHERE NOT own), 0), 2)
+         AS usual_percentage,
+       avg(delay_s) FILTER (WHERE NOT own) AS usual_mean_delay_s
+FROM x LEFT JOIN u ON u.day = x.day GROUP BY 1, 2
+"""

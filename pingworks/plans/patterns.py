@@ -6,27 +6,19 @@ just after it (found with sliced forward fills, so no group runs whole in
 one task), checked against the stops each candidate pattern serves.
 
 Map matching projects a position onto the stop-to-stop segments of its
-pattern.  Each pattern's geometry (a short array of segments, bounded by
-the fixed network) is joined onto the report, and higher-order array
-functions pick the nearest segment inside the row: no per-report shuffle,
-no pairs of reports.
+pattern and keeps the nearest.  A pattern has few segments, bounded by the
+network, and reports are never paired with each other.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingworks.functions.geo import great_circle_m
-from pingworks.functions.timecols import day_of, epoch_seconds, seconds_between
+from pingworks.functions.timecols import backwards, day_of, seconds_between
 from pingworks.operators.sequences import fill_forward
 from pingworks.schema import PING_COLUMNS
 
 
-def _mirror(ts):
-    """A time that runs backwards: ordering by it ascending visits rows from the latest."""
-    epoch0 = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", -epoch_seconds(ts), epoch0)
-
-
 def infer_missing_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
     """Every report with a pattern: reported, or inferred when it carried none.
 
@@ -44,7 +36,7 @@ def infer_missing_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
     known = F.when(F.col("pattern_id").isNotNull(), F.struct(F.col("pattern_id").alias("p"), F.col("ts").alias("t")))
     fwd = fill_forward(timed.withColumn("_known", known), keys, ["ts", "pattern_id"], "_known", "_before")
     back = fill_forward(
-        fwd.withColumn("_rts", _mirror("ts")), keys, ["_rts", "pattern_id"], "_known", "_after", ts="_rts"
+        fwd.withColumn("_rts", backwards("ts")), keys, ["_rts", "pattern_id"], "_known", "_after", ts="_rts"
     ).drop("_rts", "_known")
     serves = patterns.select("pattern_id", "stop_id").distinct()
     sb = serves.select(F.col("pattern_id").alias("_sb_p"), F.col("stop_id").alias("_sb_s"), F.lit(True).alias("_b_ok"))
@@ -109,8 +101,8 @@ def pattern_segments(patterns: DataFrame, stops: DataFrame) -> DataFrame:
 REPORT_KEY = ["vehicle_id", "ts", "line_id", "pattern_id", "lat", "lon"]
 
 
-def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame) -> DataFrame:
-    """Snap each positioned report with a pattern onto the nearest segment of that pattern's route.
+def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame, max_offset_m=1000.0) -> DataFrame:
+    """Snap each report onto the nearest segment of its pattern's route.
 
     Reports without a pattern get one from ``infer_missing_patterns`` first.
     Each report is paired with its pattern's segments (an equi-join on the
@@ -122,22 +114,24 @@ def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame) ->
     before any shuffle.  One row per distinct report (copies counted in
     ``copies``): ``vehicle_id, ts, line_id, pattern_id, lat, lon, seq,
     from_stop_id, to_stop_id, fraction, snapped_lat, snapped_lon, offset_m,
-    route_m`` where ``offset_m`` is the distance to the route and
+    route_m, on_route`` where ``offset_m`` is the distance to the route and
     ``route_m`` the distance along it from the first stop.
+
+    ``on_route`` is false for positions more than ``max_offset_m`` away, such
+    as GPS faults.  Reports without a position or a known pattern stay, with
+    NULL in all columns from ``seq`` on.
     """
-    with_pattern = infer_missing_patterns(pings, patterns).where(
-        F.col("pattern_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-        & F.col("ts").isNotNull()
-    )
-    reports = with_pattern.groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    cand = reports.join(pattern_segments(patterns, stops), "pattern_id")
+    reports = infer_missing_patterns(pings, patterns).groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    segments = pattern_segments(patterns, stops).withColumnRenamed("pattern_id", "_route")
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    cand = reports.join(segments, (F.col("pattern_id") == F.col("_route")) & placed, "left")
     k = F.cos(F.radians(F.col("lat")))
     dx = (F.col("b_lon") - F.col("a_lon")) * k
     dy = F.col("b_lat") - F.col("a_lat")
     px = (F.col("lon") - F.col("a_lon")) * k
     py = F.col("lat") - F.col("a_lat")
     len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (px * dx + py * dy) / len2))).otherwise(0.0)
+    t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (px * dx + py * dy) / len2))).when(len2 == 0, 0.0)
     slat = F.col("a_lat") + t * (F.col("b_lat") - F.col("a_lat"))
     slon = F.col("a_lon") + t * (F.col("b_lon") - F.col("a_lon"))
     scored = cand.select(
@@ -149,7 +143,8 @@ def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame) ->
     best = scored.groupBy(*REPORT_KEY, "copies").agg(
         F.min_by(F.struct(*[F.col(c) for c in fields]), F.struct("offset_m", "seq")).alias("_m")
     )
-    return best.select(*REPORT_KEY, "copies", *[F.col(f"_m.{c}").alias(c) for c in fields])
+    return best.select(*REPORT_KEY, "copies", *[F.col(f"_m.{c}").alias(c) for c in fields],
+                       (F.col("_m.offset_m") <= max_offset_m).alias("on_route"))
 
 
 __all__ = ["infer_missing_patterns", "pattern_segments", "map_match_tracks"]

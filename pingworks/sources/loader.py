@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from pingworks.functions.timecols import day_of
+from pingworks.operators.filters import date_literal, lines_containing
 from pingworks.schema import FEED_COLUMNS, PING_SCHEMA
-from pingworks.sources.rawlines import parse_lines, rejection_reason
+from pingworks.sources.rawlines import parse_lines, rejected_lines, rejection_reason, valid_pings
+from pingworks.sources.sinks import write_partitioned, write_result
 
 TABLE_SCHEMA = T.StructType(PING_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
 LEDGER_SCHEMA = T.StructType(
@@ -83,3 +86,24 @@ def append_new_ping_files(lines: DataFrame, table: str) -> DataFrame:
     ).withColumn("loaded_at", F.current_timestamp())
     ledger.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(f"{table}/loaded_files")
     return read_pings_table(spark, table)
+
+
+def load_feed_days(lines: DataFrame, table: str) -> DataFrame:
+    """Write the valid lines of raw files to ``table``, partitioned by the day they report on."""
+    rows = valid_pings(lines).withColumn("day", day_of("ts"))
+    return write_partitioned(rows, f"{table}/data", ["day"])
+
+
+def reload_feed_day(lines: DataFrame, table: str, day: str) -> DataFrame:
+    """Load one ``day`` of a table made by ``load_feed_days`` again and return that day.
+
+    Late reports lie in the files of later days, so all files are searched for
+    lines naming the day before any is parsed.  Only the day's partition is
+    replaced.  Lines that name the day but don't parse go to the table's
+    quarantine of that day.
+    """
+    taken = lines_containing(lines, day)
+    rows = valid_pings(taken).withColumn("day", day_of("ts")).where(F.col("day") == date_literal(day))
+    write_result(rejected_lines(taken), f"{table}/quarantine/day={day}")
+    written = write_partitioned(rows, f"{table}/data", ["day"])
+    return written.where(F.col("day") == date_literal(day)).drop("day")

@@ -202,3 +202,9 @@ SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE is_valid) AS valid_l
        count(DISTINCT vehicle_id) FILTER (WHERE is_valid) AS vehicles
 FROM v GROUP BY 1
 """
+
+RELOAD_FEED_DAY_SQL = f"""
+WITH {_PARSE_CTE}
+SELECT file_name, line_no, ts, line_id, pattern_id, congestion, lon, lat, delay_s, vehicle_id, stop_id, at_stop
+FROM v WHERE is_valid AND contains(value, '2013-02-02') AND CAST(ts AS DATE) = DATE '2013-02-02'
+"""

@@ -67,7 +67,9 @@ def test_map_match_picks_nearest_segment(spark, sf001):
     pings = read_pings(spark, table_path(sf001, "bus_pings")).where(F.col("vehicle_id") == 33145)
     pats = read_pattern_stops(spark, table_path(sf001, "pattern_stops"))
     stops = read_bus_stops(spark, table_path(sf001, "bus_stops"))
-    matched = patterns.map_match_tracks(pings, pats, stops).limit(300).collect()
+    tracks = patterns.map_match_tracks(pings, pats, stops)
+    assert tracks.agg(F.sum("copies")).first()[0] == pings.count()  # no report is lost
+    matched = tracks.where(F.col("seq").isNotNull()).limit(300).collect()
     pos = {(r.stop_id): (r.lat, r.lon) for r in stops.collect()}
     seqs = {}
     for r in pats.collect():
@@ -78,3 +80,15 @@ def test_map_match_picks_nearest_segment(spark, sf001):
         best = min(_equirect_project(m.lat, m.lon, pos[s[i]], pos[s[i + 1]]) for i in s if i + 1 in s)
         assert abs(m.offset_m - best) < 1e-6
         assert 0.0 <= m.fraction <= 1.0
+
+
+def test_map_match_keeps_and_flags_reports_off_the_route(spark, sf001):
+    pats = read_pattern_stops(spark, table_path(sf001, "pattern_stops"))
+    stops = read_bus_stops(spark, table_path(sf001, "bus_stops"))
+    known = pats.join(stops, "stop_id").orderBy("pattern_id", "seq").first()
+    # Made-up reports: at a stop of the pattern, a GPS fault, and one without a position.
+    pings = _pings(spark, [(1, known.lat, known.lon), (2, 0.0, 0.0), (3, None, None)]).withColumn(
+        "pattern_id", F.lit(known.pattern_id))
+    out = {r.vehicle_id: r for r in patterns.map_match_tracks(pings, pats, stops).collect()}
+    assert {v: r.on_route for v, r in out.items()} == {1: True, 2: False, 3: None}
+    assert out[3].seq is None and out[3].offset_m is None
