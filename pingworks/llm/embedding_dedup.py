@@ -2,10 +2,12 @@
 
 Centroids learned from a bounded sample cut the space into cells, and every
 vector is kept in its cell with a short code: for each part of the vector, the
-nearest of 256 typical residuals.  A vector probes each cell that can hold a
-neighbour within the wanted distance, which the planes between centroids tell
-exactly.  There, distances to all codes come from small tables; with each code's
-own error as slack no neighbour is lost, and what remains is compared in full.
+nearest of 256 typical residuals.  A vector probes each cell whose border lies
+near enough for a neighbour within the wanted distance to stand behind it.  A
+neighbour can lie in any direction, and few directions lead straight to a border,
+so borders count up to a stated number of standard deviations.  In a probed cell,
+distances to all codes come from small tables; with each code's own error as
+slack no neighbour is lost there, and what remains is compared in full.
 
 Equal vectors are one entry from the start, and a cell with many vectors is
 split into blocks that are probed apart.
@@ -23,7 +25,7 @@ from pingworks.llm.skew import join_group_values
 from pingworks.operators.graph import connected_components
 from pingworks.sources.sinks import materialize, shared_dir
 
-SAMPLE, MOST_CELLS, CODES, BLOCK, AT_ONCE = 20_000, 4096, 256, 4096, 128
+SAMPLE, MOST_CELLS, PER_CELL, CODES, BLOCK, AT_ONCE = 20_000, 4096, 64, 256, 4096, 128
 
 
 def _near(points, centres):
@@ -32,6 +34,18 @@ def _near(points, centres):
     return np.concatenate([np.argmax(points[i:i + 4096] @ centres.T - half, 1) for i in range(0, len(points), 4096)] or [np.zeros(0, int)])
 
 
+def _unit(raw):
+    """Vectors of length 1 in double precision; the first step keeps squares from overflowing."""
+    points = raw.astype(float)
+    points /= np.abs(points).max(1, keepdims=True)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def _squares(a, b):
+    """Squared distances between all rows of ``a`` and all of ``b``."""
+    return np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * (a @ b.T), 0)
+
+
 def _means(points, count, rng, rounds=12):
     """Lloyd's k-means; empty clusters keep their centre."""
     centres = points[rng.choice(len(points), min(count, len(points)), replace=False)].copy()
@@ -46,17 +60,21 @@ def _means(points, count, rng, rounds=12):
 
 @dataclass
 class Index:
-    """Cell centres and, for each part of a vector, its typical residuals."""
+    """Cell centres, typical residuals of each part of a vector, and in how many directions vectors vary."""
 
     centres: np.ndarray
     parts: list[np.ndarray]
+    directions: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int, parts: int = 8) -> "Index":
         rng = np.random.default_rng(0)
         centres = _means(sample, cells, rng)
         rest = sample - centres[_near(sample, centres)]
-        return cls(centres, [_means(p, CODES, rng) for p in np.array_split(rest, min(parts, sample.shape[1]), axis=1)])
+        spread = np.atleast_2d(np.cov(sample, rowvar=False, bias=True))
+        directions = np.trace(spread) ** 2 / max((spread**2).sum(), 1e-300)
+        return cls(centres, [_means(p, CODES, rng) for p in np.array_split(rest, min(parts, sample.shape[1]), axis=1)],
+                   max(1.0, directions))
 
     def _split(self, rest):
         return np.split(rest, np.cumsum([p.shape[1] for p in self.parts])[:-1], axis=-1)
@@ -68,12 +86,19 @@ class Index:
         error = sum(((r - p[c]) ** 2).sum(1) for r, p, c in zip(rest, self.parts, codes.T, strict=True))
         return codes, np.sqrt(error)
 
-    def probes(self, points, cells, radius, reach):
-        """``(vector, cell)`` pairs: every cell that can hold a neighbour within ``radius``; ``reach`` is how far each cell's vectors lie."""
-        far = ((points[:, None, :] - self.centres) ** 2).sum(2)
-        between = np.sqrt(((self.centres[cells][:, None, :] - self.centres) ** 2).sum(2))
-        own = far[np.arange(len(points)), cells]
-        return np.nonzero((far - own[:, None] <= 2 * radius * between + 1e-9) & (np.sqrt(far) <= radius + reach + 1e-9))
+    def probes(self, points, cells, radius, reach, among, deviations):
+        """``(vector, cell)`` pairs: the cells of ``among`` that may hold a neighbour within ``radius``.
+
+        ``reach`` is how far each cell's vectors lie from its centre.  With
+        ``deviations`` None, every cell that can hold a neighbour counts.
+        """
+        share = 1.0 if deviations is None else min(1.0, deviations / self.directions**0.5)
+        own, centres = self.centres[cells], self.centres[among]
+        far = _squares(points, centres)
+        beyond = far - ((points - own) ** 2).sum(1)[:, None]
+        query, at = np.nonzero((beyond <= 2 * radius * share * np.sqrt(_squares(own, centres)) + 1e-9)
+                               & (np.sqrt(far) <= radius + reach[among] + 1e-6))
+        return query, among[at]
 
     def distances(self, points, cell, codes):
         """Squared distances from each vector to each coded one of a cell, from lookup tables."""
@@ -84,11 +109,6 @@ class Index:
         return out
 
 
-def _matrix(column, width):
-    raw = np.frombuffer(b"".join(column.to_pylist()), "<f8")
-    return raw.reshape(-1, width)
-
-
 def _join_up(label, a, b):
     """Give linked entries the smallest label that links reach."""
     while True:
@@ -102,17 +122,22 @@ def _join_up(label, a, b):
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
-                    sample: int = SAMPLE) -> DataFrame:
+                    sample: int = SAMPLE, deviations: float | None = 3.0) -> DataFrame:
     """``id, n_links, component`` for every row: linked vectors and the smallest id that links reach.
 
     Vectors link when their cosine, in double precision, is ``least`` or more.
     NULL or zero vectors, those with NULL or non-finite components and those of
     another length than the most common one link with nothing.  The index
     learns from at most ``sample`` vectors, chosen by a hash of their ids, and
-    holds all.  Identifiers must be unique and not NULL.
+    holds all.  ``deviations`` says how surely a neighbour is found: at 3, about
+    one in a thousand of those barely similar enough is missed and closer ones
+    hardly ever; None finds every one at a higher cost.  Identifiers must be
+    unique and not NULL.
     """
     spark, work = vectors.sparkSession, shared_dir(vectors.sparkSession, "embedding-dedup")
-    v = F.col(vector_col).cast("array<double>")
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    kind, dtype = ("float", "<f4") if single else ("double", "<f8")
+    v = F.col(vector_col).cast(f"array<{kind}>")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v"))
     sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
     keyed = materialize(rows.select("id", F.when(sound, F.col("v")).alias("v")), f"{work}/rows")
@@ -124,34 +149,31 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
     usable = F.size("v") == width
     equal = materialize(keyed.where(usable).groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("copies")), f"{work}/equal")
     size = equal.count()
-    drawn = np.array([r.v for r in equal.orderBy(F.xxhash64("first"), "first").limit(sample).collect()])
-    drawn /= np.abs(drawn).max(1, keepdims=True)
-    index = spark.sparkContext.broadcast(Index.fit(
-        drawn / np.linalg.norm(drawn, axis=1, keepdims=True), min(MOST_CELLS, max(1, int(size**0.5)))))
+    drawn = _unit(np.array([r.v for r in equal.select("v", "first").orderBy(F.xxhash64("first"), "first").limit(sample).collect()]))
+    index = spark.sparkContext.broadcast(Index.fit(drawn, min(MOST_CELLS, max(1, size // PER_CELL))))
     radius = float(np.sqrt(max(0.0, 2 - 2 * least))) + 1e-6
 
     def place(batches):
         own = index.value
         for batch in batches:
-            points = np.array(batch.column(0).to_pylist(), float).reshape(-1, width)
-            points /= np.abs(points).max(1, keepdims=True)  # so that no square overflows
-            points /= np.linalg.norm(points, axis=1, keepdims=True)
+            raw = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(-1, width)
+            points = _unit(raw)
             cells = _near(points, own.centres)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(2), pa.array([p.tobytes() for p in points], pa.binary()),
+                [batch.column(1), batch.column(2), pa.array([p.tobytes() for p in raw], pa.binary()),
                  pa.array(cells.astype(np.int32)), pa.array(np.linalg.norm(points - own.centres[cells], axis=1))],
                 ["id", "copies", "point", "cell", "off"])
 
     placed = materialize(equal.select("v", "first", "copies").mapInArrow(place, "id long, copies long, point binary, cell int, off double"), f"{work}/placed")
     held = {r.cell: r for r in placed.groupBy("cell").agg(F.count("*").alias("size"), F.max("off").alias("reach")).collect()}
-    every = range(len(index.value.centres))
+    every = np.arange(len(index.value.centres))
     first_block = np.cumsum([0, *(-(-held[c].size // BLOCK) if c in held else 0 for c in every)])
     reach = np.array([held[c].reach if c in held else -np.inf for c in every])
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def blocks_of(own, points, cells):
-        """``(vector, block)`` pairs to probe."""
-        query, cell = own.probes(points, cells, radius, reach)
+    def blocks_of(own, points, cells, among):
+        """``(vector, block)`` pairs to probe in the cells of ``among``."""
+        query, cell = own.probes(points, cells, radius, reach, among, deviations)
         times = first_block[cell + 1] - first_block[cell]
         return np.repeat(query, times), np.repeat(first_block[cell] - np.cumsum(times) + times, times) + np.arange(times.sum())
 
@@ -161,23 +183,24 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
             for start in range(0, whole.num_rows, AT_ONCE):
                 batch = whole.slice(start, AT_ONCE)
                 ids, copies, cells = (batch.column(i).to_numpy() for i in (0, 1, 3))
-                points = _matrix(batch.column(2), width)
+                raw = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype).reshape(-1, width)
                 home = first_block[cells] + ids % (first_block[cells + 1] - first_block[cells])
-                query, block = blocks_of(own, points, cells)
+                query, block = blocks_of(own, _unit(raw), cells, every)
                 # A vector goes once to each task that holds blocks it probes.
                 query, task = np.unique(np.stack([query, block % count]), axis=1)
                 at = np.r_[np.arange(len(ids)), query]
                 kept = np.r_[home, np.full(len(query), -1)]
                 yield from deal(np.r_[home % count, task], {"id": ids[at], "copies": copies[at], "block": kept, "cell": cells[at],
-                                                            "point": points[at].view(f"V{8 * width}").ravel()})
+                                                            "point": raw[at].view(f"V{raw.itemsize * width}").ravel()})
 
     def compare(batches):
         own = index.value
         all_of = gather(batches, sent)
-        points = all_of["point"].reshape(-1, width)
+        raw = all_of["point"].reshape(-1, width)
         ids, copies, block = all_of["id"], all_of["copies"], all_of["block"]
         if not len(ids):
             return
+        points = _unit(raw)
         task = int(block.max()) % count
         everyone, label = np.unique(ids, return_inverse=True)
         joined, links = np.arange(len(everyone)), np.zeros(len(everyone), np.int64)
@@ -188,9 +211,10 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
             cell = int(np.searchsorted(first_block, number, "right")) - 1
             bases[int(number)] = (base, cell, *own.encode(points[base], np.full(len(base), cell)))
         asking = np.flatnonzero(block < 0)
+        here = np.unique([cell for _, cell, _, _ in bases.values()]).astype(int)
         for start in range(0, len(asking), 8 * AT_ONCE):
             some = asking[start:start + 8 * AT_ONCE]
-            query, wanted = blocks_of(own, points[some], all_of["cell"][some])
+            query, wanted = blocks_of(own, points[some], all_of["cell"][some], here)
             mine = wanted % count == task
             query, wanted = query[mine], wanted[mine]
             for number in np.unique(wanted):
@@ -208,7 +232,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
         yield pa.RecordBatch.from_arrays([pa.array(everyone[told]), pa.array(links[told]), pa.array(everyone[joined[told]])],
                                          ["id", "links", "other"])
 
-    sent = {"id": "<i8", "copies": "<i8", "block": "<i8", "cell": "<i4", "point": "<f8"}
+    sent = {"id": "<i8", "copies": "<i8", "block": "<i8", "cell": "<i4", "point": dtype}
     dealt = placed.mapInArrow(spread, schema(sent))
     found = materialize(send(dealt, count).mapInArrow(compare, "id long, links long, other long"), f"{work}/found")
     groups = connected_components(found, "id", "other")

@@ -18,7 +18,7 @@ def test_same_links_as_brute_force(spark, monkeypatch, block):
     table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, copies int")
     unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.9) & ~np.eye(400, dtype=bool)
-    rows = {r.id: r for r in embedding_dedup.similar_vectors(table).collect()}
+    rows = {r.id: r for r in embedding_dedup.similar_vectors(table, deviations=None).collect()}
     assert len(rows) == len(vectors)
     expected = brute_components(range(400), lambda a, b: linked[a, b])
     for i in range(400):
@@ -26,5 +26,20 @@ def test_same_links_as_brute_force(spark, monkeypatch, block):
     assert all((rows[i].n_links, rows[i].component) == (0, i) for i in range(400, len(vectors)))
 
 
+def test_finds_nearly_all_barely_similar_vectors(spark):
+    """Pairs at a cosine just over 0.9, the hardest to find, among scattered vectors."""
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(2000, 48))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    points = np.concatenate([base, 0.901 * base + np.sqrt(1 - 0.901**2) * aside])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    rows = embedding_dedup.similar_vectors(table).collect()
+    expected = (points @ points.T >= 0.9).sum() - len(points)
+    assert 0.99 * expected <= sum(r.n_links for r in rows) <= expected
+
+
 def test_empty_table(spark):
     assert embedding_dedup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
