@@ -79,12 +79,19 @@ class Index:
     def _split(self, rest):
         return np.split(rest, np.cumsum([p.shape[1] for p in self.parts])[:-1], axis=-1)
 
-    def encode(self, points, cells):
-        """Codes of each vector's residual and the error they leave."""
-        rest = self._split(points - self.centres[cells])
-        codes = np.stack([_near(r, p) for r, p in zip(rest, self.parts, strict=True)], 1)
-        error = sum(((r - p[c]) ** 2).sum(1) for r, p, c in zip(rest, self.parts, codes.T, strict=True))
-        return codes, np.sqrt(error)
+    def encode(self, points, cell):
+        """For a cell's vectors: where their codes stand in a vector's table, the part of each
+        distance that doesn't depend on the other vector, and the error that codes leave."""
+        rest, centre = self._split(points - self.centres[cell]), self._split(self.centres[cell])
+        codes = [_near(r, p) for r, p in zip(rest, self.parts, strict=True)]
+        own = sum(((p**2).sum(1) + 2 * (p @ c))[code] for p, c, code in zip(self.parts, centre, codes, strict=True))
+        error = sum(((r - p[code]) ** 2).sum(1) for r, p, code in zip(rest, self.parts, codes, strict=True))
+        first = np.cumsum([0, *(len(p) for p in self.parts)])
+        return [code + at for code, at in zip(codes, first, strict=False)], own, np.sqrt(error)
+
+    def tables(self, points):
+        """A row for each vector with its products with all typical residuals."""
+        return np.concatenate([x @ (-2 * p.T) for x, p in zip(self._split(points), self.parts, strict=True)], 1)
 
     def probes(self, points, cells, radius, reach, among, deviations):
         """``(vector, cell)`` pairs: the cells of ``among`` that may hold a neighbour within ``radius``.
@@ -100,12 +107,12 @@ class Index:
                                & (np.sqrt(far) <= radius + reach[among] + 1e-6))
         return query, among[at]
 
-    def distances(self, points, cell, codes):
-        """Squared distances from each vector to each coded one of a cell, from lookup tables."""
-        centre = self.centres[cell]
-        out = ((points - centre) ** 2).sum(1)[:, None]
-        for x, c, p, code in zip(self._split(points), self._split(centre), self.parts, codes.T, strict=True):
-            out = out + ((p**2).sum(1) + 2 * (p @ c) - 2 * (x @ p.T))[:, code]
+    def distances(self, points, tables, rows, cell, codes, own):
+        """Squared distances from ``points[rows]`` to each coded vector of a cell, summed up from ``tables``."""
+        out = ((points[rows] - self.centres[cell]) ** 2).sum(1)[:, None] + own
+        start = (rows * tables.shape[1])[:, None]
+        for code in codes:
+            out += tables.take(start + code)
         return out
 
 
@@ -209,19 +216,25 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
         for number in np.unique(block[held_at]):
             base = held_at[block[held_at] == number]
             cell = int(np.searchsorted(first_block, number, "right")) - 1
-            bases[int(number)] = (base, cell, *own.encode(points[base], np.full(len(base), cell)))
+            bases[int(number)] = (base, cell, *own.encode(points[base], cell))
         asking = np.flatnonzero(block < 0)
-        here = np.unique([cell for _, cell, _, _ in bases.values()]).astype(int)
-        for start in range(0, len(asking), 8 * AT_ONCE):
-            some = asking[start:start + 8 * AT_ONCE]
-            query, wanted = blocks_of(own, points[some], all_of["cell"][some], here)
-            mine = wanted % count == task
-            query, wanted = query[mine], wanted[mine]
-            for number in np.unique(wanted):
-                base, cell, codes, error = bases[int(number)]
-                for part in np.array_split(some[query[wanted == number]], 8):
-                    near = own.distances(points[part], cell, codes) <= (radius + error) ** 2 + 1e-9
-                    a, b = np.nonzero(near & (ids[part][:, None] != ids[base]))
+        here = np.unique([cell for _, cell, *_ in bases.values()]).astype(int)
+        for start in range(0, len(asking), 16 * AT_ONCE):
+            some = asking[start:start + 16 * AT_ONCE]
+            asked = points[some]
+            tables = own.tables(asked)
+            query, wanted = blocks_of(own, asked, all_of["cell"][some], here)
+            mine = np.flatnonzero(wanted % count == task)
+            mine = mine[np.argsort(wanted[mine], kind="stable")]
+            numbers, firsts = np.unique(wanted[mine], return_index=True)
+            for number, rows in zip(numbers, np.split(query[mine], firsts[1:]), strict=False):
+                base, cell, codes, fixed, error = bases[int(number)]
+                limit, step = (radius + error) ** 2 + 1e-9, max(1, (1 << 19) // len(base))
+                for part in (rows[i:i + step] for i in range(0, len(rows), step)):
+                    a, b = np.nonzero(own.distances(asked, tables, part, cell, codes, fixed) <= limit)
+                    part = some[part]
+                    other = ids[part[a]] != ids[base[b]]
+                    a, b = a[other], b[other]
                     for cut in range(0, len(a), 1 << 16):
                         x, y = part[a[cut:cut + (1 << 16)]], base[b[cut:cut + (1 << 16)]]
                         same = np.einsum("ij,ij->i", points[x], points[y]) >= least
