@@ -26,7 +26,6 @@ from pingworks.plans import (
     trips,
     vehicles,
 )
-from pingworks.schema import FEED_SCHEMA
 from pingworks.sources import loader, rawlines
 from pingworks.sources.readers import (
     read_bus_lines,
@@ -382,21 +381,10 @@ def read_pings_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_ping_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Parse every line once and write one table partitioned by validity.
-
-    ``is_valid=true`` holds the typed pings, ``is_valid=false`` the quarantine
-    (raw line, file, line number, field count and first failure reason); a
-    single scan and a single write produce both.  Returns every line with its
-    flag and typed columns.
-    """
-    parsed = rawlines.parse_lines(_lines(spark, root))
-    typed = [F.when(F.col("is_valid"), F.col(c)).alias(c) for c in FEED_SCHEMA.fieldNames()]
-    rows = parsed.select(
-        "file_name", "line_no", F.col("value").alias("raw"), *typed, "n_fields",
-        rawlines.rejection_reason().alias("reason"), "is_valid",
-    )
-    written = _written(spark, "ingested_lines", rows, partition_by=["is_valid"])
-    return written.select("file_name", "line_no", "raw", "is_valid", *FEED_SCHEMA.fieldNames())
+    """Write the valid lines as typed pings by day and the others to a quarantine; returns every line with its flag."""
+    lines = _lines(spark, root)
+    loader.load_lines(lines, shared_dir(spark, "ingested_lines"))
+    return rawlines.ingest_lines(lines)
 
 
 def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:

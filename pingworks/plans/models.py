@@ -141,13 +141,13 @@ def congestion_model(pings: DataFrame, model_path: str, cutoff_day=CUTOFF_DAY, s
 # Delay model ---------------------------------------------------------------------
 
 # Candidate back-off chains: the most specific cell with enough training
-# arrivals answers, else the next, else the overall statistic.
+# arrivals answers, else the next, else the overall statistic.  All start from
+# line, stop and time.
 DELAY_CHAINS = {
-    "quarter_hour": [["quarter"], ["hour"]],
-    "hour": [["hour"]],
-    "line_hour": [["line_id", "hour"], ["hour"]],
-    "vehicle_hour": [["vehicle_id", "hour"], ["hour"]],
-    "stop_hour": [["line_id", "stop_id", "hour"], ["line_id", "hour"], ["hour"]],
+    "hour": [["line_id", "stop_id", "hour"], ["hour"]],
+    "quarter_hour": [["line_id", "stop_id", "hour"], ["quarter"], ["hour"]],
+    "line_hour": [["line_id", "stop_id", "hour"], ["line_id", "hour"], ["hour"]],
+    "stop": [["line_id", "stop_id", "hour"], ["line_id", "stop_id"], ["hour"]],
 }
 
 

@@ -37,7 +37,7 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def _write_files(df: DataFrame, path: str, by: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
 def read_pings_table(spark: SparkSession, table: str) -> DataFrame:
@@ -94,6 +94,15 @@ def load_feed_days(lines: DataFrame, table: str) -> DataFrame:
     return write_partitioned(rows, f"{table}/data", ["day"])
 
 
+def load_lines(lines: DataFrame, table: str) -> DataFrame:
+    """Write valid lines as ``load_feed_days`` does and the others, with their reasons, to the table's quarantine.
+
+    Loading the same lines again replaces both.
+    """
+    write_result(rejected_lines(lines), f"{table}/quarantine")
+    return load_feed_days(lines, table)
+
+
 def reload_feed_day(lines: DataFrame, table: str, day: str) -> DataFrame:
     """Load one ``day`` of a table made by ``load_feed_days`` again and return that day.
 

@@ -6,7 +6,7 @@ columns and row groups that the downstream plan asks for.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingworks.schema import (
@@ -77,15 +77,17 @@ def read_pings_csv_files(spark: SparkSession, path: str) -> DataFrame:
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw feed files as lines: ``file_name, line_no, value``, ready for ``rawlines`` and the loader.
 
-    Each file is read whole and split on line breaks, so line numbers are
-    exact; a file is one task's input (the feed writes one file per arrival
-    hour).  A trailing line break does not make an extra empty line; carriage
-    returns stay in ``value`` for the parser to strip.
+    Large files are read in blocks by several tasks.  A line's number is its
+    place in its block plus the lines of the blocks before, which a first scan
+    counts.  Only a line feed ends a line; carriage returns stay in ``value``
+    for the parser to strip.  Files must not change while they are read.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("_text"))
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("_text", "\n$", ""), "\n", -1)).alias("_pos", "value"),
-    )
-    return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "value")
+    rows = spark.read.text(path, lineSep="\n").select(
+        F.input_file_name().alias("file_name"), F.expr("input_file_block_start()").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), "value")
+    # Rows of a block are consecutive, so its first row's number gives every other row's place.
+    blocks = rows.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    return rows.join(blocks, ["file_name", "_block"]).select(
+        "file_name", (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")

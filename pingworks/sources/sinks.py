@@ -32,10 +32,11 @@ def write_partitioned(df: DataFrame, path: str, by, fmt: str = "parquet") -> Dat
 
     Dynamic partition overwrite makes a rerun over the same input replace its
     partitions instead of appending duplicates, and leaves other partitions
-    alone.  Returns the whole table read back.
+    alone.  Rows are first gathered by partition, so that one has few files and
+    a large one is written by several tasks.  Returns the whole table read back.
     """
     (
-        df.write.format(fmt)
+        df.hint("rebalance", *by).write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

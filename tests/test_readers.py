@@ -28,6 +28,22 @@ def test_feed_files_keep_line_numbers(spark, scratch):
     assert parsed.where(F.col("line_no") == 2).where(~F.col("is_valid")).count() == 1
 
 
+def test_large_feed_file_is_split_over_tasks(spark, scratch):
+    folder = os.path.join(scratch, "large")
+    made = {"a.csv": [f"line {i} " + "x" * (i % 50) for i in range(20_000)], "b.csv": ["", "one", ""]}
+    for name, lines in made.items():
+        _write(folder, name, "\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_feed_files(spark, folder)
+        assert spark.read.text(folder, lineSep="\n").rdd.getNumPartitions() > 5
+        got = {(os.path.basename(r.file_name), r.line_no): r.value for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {(name, i): line for name, lines in made.items() for i, line in enumerate(lines, 1)}
+
+
 def test_csv_reader_is_permissive(spark, scratch):
     folder = os.path.join(scratch, "csv")
     _write(folder, "x.csv", "2013-02-01 06:00:00,21,,0,-6.25,53.30,late,33150,4417,1\n"

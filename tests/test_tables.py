@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pingworks import jobs
 from pingworks.plans.tables import partition_pings_by_day
-from pingworks.sources import loader
+from pingworks.sources import loader, rawlines
 from pingworks.sources.readers import read_ping_lines, read_pings, table_path
 from tests.plan_text import plan_text
 
@@ -22,6 +22,18 @@ def test_day_partitions_rewrite_without_duplicates(spark, sf001, scratch):
     assert "PartitionFilters: [isnotnull(day" in plan_text(one_day)
 
 
+def test_lines_go_to_pings_by_day_or_quarantine(spark, sf001, scratch):
+    lines = read_ping_lines(spark, table_path(sf001, "ping_lines"))
+    table = os.path.join(scratch, "ingested")
+    for _ in range(2):
+        loader.load_lines(lines, table)
+    flags = rawlines.ingest_lines(lines).groupBy("is_valid").count().collect()
+    assert {r.is_valid: r["count"] for r in flags} == {
+        True: spark.read.parquet(f"{table}/data").count(), False: spark.read.parquet(f"{table}/quarantine").count()}
+    days = [f"{table}/data/{day}" for day in os.listdir(f"{table}/data") if day.startswith("day=")]
+    assert days and all(len([f for f in os.listdir(day) if f.endswith(".parquet")]) == 1 for day in days)
+
+
 def test_loader_adds_each_file_once(spark, sf001, scratch):
     table = os.path.join(scratch, "pings")
     pings = read_pings(spark, table_path(sf001, "bus_pings"))
