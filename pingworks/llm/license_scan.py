@@ -1,13 +1,16 @@
-"""Licence phrases and licences in texts, by their rarest words and where these stand.
-
-Each phrase and licence text is a template of words.  Word counts over the whole
-corpus tell which words of a template are rarest.  Those are looked up in a
-text; where the rarest stands, the others must stand at the same distances as in
-the template, and then its key phrase must follow word by word.  All of it is
-column expressions: no text leaves the JVM and nothing is shuffled.
+"""Licence phrases and licences in texts, by the rarest licence words that a text holds.
+
+Each licence has several templates: ways to name or grant it, and passages of its
+notice that no other listed licence has.  One that stands word by word is enough,
+so a notice worded differently in one place is still known by the others.  Word
+counts over the whole corpus tell which word of a template is rarest.  Of these
+words, those that a text holds are looked up, and only their templates are
+compared with it.  All of it is column expressions: no text leaves the JVM and
+only word counts are shuffled.
 """
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +18,47 @@ from pyspark.sql import functions as F
 # Phrases whose places are counted, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Licences by a characteristic sentence, and the key phrase in it that must stand as it is.
-LICENCES = {
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy", "free of charge"),
-    "apache": ("licensed under the apache license version 2 0", "apache license"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    "mpl": ("subject to the terms of the mozilla public license", "mozilla public license"),
-    "lgpl": ("gnu lesser general public license", "lesser general public license"),
-    "agpl": ("gnu affero general public license", "affero general public license"),
-    "cc-by-sa": ("creative commons attribution sharealike", "attribution sharealike"),
-    "cc0": ("creative commons zero universal public domain dedication", "public domain dedication"),
-    "unlicense": ("free and unencumbered software released into the public domain", "unencumbered software"),
+# How a text puts itself under a licence by name.
+GRANTS = ("{} license", "{} licence", "{} licensed", "license {}", "licence {}", "license identifier {}",
+          "licensed under {}", "licensed under the {}", "licenced under {}", "licenced under the {}")
+
+# Names that mean a licence only in a grant ("mit" is also a German word).
+NAMES = {
+    "mit": ["mit", "expat"],
+    "apache": ["apache", "apache 2", "apache 2 0", "apache software"],
+    "bsd": ["bsd", "bsd style"],
+    "mpl": ["mpl", "mozilla"],
+}
+
+# Templates that count only where the text also has a name in capitals: "License mit" is German for "license with".
+CAPITALS = {"license mit": "MIT"}
+
+# Words that name a licence wherever they stand, and passages of its notice.
+PASSAGES = {
+    "mit": ["any person obtaining a copy", "sublicense and or sell copies of the software",
+            "the above copyright notice and this permission notice shall be included in"],
+    "apache": ["you may not use this file except in compliance with the license", "apache org licenses"],
+    "bsd": ["redistribution and use in source and binary forms", "with or without modification are permitted",
+            "redistributions of source code must retain the above copyright notice",
+            "redistributions in binary form must reproduce the above copyright notice",
+            "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"],
+    "mpl": ["mozilla public license", "mozilla public licence", "mpl 1 1", "mpl 2 0", "mozilla org mpl"],
+    "gpl": ["gpl", "gplv2", "gplv3", "general public licence"],
+    "lgpl": ["lesser general public license", "lesser general public licence", "library general public license",
+             "library general public licence", "lgpl", "lgplv2", "lgplv3"],
+    "agpl": ["affero general public license", "affero general public licence", "agpl", "agplv3"],
+    "cc-by": ["creative commons attribution", "creativecommons org licenses by"],
+    "cc-by-sa": ["attribution sharealike", "attribution share alike", "cc by sa", "creativecommons org licenses by sa"],
+    "cc0": ["cc0", "creative commons zero", "universal public domain dedication", "creativecommons org publicdomain zero"],
+    "unlicense": ["free and unencumbered", "unencumbered software", "the unlicense", "license unlicense",
+                  "license identifier unlicense", "unlicense org"],
 }
 
+LICENCES = {label: [*passages, *(grant.format(name) for name in NAMES.get(label, []) for grant in GRANTS)]
+            for label, passages in PASSAGES.items()}
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-RARE_WORDS = 3  # looked up per licence
 
 
 def _words(text_col):
@@ -38,31 +66,44 @@ def _words(text_col):
     return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
+def _held(vocabulary):
+    """Those of ``vocabulary`` that stand in a text."""
+    return F.array_intersect(F.array(*map(F.lit, vocabulary)), "words")
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
     """In how many texts each template word stands, over the whole corpus."""
-    vocabulary = sorted({w for t in [*PHRASES, *(s for s, _ in LICENCES.values())] for w in t.split()})
+    vocabulary = sorted({w for t in [*PHRASES, *chain(*LICENCES.values())] for w in t.split()})
     words = docs.select(_words(text_col).alias("words"))
-    row = words.agg(*(F.count_if(F.array_contains("words", w)).alias(w) for w in vocabulary)).first()
-    return {w: row[w] for w in vocabulary}
+    counted = words.select(F.explode(_held(vocabulary)).alias("word")).groupBy("word").count().collect()
+    return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in counted}
+
+
+def _rarest(template: str, counts: dict[str, int]) -> str:
+    return min(template.split(), key=lambda w: (counts[w], w))
 
 
-def _starts(template: str, key: str, counts: dict[str, int], rare: int):
-    """Places where ``template``'s rarest words stand in order and ``key`` follows; places count from its first word."""
-    words = template.split()
-    order = sorted(range(len(words)), key=lambda i: (counts[words[i]], i))
-    anchor, before = order[0], len(template[:template.index(key)].split())
-    exact = {before + i: w for i, w in enumerate(key.split())}
-    checks = {i: words[i] for i in order[1:rare]} | exact
+def _starts(phrase: str, counts: dict[str, int]):
+    """Places of the first words of ``phrase``."""
+    words, rarest = phrase.split(), _rarest(phrase, counts)
+    anchor = words.index(rarest)
 
     def fits(place):
         return reduce(lambda a, b: a & b, [
-            F.get("words", place) == words[anchor],
-            *(F.coalesce(F.get("words", place + (i - anchor)) == w, F.lit(False)) for i, w in checks.items() if i != anchor)])
+            F.get("words", place) == rarest,
+            *(F.coalesce(F.get("words", place + (i - anchor)) == w, F.lit(False)) for i, w in enumerate(words) if i != anchor)])
 
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), fits)
     found = F.transform(places, lambda place: (place - anchor).cast("long"))
     # Most texts lack the rarest word and end here.
-    return F.when(F.array_contains("words", words[anchor]), found).otherwise(F.array().cast("array<long>"))
+    return F.when(F.array_contains("held", rarest), found).otherwise(F.array().cast("array<long>"))
+
+
+def _stands(templates: list[str], counts: dict[str, int]):
+    """Whether any of ``templates`` stands in a text."""
+    return reduce(lambda a, b: a | b, [
+        F.array_contains("held", _rarest(t, counts)) & F.contains("line", F.lit(f" {t} "))
+        & (F.contains("text", F.lit(CAPITALS[t])) if t in CAPITALS else F.lit(True)) for t in templates])
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,21 +117,23 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lower-cased.  A NULL text counts as empty and has no findings.
     """
     counts = word_counts(docs, text_col)
-    phrases = {label: _starts(p, p, counts, len(p.split())) for p, label in PHRASES.items()}
-    licences = {label: _starts(text, key, counts, RARE_WORDS) for label, (text, key) in LICENCES.items()}
-    found = docs.select(F.col(id_col).alias("id"), _words(text_col).alias("words")).select(
+    rarest = sorted({_rarest(t, counts) for t in [*PHRASES, *chain(*LICENCES.values())]})
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _words(text_col).alias("words")).select(
+        "id", "text", "words", _held(rarest).alias("held"), F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("line"))
+    found = texts.select(
         "id", F.size("words").cast("long").alias("n_words"),
-        *(v.alias(f"base {k}") for k, v in phrases.items()), *(F.size(v).alias(f"own {k}") for k, v in licences.items()))
+        *(_starts(p, counts).alias(f"base {label}") for p, label in PHRASES.items()),
+        *(_stands(templates, counts).alias(f"own {label}") for label, templates in LICENCES.items()))
 
     def labels(names):
-        marks = [F.when(hit, F.lit(name)) for name, hit in names.items()]
+        marks = [F.when(hit, F.lit(name)) for name, hit in names]
         return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*marks)))), ",")
 
-    base = {k: F.size(f"base {k}") > 0 for k in phrases}
-    own = {k: F.col(f"own {k}") > 0 for k in licences}
-    places = F.concat(*(F.col(f"base {k}") for k in phrases))
-    findings = F.size(places) + sum(hit.cast("int") for hit in own.values())
+    base = [(k, F.size(f"base {k}") > 0) for k in PHRASES.values()]
+    own = [(k, F.col(f"own {k}")) for k in LICENCES]
+    places = F.concat(*(F.col(f"base {k}") for k in PHRASES.values()))
+    findings = F.size(places) + sum(hit.cast("int") for _, hit in own)
     return found.select(
         "id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
-        F.array_max(places).alias("last_word"), labels(base).alias("base_labels"), labels(base | own).alias("labels"),
+        F.array_max(places).alias("last_word"), labels(base).alias("base_labels"), labels(base + own).alias("labels"),
         (1 - F.pow(F.lit(0.5), findings.cast("double"))).alias("score"))

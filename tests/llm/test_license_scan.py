@@ -1,13 +1,47 @@
 import random
 import re
+from itertools import chain
 
-from pingworks.llm.license_scan import LICENCES, PHRASES, scan_licenses
+from pingworks.llm.license_scan import CAPITALS, LICENCES, PHRASES, scan_licenses
 from tests.llm.rows import ODD_TEXTS, documents, sentence
 
+NOTICES = {
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "licensed under the apache license version 2 0": "apache",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "subject to the terms of the mozilla public license": "mpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons zero universal public domain dedication": "cc0",
+    "free and unencumbered software released into the public domain": "unlicense",
+    # Short grants, and notices with a word left out or changed.
+    "Released under the MIT License.": "mit",
+    "SPDX-License-Identifier: MIT": "mit",
+    '"license": "MIT"': "mit",
+    "Permission is granted, without charge, to any person obtaining a copy": "mit",
+    "License: Apache-2.0": "apache",
+    "Redistribution and use in source or binary form, with or without modification, are permitted": "bsd",
+    "BSD 3-Clause License": "bsd",
+    "This file is under MPL 2.0": "mpl",
+    "Free software under the GPLv3": "gpl",
+    "Creative Commons Attribution 4.0": "cc-by",
+    "CC BY-SA 4.0": "cc-by-sa",
+    "This is free and unencumbered code": "unlicense",
+}
+
+
+def test_licences_by_short_grants_and_reworded_notices(spark):
+    texts = [*NOTICES, "Eine License mit Ausnahmen.", "Apache 2.0 serves the pages"]
+    rows = {texts[r.id]: r for r in scan_licenses(documents(spark, texts)).collect()}
+    for text, label in NOTICES.items():
+        assert label in rows[text].labels.split(",") and rows[text].score > 0, text
+    assert [rows[t].labels for t in texts[-2:]] == ["", ""]
+
 
 def test_same_phrases_as_brute_force(spark):
     rng = random.Random(7)
-    parts = [*PHRASES, *(t for t, _ in LICENCES.values()), "CC-BY 4.0", "All  Rights\nReserved.", "cc", "by", "general public", "é", "cc by cc by", "\x00"]
+    parts = [*PHRASES, *chain(*LICENCES.values()), *NOTICES, "CC-BY 4.0", "All  Rights\nReserved.", "cc", "by", "general public", "é", "cc by cc by", "\x00"]
     texts = ODD_TEXTS + [" ".join(rng.choice([p, sentence(rng, 2)]) for p in rng.choices(parts, k=rng.randrange(12))) for _ in range(300)]
     rows = scan_licenses(documents(spark, texts)).collect()
     assert len(rows) == len(texts)
@@ -21,6 +55,7 @@ def test_same_phrases_as_brute_force(spark):
         assert (r.first_word, r.last_word) == ((min(starts), max(starts)) if starts else (None, None))
         assert r.base_labels == ",".join(sorted({label for _, label in places}))
         joined = f" {' '.join(words)} "
-        own = {label for label, (sentence_, _) in LICENCES.items() if f" {sentence_} " in joined}
-        assert own | {label for _, label in places} <= set(r.labels.split(",")) and 0 <= r.score <= 1
+        own = {label for label, templates in LICENCES.items() if any(f" {t} " in joined and CAPITALS.get(t, "") in (texts[r.id] or "") for t in templates)}
+        assert r.labels == ",".join(sorted(own | {label for _, label in places}))
+        assert r.score == 1 - 0.5 ** (len(places) + len(own))
     assert scan_licenses(documents(spark, [])).count() == 0
