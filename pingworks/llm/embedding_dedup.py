@@ -3,11 +3,9 @@
 Centroids learned from a bounded sample cut the space into cells, and every
 vector is kept in its cell with a short code: for each part of the vector, the
 nearest of 256 typical residuals.  A vector probes each cell whose border lies
-near enough for a neighbour within the wanted distance to stand behind it.  A
-neighbour can lie in any direction, and few directions lead straight to a border,
-so borders count up to a stated number of standard deviations.  In a probed cell,
-distances to all codes come from small tables; with each code's own error as
-slack no neighbour is lost there, and what remains is compared in full.
+near enough for a neighbour within the wanted distance to stand behind it.  In a
+probed cell, distances to all codes come from small tables; with each code's own
+error as slack no neighbour is lost, and what remains is compared in full.
 
 Equal vectors are one entry from the start, and a cell with many vectors is
 split into blocks that are probed apart.
@@ -60,21 +58,17 @@ def _means(points, count, rng, rounds=12):
 
 @dataclass
 class Index:
-    """Cell centres, typical residuals of each part of a vector, and in how many directions vectors vary."""
+    """Cell centres and typical residuals of each part of a vector."""
 
     centres: np.ndarray
     parts: list[np.ndarray]
-    directions: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int, parts: int = 8) -> "Index":
         rng = np.random.default_rng(0)
         centres = _means(sample, cells, rng)
         rest = sample - centres[_near(sample, centres)]
-        spread = np.atleast_2d(np.cov(sample, rowvar=False, bias=True))
-        directions = np.trace(spread) ** 2 / max((spread**2).sum(), 1e-300)
-        return cls(centres, [_means(p, CODES, rng) for p in np.array_split(rest, min(parts, sample.shape[1]), axis=1)],
-                   max(1.0, directions))
+        return cls(centres, [_means(p, CODES, rng) for p in np.array_split(rest, min(parts, sample.shape[1]), axis=1)])
 
     def _split(self, rest):
         return np.split(rest, np.cumsum([p.shape[1] for p in self.parts])[:-1], axis=-1)
@@ -93,17 +87,15 @@ class Index:
         """A row for each vector with its products with all typical residuals."""
         return np.concatenate([x @ (-2 * p.T) for x, p in zip(self._split(points), self.parts, strict=True)], 1)
 
-    def probes(self, points, cells, radius, reach, among, deviations):
+    def probes(self, points, cells, radius, reach, among):
         """``(vector, cell)`` pairs: the cells of ``among`` that may hold a neighbour within ``radius``.
 
-        ``reach`` is how far each cell's vectors lie from its centre.  With
-        ``deviations`` None, every cell that can hold a neighbour counts.
+        ``reach`` is how far each cell's vectors lie from its centre.
         """
-        share = 1.0 if deviations is None else min(1.0, deviations / self.directions**0.5)
         own, centres = self.centres[cells], self.centres[among]
         far = _squares(points, centres)
         beyond = far - ((points - own) ** 2).sum(1)[:, None]
-        query, at = np.nonzero((beyond <= 2 * radius * share * np.sqrt(_squares(own, centres)) + 1e-9)
+        query, at = np.nonzero((beyond <= 2 * radius * np.sqrt(_squares(own, centres)) + 1e-9)
                                & (np.sqrt(far) <= radius + reach[among] + 1e-6))
         return query, among[at]
 
@@ -129,17 +121,14 @@ def _join_up(label, a, b):
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
-                    sample: int = SAMPLE, deviations: float | None = 3.0) -> DataFrame:
+                    sample: int = SAMPLE) -> DataFrame:
     """``id, n_links, component`` for every row: linked vectors and the smallest id that links reach.
 
     Vectors link when their cosine, in double precision, is ``least`` or more.
     NULL or zero vectors, those with NULL or non-finite components and those of
     another length than the most common one link with nothing.  The index
-    learns from at most ``sample`` vectors, chosen by a hash of their ids, and
-    holds all.  ``deviations`` says how surely a neighbour is found: at 3, about
-    one in a thousand of those barely similar enough is missed and closer ones
-    hardly ever; None finds every one at a higher cost.  Identifiers must be
-    unique and not NULL.
+    learns from at most ``sample`` vectors, chosen by a hash of their ids, holds
+    all and finds every link.  Identifiers must be unique and not NULL.
     """
     spark, work = vectors.sparkSession, shared_dir(vectors.sparkSession, "embedding-dedup")
     single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
@@ -180,7 +169,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
 
     def blocks_of(own, points, cells, among):
         """``(vector, block)`` pairs to probe in the cells of ``among``."""
-        query, cell = own.probes(points, cells, radius, reach, among, deviations)
+        query, cell = own.probes(points, cells, radius, reach, among)
         times = first_block[cell + 1] - first_block[cell]
         return np.repeat(query, times), np.repeat(first_block[cell] - np.cumsum(times) + times, times) + np.arange(times.sum())
 

@@ -18,7 +18,7 @@ def test_same_links_as_brute_force(spark, monkeypatch, block):
     table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, copies int")
     unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.9) & ~np.eye(400, dtype=bool)
-    rows = {r.id: r for r in embedding_dedup.similar_vectors(table, deviations=None).collect()}
+    rows = {r.id: r for r in embedding_dedup.similar_vectors(table).collect()}
     assert len(rows) == len(vectors)
     expected = brute_components(range(400), lambda a, b: linked[a, b])
     for i in range(400):
@@ -26,7 +26,7 @@ def test_same_links_as_brute_force(spark, monkeypatch, block):
     assert all((rows[i].n_links, rows[i].component) == (0, i) for i in range(400, len(vectors)))
 
 
-def test_finds_nearly_all_barely_similar_vectors(spark):
+def test_finds_all_barely_similar_vectors(spark):
     """Pairs at a cosine just over 0.9, the hardest to find, among scattered vectors."""
     rng = np.random.default_rng(5)
     base = rng.normal(size=(2000, 48))
@@ -38,7 +38,20 @@ def test_finds_nearly_all_barely_similar_vectors(spark):
     table = spark.createDataFrame([(i, v) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<double>")
     rows = embedding_dedup.similar_vectors(table).collect()
     expected = (points @ points.T >= 0.9).sum() - len(points)
-    assert 0.99 * expected <= sum(r.n_links for r in rows) <= expected
+    assert sum(r.n_links for r in rows) == expected
+
+
+def test_dense_groups_that_vary_in_few_directions(spark):
+    """Each group lies on its own circle, so neighbours stand straight behind cell borders."""
+    rng = np.random.default_rng(3)
+    planes = np.stack([np.linalg.qr(rng.normal(size=(64, 2)))[0] for _ in range(20)])
+    angles = rng.uniform(0, 2 * np.pi, (20, 200))
+    points = np.einsum("gda,gan->gnd", planes, np.stack([np.cos(angles), np.sin(angles)], 1)).reshape(-1, 64)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    expected = (points @ points.T >= 0.9).sum(1) - 1
+    found = {r.id: r.n_links for r in embedding_dedup.similar_vectors(table).collect()}
+    assert sum(found.values()) == expected.sum()
+    assert [found[i] for i in range(len(points))] == expected.tolist()
 
 
 def test_empty_table(spark):
