@@ -12,6 +12,7 @@ split into blocks that are probed apart.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,30 +121,11 @@ def _join_up(label, a, b):
             return
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
-                    sample: int = SAMPLE) -> DataFrame:
-    """``id, n_links, component`` for every row: linked vectors and the smallest id that links reach.
-
-    Vectors link when their cosine, in double precision, is ``least`` or more.
-    NULL or zero vectors, those with NULL or non-finite components and those of
-    another length than the most common one link with nothing.  The index
-    learns from at most ``sample`` vectors, chosen by a hash of their ids, holds
-    all and finds every link.  Identifiers must be unique and not NULL.
-    """
-    spark, work = vectors.sparkSession, shared_dir(vectors.sparkSession, "embedding-dedup")
-    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
-    kind, dtype = ("float", "<f4") if single else ("double", "<f8")
-    v = F.col(vector_col).cast(f"array<{kind}>")
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v"))
-    sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
-    keyed = materialize(rows.select("id", F.when(sound, F.col("v")).alias("v")), f"{work}/rows")
-    widths = keyed.where("v IS NOT NULL").groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    alone = keyed.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    if widths is None:
-        return alone
-    width = widths["width"]
-    usable = F.size("v") == width
-    equal = materialize(keyed.where(usable).groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("copies")), f"{work}/equal")
+def _similar_of_width(keyed: DataFrame, width: int, single: bool, least: float, sample: int, work: str) -> DataFrame:
+    """``id, n_links, component`` for the rows of ``keyed`` whose vectors have ``width`` components."""
+    spark, dtype = keyed.sparkSession, "<f4" if single else "<f8"
+    rows = keyed.where(F.size("v") == width)
+    equal = materialize(rows.groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("copies")), f"{work}/equal")
     size = equal.count()
     drawn = _unit(np.array([r.v for r in equal.select("v", "first").orderBy(F.xxhash64("first"), "first").limit(sample).collect()]))
     index = spark.sparkContext.broadcast(Index.fit(drawn, min(MOST_CELLS, max(1, size // PER_CELL))))
@@ -243,6 +225,27 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
         groups.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("v").alias("key"), "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "first").alias("component"))
-    joined = join_group_values(keyed.where(usable).select("id", F.col("v").alias("key")), by_first, "key", "copies")
-    rest = alone.join(keyed.where(~F.coalesce(usable, F.lit(False))).select("id"), "id", "left_semi")
-    return joined.select("id", "n_links", "component").unionByName(rest)
+    joined = join_group_values(rows.select("id", F.col("v").alias("key")), by_first, "key", "copies")
+    return joined.select("id", "n_links", "component")
+
+
+def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
+                    sample: int = SAMPLE) -> DataFrame:
+    """``id, n_links, component`` for every row: linked vectors and the smallest id that links reach.
+
+    Vectors link when their cosine, in double precision, is ``least`` or more.
+    NULL or zero vectors and those with NULL or non-finite components link with
+    nothing, all others with those of their own length.  Each length has its own
+    index, which learns from at most ``sample`` vectors, chosen by a hash of their
+    ids, holds all and finds every link.  Identifiers must be unique and not NULL.
+    """
+    work = shared_dir(vectors.sparkSession, "embedding-dedup")
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    v = F.col(vector_col).cast("array<float>" if single else "array<double>")
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), v.alias("v"))
+    sound = F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0), F.lit(False))
+    keyed = materialize(rows.select("id", F.when(sound, F.col("v")).alias("v")), f"{work}/rows")
+    widths = sorted(r.width for r in keyed.where("v IS NOT NULL").select(F.size("v").alias("width")).distinct().collect())
+    alone = keyed.where("v IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return reduce(DataFrame.unionByName, [
+        _similar_of_width(keyed, width, single, least, sample, f"{work}/{width}") for width in widths], alone)

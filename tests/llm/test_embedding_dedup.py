@@ -54,5 +54,13 @@ def test_dense_groups_that_vary_in_few_directions(spark):
     assert [found[i] for i in range(len(points))] == expected.tolist()
 
 
+def test_vectors_link_with_those_of_their_own_length(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 3 + [[1.0, 0.0]] * 2 + [[0.99, 0.1], [0.0, 1.0], [2.0], [3.0], [-1.0], None]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    rows = sorted(embedding_dedup.similar_vectors(table).collect())
+    assert [r.n_links for r in rows] == [2, 2, 2, 2, 2, 2, 0, 1, 1, 0, 0]
+    assert [r.component for r in rows] == [0, 0, 0, 3, 3, 3, 6, 7, 7, 9, 10]
+
+
 def test_empty_table(spark):
     assert embedding_dedup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
