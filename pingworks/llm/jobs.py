@@ -11,6 +11,7 @@ from pingworks.llm.exact_dedup import exact_groups
 from pingworks.llm.license_scan import scan_licenses
 from pingworks.llm.packing import pack
 from pingworks.llm.page_text import extract_text
+from pingworks.llm.periodic_runs import periodic_runs
 from pingworks.llm.shingle_join import similar_groups
 from pingworks.llm.substring_dedup import repeated_passages
 from pingworks.sources.readers import table_path
@@ -86,3 +87,15 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     found = similar_vectors(_table(spark, root, "embeddings"), least=0.9)
     return found.select(F.col("id").alias("vec_id"), F.col("n_links").cast("long").alias("n_links"),
                         F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's runs of six words or more that repeat four times or more: how many, the longest, and digests of all and of the text without repeats."""
+    found = periodic_runs(docs, shortest=6, exponent=4).withColumn("_longest", F.expr(
+        "array_max(transform(runs, r -> struct(r.length AS length, -r.start AS start, -r.period AS period)))"))
+    lines = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.start")).alias("start"),
+        F.col("_longest.length").alias("length"), (-F.col("_longest.period")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
