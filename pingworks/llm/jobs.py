@@ -14,6 +14,7 @@ from pingworks.llm.page_text import extract_text
 from pingworks.llm.periodic_runs import periodic_runs
 from pingworks.llm.shingle_join import similar_groups
 from pingworks.llm.substring_dedup import repeated_passages
+from pingworks.llm.top_products import top_products
 from pingworks.sources.readers import table_path
 
 
@@ -99,3 +100,12 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.col("_longest.length").alias("length"), (-F.col("_longest.period")).alias("period"),
         F.expr("1000 * _longest.length div -_longest.period").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def closest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, in steps of 1/64, the 20 others with the highest inner products."""
+    scaled = F.transform("embedding", lambda x: F.floor(F.lit(64) * x.cast("double")).cast("double"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.when(sound, scaled).alias("embedding"))
+    return top_products(vectors, F.col("vec_id") % 20 == 0, k=20).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
