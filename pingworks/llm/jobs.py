@@ -12,6 +12,7 @@ from pingworks.llm.license_scan import scan_licenses
 from pingworks.llm.packing import pack
 from pingworks.llm.page_text import extract_text
 from pingworks.llm.periodic_runs import periodic_runs
+from pingworks.llm.ranked_search import ranked_search
 from pingworks.llm.shingle_join import similar_groups
 from pingworks.llm.substring_dedup import repeated_passages
 from pingworks.llm.top_products import top_products
@@ -109,3 +110,9 @@ def closest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = _table(spark, root, "embeddings").select("vec_id", F.when(sound, scaled).alias("embedding"))
     return top_products(vectors, F.col("vec_id") % 20 == 0, k=20).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best."""
+    return ranked_search(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10).select(
+        F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

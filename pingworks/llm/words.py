@@ -1,7 +1,7 @@
 """Words of many texts at once as 64-bit hashes, and hashes of runs of words, with numpy.
 
 Words are the runs of bytes other than space and the control characters 9 to
-13, as stored.  Everything works on the texts' joined UTF-8 bytes, so no string
+13, as stored; ``TERMS`` reads letters and digits only.  Everything works on the texts' joined UTF-8 bytes, so no string
 object is made for a word.
 """
 
@@ -28,6 +28,8 @@ _IS_WORD[[32, *range(9, 14)]] = False
 _LETTERS = mix((np.arange(256, dtype=np.uint64) + _U(1)) * _STEP) * _IS_WORD
 _LOWERED = _LETTERS.copy()
 _LOWERED[65:91] = _LETTERS[97:123]
+# Letters and digits, with A to Z read as a to z, and all characters beyond ASCII.
+TERMS = np.where([b > 127 or chr(b).isalnum() for b in range(256)], _LOWERED, _U(0))
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -57,14 +59,14 @@ class Words:
         return np.repeat(np.arange(len(self.ends)), self.ends - self.begins)
 
 
-def word_bytes(texts: pa.Array):
+def word_bytes(texts: pa.Array, is_word: np.ndarray = _IS_WORD):
     """``(data, offsets, first)``: joined bytes, each text's byte offsets, and the offset of each word's first byte."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < len(data)]
@@ -72,10 +74,11 @@ def word_bytes(texts: pa.Array):
     return data, offsets, np.flatnonzero(opens)
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of non-NULL ``texts``; ``lower`` reads A to Z as a to z."""
-    data, offsets, first = word_bytes(texts)
-    letters, hashes = _LOWERED if lower else _LETTERS, np.empty(len(first), np.uint64)
+def words_of(texts: pa.Array, lower: bool = False, letters: np.ndarray = None) -> Words:
+    """The words of non-NULL ``texts``; ``lower`` reads A to Z as a to z; ``letters`` has a value per byte, 0 outside words."""
+    letters = letters if letters is not None else _LOWERED if lower else _LETTERS
+    data, offsets, first = word_bytes(texts, letters > 0)
+    hashes = np.empty(len(first), np.uint64)
     cuts = np.unique(np.r_[np.searchsorted(first, np.arange(0, len(data), PIECE // 2)), len(first)])
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         start, stop = first[a], first[b] if b < len(first) else len(data)
