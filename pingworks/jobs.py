@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pingworks.plans import (
     arrivals,
+    conflicts,
     congestion,
     delays,
     distance,
@@ -19,6 +20,7 @@ from pingworks.plans import (
     journeys,
     models,
     network,
+    nextstop,
     patterns,
     quality,
     stops,
@@ -336,6 +338,15 @@ def dedupe_pings(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, "dedupe_pings", quality.dedupe_pings(_pings(spark, root)))
 
 
+def resolve_conflicting_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All rival reports of one vehicle and second, the one that fits its track marked; writes the pings without the others."""
+    pings = _pings(spark, root)
+    rivals = _written(spark, "conflicting_reports",
+                      conflicts.resolve_conflicting_reports(pings, shared_dir(spark, "distinct_reports")))
+    _written(spark, "pings_without_conflicts", conflicts.without_losers(pings, rivals))
+    return rivals
+
+
 def latest_vehicle_position(spark: SparkSession, root: str) -> DataFrame:
     """Each vehicle's most recent positioned report; ties go to the latest delivery, then larger values."""
     return _written(spark, "latest_vehicle_position", quality.latest_vehicle_position(_pings(spark, root)))
@@ -430,6 +441,12 @@ def arrival_delay_model(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, "delay_predictions", predicted)
 
 
+def next_stop_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learn how long buses take to their next stop and predict it for later hops as of their departure."""
+    predicted = nextstop.next_stop_time_model(_pings(spark, root), shared_dir(spark, "next_stop_model"))
+    return _written(spark, "next_stop_predictions", predicted)
+
+
 def append_new_ping_files(spark: SparkSession, root: str) -> DataFrame:
     """Start a pings table from ``bus_pings``, load the raw files, then load again: nothing is added twice."""
     table = shared_dir(spark, "pings_table")
