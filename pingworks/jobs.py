@@ -504,14 +504,16 @@ def special_day_impact(spark: SparkSession, root: str) -> DataFrame:
 def infer_missing_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Every report with a pattern: reported, or inferred when it carried none."""
     return patterns.infer_missing_patterns(
-        _pings(spark, root), read_pattern_stops(spark, table_path(root, "pattern_stops"))
+        _pings(spark, root), read_pattern_stops(spark, table_path(root, "pattern_stops")),
+        folder=shared_dir(spark, "patterns"),
     )
 
 
 def map_match_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """Snap each positioned report with a pattern onto the nearest segment of that pattern's route."""
+    """Snap each positioned report onto its pattern's route, following the vehicle's way along it."""
     return patterns.map_match_tracks(
         _pings(spark, root),
         read_pattern_stops(spark, table_path(root, "pattern_stops")),
         read_bus_stops(spark, table_path(root, "bus_stops")),
+        folder=shared_dir(spark, "tracks"),
     )

@@ -1,80 +1,99 @@
 """Stop patterns of reports: inferring missing ones and snapping positions onto routes.
 
-Inference works from evidence near each report without a pattern: the
-patterns the same vehicle reported on the same line and day just before and
-just after it (found with sliced forward fills, so no group runs whole in
-one task), checked against the stops each candidate pattern serves.
-
-Map matching projects a position onto the stop-to-stop segments of its
-pattern and keeps the nearest.  A pattern has few segments, bounded by the
-network, and reports are never paired with each other.
+Both choose for a whole track rather than for each report: which pattern
+explains the order in which a vehicle came by stops, and which way along the
+route explains its positions.  Candidates come from joins with the network's
+tables, whose size the network bounds; reports are never paired with each other.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingworks.functions.geo import great_circle_m
-from pingworks.functions.timecols import backwards, day_of, seconds_between
-from pingworks.operators.sequences import fill_forward
+from pingworks.functions.timecols import day_of
+from pingworks.operators.sequences import collapse_runs, fill_forward, with_previous
+from pingworks.operators.tracks import best_path, with_context
 from pingworks.schema import PING_COLUMNS
+from pingworks.sources.sinks import materialize
 
 
-def infer_missing_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Every report with a pattern: reported, or inferred when it carried none.
+# What a move between two stops says about a pattern, and what leaving one pattern for another costs.
+FORWARD, BACKWARD, ELSEWHERE, REPORTED, SWITCH = 1.0, -1.0, -0.3, 3.0, 4.0
 
-    Adds ``pattern_source``: ``reported``; ``neighbours`` when the vehicle's
-    previous and next reported patterns on the same line and day agree;
-    ``stop_match`` when exactly one of them serves the report's stop;
-    ``nearest`` for the nearer of them in time otherwise; ``line_stop`` when
-    no neighbour exists but exactly one pattern of the line serves the
-    stop; NULL (pattern NULL) when nothing decides.  Reports without a time
-    keep their pattern as reported.
+
+def _pattern_steps(patterns: DataFrame, reach=4) -> DataFrame:
+    """Moves between stops at most ``reach`` places apart in a pattern, with a score for their direction."""
+    a = patterns.select("pattern_id", F.col("stop_id").alias("_from"), F.col("seq").alias("_a"))
+    b = patterns.select("pattern_id", F.col("stop_id").alias("_to"), F.col("seq").alias("_b"))
+    steps = a.join(b, "pattern_id").where((F.col("_a") != F.col("_b")) & (F.abs(F.col("_a") - F.col("_b")) <= reach))
+    return steps.groupBy("pattern_id", "_from", "_to").agg(
+        F.max(F.when(F.col("_a") < F.col("_b"), FORWARD).otherwise(BACKWARD)).alias("_step"))
+
+
+def _choose_patterns(rows):
+    """The pattern of each visited stop of one slice of a vehicle's day on a line (a pandas frame)."""
+    rows = rows.sort_values(["ts", "stop_id", "_reported", "pattern_id"], ignore_index=True)
+    choices = rows["pattern_id"].nunique()
+    scores = rows["_score"].to_numpy().reshape(-1, choices)
+    switch = SWITCH * (np.eye(choices) - 1)
+    chosen = best_path(scores, lambda i: switch) + np.arange(len(scores)) * choices
+    picked = rows.iloc[chosen]
+    return picked.loc[picked["_core"], ["vehicle_id", "_day", "line_id", "ts", "pattern_id"]]
+
+
+def visited_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
+    """For each stop a vehicle came by, the pattern it most likely served: ``vehicle_id, _day, line_id, ts, pattern_id``.
+
+    Each move to the next stop speaks for patterns that have both stops in this
+    order and against those that have them in reverse; a reported pattern
+    speaks for itself.  The choice is the best for the whole sequence, with a
+    cost for each change, so a stretch that several patterns share is told by
+    where the vehicle went before and afterwards.
     """
     keys = ["vehicle_id", "_day", "line_id"]
-    base = pings.withColumn("_day", day_of("ts"))
-    timed = base.where(F.col("ts").isNotNull())
-    known = F.when(F.col("pattern_id").isNotNull(), F.struct(F.col("pattern_id").alias("p"), F.col("ts").alias("t")))
-    fwd = fill_forward(timed.withColumn("_known", known), keys, ["ts", "pattern_id"], "_known", "_before")
-    back = fill_forward(
-        fwd.withColumn("_rts", backwards("ts")), keys, ["_rts", "pattern_id"], "_known", "_after", ts="_rts"
-    ).drop("_rts", "_known")
-    serves = patterns.select("pattern_id", "stop_id").distinct()
-    sb = serves.select(F.col("pattern_id").alias("_sb_p"), F.col("stop_id").alias("_sb_s"), F.lit(True).alias("_b_ok"))
-    sa = serves.select(F.col("pattern_id").alias("_sa_p"), F.col("stop_id").alias("_sa_s"), F.lit(True).alias("_a_ok"))
-    line_stop = (
-        patterns.select("line_id", "stop_id", "pattern_id").distinct()
-        .groupBy("line_id", "stop_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("pattern_id").alias("_only"))
-        .where(F.col("_n") == 1)
-        .select(F.col("line_id").alias("_ls_l"), F.col("stop_id").alias("_ls_s"), "_only")
-    )
-    missing = back.where(F.col("pattern_id").isNull())
-    m = (
-        missing.join(sb, (F.col("_before.p") == F.col("_sb_p")) & (F.col("stop_id") == F.col("_sb_s")), "left")
-        .join(sa, (F.col("_after.p") == F.col("_sa_p")) & (F.col("stop_id") == F.col("_sa_s")), "left")
-        .join(line_stop, (F.col("line_id") == F.col("_ls_l")) & (F.col("stop_id") == F.col("_ls_s")), "left")
-    )
-    b, a = F.col("_before.p"), F.col("_after.p")
-    b_ok, a_ok = F.coalesce(F.col("_b_ok"), F.lit(False)), F.coalesce(F.col("_a_ok"), F.lit(False))
-    gap_b = seconds_between(F.col("_before.t"), F.col("ts"))
-    gap_a = seconds_between(F.col("ts"), F.col("_after.t"))
-    nearer = F.when(a.isNull() | (b.isNotNull() & (gap_b <= gap_a)), b).otherwise(a)
-    choice = (
-        F.when(b.isNotNull() & (b == a), F.struct(b.alias("p"), F.lit("neighbours").alias("s")))
-        .when(b_ok & ~a_ok, F.struct(b.alias("p"), F.lit("stop_match").alias("s")))
-        .when(a_ok & ~b_ok, F.struct(a.alias("p"), F.lit("stop_match").alias("s")))
-        .when(b.isNotNull() | a.isNotNull(), F.struct(nearer.alias("p"), F.lit("nearest").alias("s")))
-        .when(F.col("_only").isNotNull(), F.struct(F.col("_only").alias("p"), F.lit("line_stop").alias("s")))
-    )
-    inferred = m.withColumn("_c", choice).select(
-        *[c for c in PING_COLUMNS if c != "pattern_id"],
-        F.col("_c.p").alias("pattern_id"), F.col("_c.s").alias("pattern_source"),
-    )
-    reported = back.where(F.col("pattern_id").isNotNull()).withColumn("pattern_source", F.lit("reported"))
-    untimed = base.where(F.col("ts").isNull()).withColumn(
-        "pattern_source", F.when(F.col("pattern_id").isNotNull(), F.lit("reported")))
-    cols = PING_COLUMNS + ["pattern_source"]
-    return inferred.select(*cols).unionByName(reported.select(*cols)).unionByName(untimed.select(*cols))
+    rows = pings.where(F.col("ts").isNotNull() & F.col("line_id").isNotNull() & (F.col("stop_id") != -1)).select(
+        "vehicle_id", day_of("ts").alias("_day"), "line_id", "ts", "stop_id", F.col("pattern_id").alias("_reported"))
+    order = ["ts", "stop_id", "_reported"]
+    visits = with_previous(collapse_runs(rows, keys, order, ["stop_id", "_reported"]), keys, order, ["stop_id"])
+    step = (F.col("_from") == F.col("prev.stop_id")) & (F.col("_to") == F.col("stop_id"))
+    steps = _pattern_steps(patterns).withColumnRenamed("pattern_id", "_p")
+    options = visits.join(patterns.select("line_id", "pattern_id").distinct(), "line_id")
+    scored = options.join(steps, (F.col("pattern_id") == F.col("_p")) & step, "left").withColumn(
+        "_score", F.coalesce("_step", F.when(F.col("prev.stop_id") == F.col("stop_id"), 0.0).otherwise(ELSEWHERE))
+        + F.when(F.col("_reported") == F.col("pattern_id"), REPORTED).otherwise(0.0))
+    sliced = with_context(scored.select(*keys, "ts", "stop_id", "_reported", "pattern_id", "_score"))
+    return sliced.groupBy(*keys, "_slice").applyInPandas(
+        _choose_patterns, "vehicle_id long, _day date, line_id long, ts timestamp_ntz, pattern_id string")
+
+
+def infer_missing_patterns(pings: DataFrame, patterns: DataFrame, folder=None) -> DataFrame:
+    """Every report with a pattern: reported, or inferred from the stops the vehicle visited.
+
+    Adds ``pattern_source``: ``reported``; ``stops`` for the pattern chosen by
+    ``visited_patterns`` for the latest stop up to the report, or the day's
+    first stop on the line where none came before; NULL (pattern NULL) where
+    the line has no known pattern, the vehicle came by no stop that day, or the
+    report has no time or line.  With a ``folder``, the chosen patterns are
+    written there once instead of being derived for each use.
+    """
+    keys = ["vehicle_id", "_day", "line_id"]
+    chosen = visited_patterns(pings, patterns)
+    if folder is not None:
+        chosen = materialize(chosen, f"{folder}/visited_patterns")
+    missing = pings.where(F.col("pattern_id").isNull()).drop("pattern_id").withColumn("_day", day_of("ts"))
+    decided = chosen.select(*keys, "ts", F.col("pattern_id").alias("_p"), F.lit(0).alias("_ask"))
+    asked = missing.where(F.col("ts").isNotNull() & F.col("line_id").isNotNull()).withColumn("_ask", F.lit(1))
+    told = fill_forward(asked.unionByName(decided, allowMissingColumns=True), keys, ["ts", "_ask", "_p"], "_p", "_before")
+    first = chosen.groupBy(*keys).agg(F.min_by("pattern_id", F.struct("ts", "pattern_id")).alias("_first"))
+    inferred = told.where("_ask = 1").join(first, keys, "left").withColumn("pattern_id", F.coalesce("_before", "_first"))
+    cols = [*PING_COLUMNS, "pattern_source"]
+    source = F.when(F.col("pattern_id").isNotNull(), F.lit("stops"))
+    reported = pings.where(F.col("pattern_id").isNotNull()).withColumn("pattern_source", F.lit("reported"))
+    unknown = missing.where(F.col("ts").isNull() | F.col("line_id").isNull()).withColumns(
+        {"pattern_id": F.lit(None).cast("string"), "pattern_source": F.lit(None).cast("string")})
+    return inferred.withColumn("pattern_source", source).select(*cols).unionByName(
+        reported.select(*cols)).unionByName(unknown.select(*cols))
 
 
 def pattern_segments(patterns: DataFrame, stops: DataFrame) -> DataFrame:
@@ -99,32 +118,31 @@ def pattern_segments(patterns: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 REPORT_KEY = ["vehicle_id", "ts", "line_id", "pattern_id", "lat", "lon"]
+PLACE = ["seq", "from_stop_id", "to_stop_id", "fraction", "snapped_lat", "snapped_lon", "offset_m", "route_m"]
+DEGREE_M = 111_195.0
+CELL = 0.005
+
+# How far reports usually lie off the route, how far distances along it and between reports
+# usually differ, and the most that one odd step can count (a new trip begins at the route's start).
+OFFSET_M, STEP_M, ODD_STEP = 25.0, 60.0, 12.0
+
+
+def _segment_cells(segments: DataFrame, near_m) -> DataFrame:
+    """Each segment under every grid cell that holds a point within ``near_m`` of it."""
+    def cells(a, b, margin):
+        return F.sequence(F.floor((F.least(a, b) - margin) / CELL), F.floor((F.greatest(a, b) + margin) / CELL))
+    lat_margin = F.lit(near_m / DEGREE_M)
+    lon_margin = lat_margin / F.cos(F.radians(F.greatest(F.abs("a_lat"), F.abs("b_lat")) + lat_margin))
+    rows = segments.withColumn("_row", F.explode(cells(F.col("a_lat"), F.col("b_lat"), lat_margin)))
+    return rows.withColumn("_column", F.explode(cells(F.col("a_lon"), F.col("b_lon"), lon_margin)))
 
 
-def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame, max_offset_m=1000.0) -> DataFrame:
-    """Snap each report onto the nearest segment of its pattern's route.
-
-    Reports without a pattern get one from ``infer_missing_patterns`` first.
-    Each report is paired with its pattern's segments (an equi-join on the
-    pattern against the small segment table, a fan-out bounded by the
-    pattern's length) and projected in a local equirectangular plane
-    (longitude scaled by the cosine of latitude), accurate at city scale.
-    The nearest segment is an arg-min over the report's own candidates;
-    they are generated inside one task, so partial aggregation folds them
-    before any shuffle.  One row per distinct report (copies counted in
-    ``copies``): ``vehicle_id, ts, line_id, pattern_id, lat, lon, seq,
-    from_stop_id, to_stop_id, fraction, snapped_lat, snapped_lon, offset_m,
-    route_m, on_route`` where ``offset_m`` is the distance to the route and
-    ``route_m`` the distance along it from the first stop.
-
-    ``on_route`` is false for positions more than ``max_offset_m`` away, such
-    as GPS faults.  Reports without a position or a known pattern stay, with
-    NULL in all columns from ``seq`` on.
+def _place_on_segment(reports: DataFrame) -> DataFrame:
+    """Add the columns of ``PLACE``: the nearest point of the segment beside each report.
+
+    Projected in a local equirectangular plane (longitude scaled by the cosine
+    of latitude), accurate at city scale.
     """
-    reports = infer_missing_patterns(pings, patterns).groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    segments = pattern_segments(patterns, stops).withColumnRenamed("pattern_id", "_route")
-    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    cand = reports.join(segments, (F.col("pattern_id") == F.col("_route")) & placed, "left")
     k = F.cos(F.radians(F.col("lat")))
     dx = (F.col("b_lon") - F.col("a_lon")) * k
     dy = F.col("b_lat") - F.col("a_lat")
@@ -132,19 +150,69 @@ def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame, ma
     py = F.col("lat") - F.col("a_lat")
     len2 = dx * dx + dy * dy
     t = F.when(len2 > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (px * dx + py * dy) / len2))).when(len2 == 0, 0.0)
-    slat = F.col("a_lat") + t * (F.col("b_lat") - F.col("a_lat"))
-    slon = F.col("a_lon") + t * (F.col("b_lon") - F.col("a_lon"))
-    scored = cand.select(
-        *REPORT_KEY, "copies", "seq", "from_stop_id", "to_stop_id",
-        t.alias("fraction"), slat.alias("snapped_lat"), slon.alias("snapped_lon"),
-        (F.col("start_m") + t * F.col("length_m")).alias("route_m"),
-    ).withColumn("offset_m", great_circle_m(F.col("lat"), F.col("lon"), F.col("snapped_lat"), F.col("snapped_lon")))
-    fields = ["seq", "from_stop_id", "to_stop_id", "fraction", "snapped_lat", "snapped_lon", "offset_m", "route_m"]
-    best = scored.groupBy(*REPORT_KEY, "copies").agg(
-        F.min_by(F.struct(*[F.col(c) for c in fields]), F.struct("offset_m", "seq")).alias("_m")
-    )
-    return best.select(*REPORT_KEY, "copies", *[F.col(f"_m.{c}").alias(c) for c in fields],
-                       (F.col("_m.offset_m") <= max_offset_m).alias("on_route"))
+    placed = reports.withColumn("fraction", t).withColumns({
+        "snapped_lat": F.col("a_lat") + F.col("fraction") * (F.col("b_lat") - F.col("a_lat")),
+        "snapped_lon": F.col("a_lon") + F.col("fraction") * (F.col("b_lon") - F.col("a_lon")),
+        "route_m": F.col("start_m") + F.col("fraction") * F.col("length_m")})
+    return placed.withColumn("offset_m", great_circle_m("lat", "lon", "snapped_lat", "snapped_lon"))
+
+
+def _follow_route(rows):
+    """One place for each report of one slice of a vehicle's day on a pattern (a pandas frame of candidates)."""
+    rows = rows.sort_values(["ts", "lat", "lon", "line_id", "seq"], ignore_index=True)
+    key = rows[["ts", "lat", "lon", "line_id"]]
+    same = (key == key.shift()) | (key.isna() & key.shift().isna())
+    starts = np.flatnonzero(~same.all(axis=1).to_numpy() | (np.arange(len(rows)) == 0))
+    ends = np.append(starts[1:], len(rows))
+    lat, lon = rows["lat"].to_numpy(), rows["lon"].to_numpy()
+    moved = DEGREE_M * np.hypot(np.diff(lat[starts]), np.diff(lon[starts]) * np.cos(np.radians(lat[starts][1:])))
+    along, score = rows["route_m"].to_numpy(), -0.5 * (rows["offset_m"].to_numpy() / OFFSET_M) ** 2
+
+    def changes(i):
+        step = along[starts[i]:ends[i]] - along[starts[i - 1]:ends[i - 1], None]
+        return -np.minimum(np.abs(step - moved[i - 1]) / STEP_M, ODD_STEP)
+
+    picked = rows.iloc[starts + best_path([score[a:b] for a, b in zip(starts, ends)], changes)]
+    return picked.loc[picked["_core"], [*REPORT_KEY, "copies", *PLACE]]
+
+
+def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame, max_offset_m=1000.0, near_m=250.0,
+                     folder=None) -> DataFrame:
+    """Snap each report onto its pattern's route, following the vehicle's way along it.
+
+    Reports without a pattern get one from ``infer_missing_patterns`` first.  A
+    grid finds the segments of the pattern within ``near_m`` of a report.
+    Among them, the choice for a whole track is the one that keeps reports near
+    the route while the distance along it agrees with the distance between
+    reports, so a noisy track doesn't jump between two legs on one street.
+    Reports with no segment near, or no time, take the nearest of the whole
+    pattern.  With a ``folder``, intermediate tables are written there once.
+
+    One row per distinct report (copies counted in ``copies``): ``vehicle_id,
+    ts, line_id, pattern_id, lat, lon, seq, from_stop_id, to_stop_id, fraction,
+    snapped_lat, snapped_lon, offset_m, route_m, on_route`` where ``offset_m`` is
+    the distance to the route and ``route_m`` the distance along it from the
+    first stop.  ``on_route`` is false for positions more than ``max_offset_m``
+    away, such as GPS faults.  Reports without a position or a known pattern
+    stay, with NULL in all columns from ``seq`` on.
+    """
+    kept = (lambda df, name: df) if folder is None else (lambda df, name: materialize(df, f"{folder}/{name}"))
+    reports = infer_missing_patterns(pings, patterns, folder).groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    segments = pattern_segments(patterns, stops).withColumnRenamed("pattern_id", "_route")
+    cell = (F.floor(F.col("lat") / CELL) == F.col("_row")) & (F.floor(F.col("lon") / CELL) == F.col("_column"))
+    beside = reports.join(_segment_cells(segments, near_m), (F.col("pattern_id") == F.col("_route")) & cell, "left")
+    options = F.collect_list(F.when(F.col("offset_m") <= near_m, F.struct(*PLACE)))
+    found = kept(_place_on_segment(beside).groupBy(*REPORT_KEY, "copies").agg(options.alias("_options")), "near_segments")
+    on_track = (F.size("_options") > 0) & F.col("ts").isNotNull()
+    sliced = with_context(found.where(on_track).select(*REPORT_KEY, "copies", F.inline("_options")))
+    out = [*REPORT_KEY, "copies", *PLACE]
+    followed = sliced.withColumn("_day", day_of("ts")).groupBy("vehicle_id", "_day", "pattern_id", "_slice").applyInPandas(
+        _follow_route, sliced.select(*out).schema)
+    rest = found.where(~on_track).drop("_options")
+    anywhere = (F.col("pattern_id") == F.col("_route")) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    nearest = _place_on_segment(rest.join(segments, anywhere, "left")).groupBy(*REPORT_KEY, "copies").agg(
+        F.min_by(F.struct(*PLACE), F.struct("offset_m", "seq")).alias("_m")).select(*REPORT_KEY, "copies", "_m.*")
+    return followed.unionByName(nearest).withColumn("on_route", F.col("offset_m") <= max_offset_m)
 
 
 __all__ = ["infer_missing_patterns", "pattern_segments", "map_match_tracks"]

@@ -51,6 +51,20 @@ def test_pattern_inference_held_out_accuracy(spark, sf001):
         - truth.where(hide).count() + pings.where(F.col("ts").isNull()).count() == pings.count()
 
 
+def test_patterns_of_hidden_vehicle_days(spark, sf001):
+    """A quarter of all vehicle-days lose every pattern; the stops alone tell at least nine tenths of them."""
+    pings = read_pings(spark, table_path(sf001, "bus_pings"))
+    pats = read_pattern_stops(spark, table_path(sf001, "pattern_stops"))
+    hide = F.coalesce(F.pmod(F.xxhash64("vehicle_id", F.to_date("ts")), F.lit(4)) == 0, F.lit(False))
+    blinded = pings.withColumn("pattern_id", F.when(~hide, F.col("pattern_id")))
+    keys = ["ts", "vehicle_id", "lat", "lon", "delay_s", "stop_id", "received_at"]
+    truth = pings.where(hide & F.col("pattern_id").isNotNull()).select(*keys, "pattern_id")
+    guesses = patterns.infer_missing_patterns(blinded, pats).where(hide).select(*keys, F.col("pattern_id").alias("guess"))
+    total, right = truth.join(guesses, keys).agg(
+        F.count(F.lit(1)), F.count_if(F.col("guess") == F.col("pattern_id"))).first()
+    assert total > 5000 and right / total >= 0.9
+
+
 def _equirect_project(lat, lon, a, b):
     k = math.cos(math.radians(lat))
     dx, dy = (b[1] - a[1]) * k, b[0] - a[0]
@@ -63,7 +77,7 @@ def _equirect_project(lat, lon, a, b):
     return 2 * EARTH_RADIUS_M * math.asin(min(1.0, math.sqrt(h)))
 
 
-def test_map_match_picks_nearest_segment(spark, sf001):
+def test_map_match_places_reports_on_their_segment(spark, sf001):
     pings = read_pings(spark, table_path(sf001, "bus_pings")).where(F.col("vehicle_id") == 33145)
     pats = read_pattern_stops(spark, table_path(sf001, "pattern_stops"))
     stops = read_bus_stops(spark, table_path(sf001, "bus_stops"))
@@ -75,11 +89,39 @@ def test_map_match_picks_nearest_segment(spark, sf001):
     for r in pats.collect():
         seqs.setdefault(r.pattern_id, {})[r.seq] = r.stop_id
     assert matched
+    nearest = 0
     for m in matched:
         s = seqs[m.pattern_id]
-        best = min(_equirect_project(m.lat, m.lon, pos[s[i]], pos[s[i + 1]]) for i in s if i + 1 in s)
-        assert abs(m.offset_m - best) < 1e-6
+        offsets = {i: _equirect_project(m.lat, m.lon, pos[s[i]], pos[s[i + 1]]) for i in s if i + 1 in s}
+        assert abs(m.offset_m - offsets[m.seq]) < 1e-6
         assert 0.0 <= m.fraction <= 1.0
+        nearest += m.offset_m < min(offsets.values()) + 1e-6
+        # Where the vehicle's way leads to another segment than the nearest, that one is near as well.
+        assert m.offset_m < min(offsets.values()) + 1e-6 or m.offset_m <= 250
+    assert nearest >= 0.9 * len(matched)
+
+
+def test_noisy_track_keeps_to_one_leg_of_a_street(spark):
+    """A made-up route leads 2 km along a street and back on its other side, 15 m away; positions are up to 20 m off."""
+    lat, north = 53.3, 15 / 111195
+    stops = spark.createDataFrame([(1, lat, -6.30), (2, lat, -6.27), (3, lat + north, -6.27), (4, lat + north, -6.30)],
+                                  "stop_id long, lat double, lon double")
+    pats = spark.createDataFrame([("P", 7, i, i) for i in range(1, 5)],
+                                 "pattern_id string, line_id long, seq int, stop_id long")
+    rows = []
+    for i in range(120):
+        out = i < 60
+        along = (i if out else 119 - i) * 0.03 / 59
+        off = ((i * 37) % 41 - 20) / 111195
+        rows.append((f"2013-01-07 {8 + i // 60:02d}:{i % 60:02d}:00", -6.30 + along, lat + off + (0 if out else north)))
+    pings = spark.createDataFrame(rows, "ts string, lon double, lat double").select(
+        *[F.col(c).cast(PING_SCHEMA[c].dataType) if c in ("ts", "lon", "lat")
+          else F.lit({"vehicle_id": 1, "line_id": 7, "pattern_id": "P", "stop_id": -1}.get(c)).cast(PING_SCHEMA[c].dataType).alias(c)
+          for c in PING_SCHEMA.names])
+    track = [r.seq for r in patterns.map_match_tracks(pings, pats, stops).orderBy("ts").collect()]
+    legs = [1 if s == 1 else 3 for s in track if s != 2]
+    assert len(track) == 120 and legs == sorted(legs)
+    assert abs(legs.count(1) - 60) <= 3
 
 
 def test_map_match_keeps_and_flags_reports_off_the_route(spark, sf001):

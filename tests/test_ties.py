@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingworks.plans import arrivals, patterns, vehicles
+from pingworks.plans.conflicts import resolve_conflicting_reports, without_losers
 from pingworks.sources.readers import read_pattern_stops, read_pings, table_path
+from pingworks.sources.sinks import shared_dir
+from tests.fixtures import pings_frame
 
 
 def _plan(name, root, spark):
@@ -27,3 +30,22 @@ def test_redistributed_rows_give_the_same_result(spark, data_dir, monkeypatch, n
     fill = module.fill_forward
     monkeypatch.setattr(module, "fill_forward", lambda df, *a, **k: fill(df.repartition(5, F.rand(3)), *a, **k))
     assert sorted(map(repr, run().collect())) == expected
+
+
+def test_conflicts_go_by_track_then_by_order(spark):
+    # Made-up reports: a sure position, a conflict near it, one with equal distances, and a vehicle without a past.
+    text = """\
+2013-01-07 08:00:00,40,P,0,-6.25,53.30,0,1,100,0
+2013-01-07 08:01:00,40,P,0,-6.25,53.40,0,1,100,0
+2013-01-07 08:01:00,40,P,0,-6.25,53.31,0,1,100,0
+2013-01-07 08:01:00,40,P,0,-6.25,53.31,0,1,100,0
+2013-01-07 08:02:00,40,P,0,-6.25,53.30,9,1,100,0
+2013-01-07 08:02:00,40,P,0,-6.25,53.30,5,1,100,0
+2013-01-07 08:00:00,41,P,0,-6.25,53.50,0,2,100,0
+2013-01-07 08:00:00,41,P,0,-6.25,53.20,0,2,100,0
+"""
+    pings = pings_frame(spark, text)
+    out = resolve_conflicting_reports(pings, shared_dir(spark, "conflicts"))
+    kept = sorted((r.vehicle_id, str(r.ts)[11:16], r.lat, r.delay_s, r.reports) for r in out.collect() if r.kept)
+    assert kept == [(1, "08:01", 53.31, 0, 2), (1, "08:02", 53.30, 5, 2), (2, "08:00", 53.20, 0, 2)]
+    assert out.count() == 6 and without_losers(pings, out).count() == 5
