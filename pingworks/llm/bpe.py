@@ -21,6 +21,10 @@ ENGLISH_RANKS = "byte_bpe_50k.tiktoken"
 _RUN = re.compile(r"[\s\x1c-\x1f\x85] ")
 _SAFE = re.compile(r"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
 
+# Unicode white space in runs so long that the library's matching of them would overflow its stack.
+LONG_BLANK = 10_000
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANK)
+
 
 def rank_file(name: str, folder: str = None) -> str:
     """Path of a rank file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -36,13 +40,28 @@ class Codec:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
         self.opens = np.zeros(max(ranks.values()) + 1, bool)
         self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.known: dict[str, bytes] = {}
         self.remembered, self.long_text = remembered, long_text
 
     def _plain(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian 32-bit numbers; long texts go in parts cut at safe boundaries."""
+        """Ids of ``text`` as little-endian 32-bit numbers; long runs of white space are encoded apart.
+
+        The split pattern matches such a run as a whole at the end of a text,
+        and elsewhere all of it but the last character.
+        """
+        ids, start = [], 0
+        for run in _BLANKS.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += [self._in_parts(text[start:run.start()]),
+                    np.array(self.blanks.encode_ordinary(text[run.start():end]), "<u4").tobytes()]
+            start = end
+        return b"".join([*ids, self._in_parts(text[start:])])
+
+    def _in_parts(self, text: str) -> bytes:
+        """Ids of ``text``; long ones go in parts cut at safe boundaries."""
         parts, start = [], 0
         while len(text) - start > self.long_text and (cut := _SAFE.search(text, start + self.long_text)):
             parts.append(text[start:cut.start()])
@@ -52,7 +71,7 @@ class Codec:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode pieces, each with its leading space, in one call; a token that opens with a space opens a piece."""
-        edged = {p for p in pieces if not p or p[0].isspace() or p[-1].isspace()}
+        edged = {p for p in pieces if not p or p[0].isspace() or p[-1].isspace() or len(p) > LONG_BLANK}
         self.known.update((p, self._plain(" " + p)) for p in edged)
         pieces = list(pieces - edged)
         if not pieces:

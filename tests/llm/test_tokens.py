@@ -32,6 +32,18 @@ def test_codec_gives_the_librarys_ids_and_restores_the_bytes():
             assert codec.decode(ids) == text.encode()
 
 
+def test_long_runs_of_white_space():
+    codec = Codec(rank_file(MULTILINGUAL_RANKS))
+    runs = [" " * 30_000, "\n" * 10_000, "\t \u3000" * 5_000 + "\n", " " * 9_999, "\x1c" * 12_000]
+    texts = [a + run + b for run in runs for a, b in (("a", "b"), ("", ""), ("end.", ""), (" x y", "'s 1"))]
+    for text, ids in zip(texts, codec.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == codec.encoding.encode_ordinary(text)
+    # The library itself can't encode these.
+    for text in (" " * 2_000_000, "some words" + " " * 2_000_000 + "and more " * 40_000, "a\n" + "\n" * 1_000_000):
+        ids = np.frombuffer(codec.encode([text])[0], "<u4").tolist()
+        assert codec.decode(ids) == text.encode()
+
+
 def test_encode_and_decode_whole_tables(spark):
     texts = _texts()
     ranks = rank_file(MULTILINGUAL_RANKS)
