@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingworks.llm.row_keys import with_keys
 from pingworks.llm.skew import join_group_values
 from pingworks.sources.sinks import materialize, shared_dir
 
@@ -98,6 +99,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       keep: str = "smallest") -> DataFrame:
-    """``docs`` with one row of each group of equal texts."""
-    gone = exact_groups(docs, id_col, text_col, keep).where("NOT kept").select(F.col("id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, also where identifiers are missing or repeated."""
+    keyed, key = with_keys(docs, id_col)
+    gone = exact_groups(keyed, key, text_col, keep).where("NOT kept").select(F.col("id").alias(key))
+    return keyed.join(gone, key, "left_anti").select(*docs.columns)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingworks.llm.exchange import deal, gather, schema, send, targets
+from pingworks.llm.row_keys import with_keys
 from pingworks.llm.skew import join_group_values
 from pingworks.llm.words import mix, slices, window_hashes, words_of
 from pingworks.operators.graph import connected_components
@@ -34,6 +35,7 @@ MET = POSTING | {"hub": "<i8"}
 LABELLED = POSTING | {"old": "<i8", "new": "<i8"}
 PAIR = {"a": "<i8", "b": "<i8"}
 NONE = -(1 << 62)
+TRIED = 64  # texts on one n-gram of which all pairs are tried before postings are sent on
 
 
 @dataclass(frozen=True)
@@ -156,19 +158,45 @@ def _postings(texts, words, like, cells, count):
     return send(texts.mapInArrow(emit, schema(POSTING)), count)
 
 
+def _later(first, end, most=1 << 21):
+    """Places ``(i, j)`` of each entry ``i`` with the entries from ``first[i]`` to ``end[i]``, in blocks."""
+    todo = end - first
+    total, begin = np.cumsum(todo), 0
+    while begin < len(todo):
+        stop = max(begin + 1, int(np.searchsorted(total, (total[begin - 1] if begin else 0) + most, "right")))
+        n = todo[begin:stop]
+        left = np.repeat(np.arange(begin, stop), n)
+        yield left, first[left] + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
+        begin = stop
+
+
+def _with_partner(own, group, like):
+    """Which postings can belong to a text similar to another on the same n-gram.
+
+    In groups too large to try all pairs, every posting may have one.
+    """
+    sizes = np.bincount(group, minlength=1)
+    keep = sizes[group] > TRIED
+    places = np.arange(len(group)) + 1
+    for left, right in _later(places, np.where(keep, places, np.cumsum(sizes)[group])):
+        possible = like.possible({k: v[left] for k, v in own.items()}, {k: v[right] for k, v in own.items()})
+        keep[left[possible]] = keep[right[possible]] = True
+    return keep
+
+
 def _meet_hubs(postings, like, count, path):
-    """Postings of n-grams that several texts hold, each with the n-gram's hub if the two can be similar."""
+    """Postings whose text can be similar to another on the n-gram, each with the n-gram's hub if it can be that one."""
     def meet(batches):
         own = gather(batches, POSTING)
         order = np.lexsort((own["id"], own["odd"], own["gram"]))
         own = {k: v[order] for k, v in own.items()}
         opens = np.r_[True, own["gram"][1:] != own["gram"][:-1]][:len(order)]
         group = np.cumsum(opens) - 1
-        several = np.bincount(group, minlength=1)[group] > 1
+        useful = _with_partner(own, group, like)
         hub = {k: v[np.flatnonzero(opens)[group]] for k, v in own.items()}
         met = like.possible(own, hub) & ~opens
         own["hub"] = np.where(met, hub["id"], NONE)
-        yield from deal(_home(own["id"][several], count), {k: v[several] for k, v in own.items()})
+        yield from deal(_home(own["id"][useful], count), {k: v[useful] for k, v in own.items()})
 
     return materialize(postings.mapInArrow(meet, schema(MET)), path)
 
@@ -191,8 +219,11 @@ def _best_hubs(met, count, path):
     return materialize(send(met, count).mapInArrow(choose, "a long, b long"), path)
 
 
-def _labelled(met, labels, count):
-    """Postings with both labels of their texts (``id, old, new``; by default the text itself), dealt by n-gram again."""
+def _labelled(met, labels, count, others):
+    """Postings with both labels of their texts (``id, old, new``), dealt by n-gram again.
+
+    With ``others``, texts without labels take themselves as both; else their postings go.
+    """
     names = list(dict.fromkeys([*MET, "old", "new"]))
 
     def label_rows(batches):
@@ -212,6 +243,8 @@ def _labelled(met, labels, count):
         found = np.r_[label["id"][order], NONE][at] == own["id"]
         for name in ("old", "new"):
             own[name] = np.where(found, np.r_[label[name][order], NONE][at], own["id"])
+        if not others:
+            own = {k: v[found] for k, v in own.items()}
         yield from deal((mix(own["gram"].astype(np.uint64)) % np.uint64(count)).astype(np.int64), own)
 
     rows = labels.select("id", "old", "new").mapInArrow(label_rows, "target int, id binary, old binary, new binary")
@@ -219,7 +252,7 @@ def _labelled(met, labels, count):
     return send(send(both, count).mapInArrow(attach, schema(LABELLED)), count)
 
 
-def _open_pairs(labelled, like, apart, path, most=1 << 21):
+def _open_pairs(labelled, like, apart, path):
     """``a, b``: pairs that can be similar and that ``apart`` (of their labels) leaves open."""
     def pairs(batches):
         own = gather(batches, LABELLED)
@@ -232,18 +265,12 @@ def _open_pairs(labelled, like, apart, path, most=1 << 21):
         differs = [own[name][1:] != own[name][:-1] for name in ("gram", "old", "new")]
         runs = np.r_[True, np.logical_or.reduce(differs)][:len(order)]
         run_end = np.r_[np.flatnonzero(runs), len(order)][np.cumsum(runs)]
-        todo = (starts + sizes)[group] - run_end
-        total, begin, seen = np.cumsum(todo), 0, []
-        while begin < len(todo):
-            stop = max(begin + 1, int(np.searchsorted(total, (total[begin - 1] if begin else 0) + most, "right")))
-            n = todo[begin:stop]
-            left = np.repeat(np.arange(begin, stop), n)
-            right = run_end[left] + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
+        seen = []
+        for left, right in _later(run_end, (starts + sizes)[group]):
             a, b = ({k: v[i] for k, v in own.items()} for i in (left, right))
             use = apart(a, b) & like.possible(a, b)
             ids = np.stack([np.minimum(a["id"], b["id"])[use], np.maximum(a["id"], b["id"])[use]])
             seen.append(np.unique(ids, axis=1))
-            begin = stop
         ids = np.unique(np.concatenate(seen, axis=1), axis=1) if seen else np.zeros((2, 0), "<i8")
         yield pa.RecordBatch.from_arrays([pa.array(ids[0]), pa.array(ids[1])], ["a", "b"])
 
@@ -301,7 +328,7 @@ def similar_links(docs: DataFrame, words: int = 5, like: Similarity = Similarity
 
     # Texts that hubs hold together are taken as connected for now; all other pairs are compared.
     guess = connected_components(hubs, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("old"))
-    other = _open_pairs(_labelled(met, guess.withColumn("new", F.col("old")), count), like,
+    other = _open_pairs(_labelled(met, guess.withColumn("new", F.col("old")), count, True), like,
                         lambda a, b: a["old"] != b["old"], f"{work}/other")
     pairs = hubs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).union(other).distinct()
     pairs = materialize(pairs, f"{work}/pairs")
@@ -311,8 +338,10 @@ def similar_links(docs: DataFrame, words: int = 5, like: Similarity = Similarity
 
     # Where a guess turned out wrong, the parts it held together meet each other.
     sure = connected_components(links, "a", "b").select(F.col("node").alias("id"), F.col("component").alias("new"))
-    labels = guess.join(sure, "id", "left").select("id", "old", F.coalesce("new", "id").alias("new"))
-    missed = _open_pairs(_labelled(met, labels, count), like,
+    labels = materialize(guess.join(sure, "id", "left").select("id", "old", F.coalesce("new", "id").alias("new")),
+                         f"{work}/labels")
+    broken = labels.groupBy("old").agg(F.min("new").alias("_a"), F.max("new").alias("_b")).where("_a != _b").select("old")
+    missed = _open_pairs(_labelled(met, labels.join(broken, "old", "left_semi"), count, False), like,
                          lambda a, b: (a["old"] == b["old"]) & (a["new"] != b["new"]), f"{work}/missed")
     return classes, links.union(_verified(missed.join(pairs, ["a", "b"], "left_anti"), sets, like, f"{work}/more-links"))
 
@@ -324,8 +353,15 @@ def similar_groups(docs: DataFrame, words: int = 5, like: Similarity = Similarit
     Words are runs of characters other than space and ASCII control white
     space, with A to Z lower-cased; a text of fewer than ``words`` words has its
     whole sequence as its one n-gram.  NULL, empty and blank texts have none
-    and stay alone.  Identifiers must be unique and not NULL.
+    and stay alone.  Rows with a repeated or missing identifier are compared
+    like any others; a group whose rows all lack one has NULL as ``component``.
     """
+    keyed, key_col = with_keys(docs, id_col)
+    if key_col != id_col:
+        found = similar_groups(keyed, words, like, key_col, text_col)
+        own = found.join(keyed.select(F.col(key_col).alias("id"), F.col(id_col).cast("long").alias("_id")), "id")
+        least = own.groupBy("component").agg(F.min("_id").alias("_least"))
+        return own.join(least, "component").select(F.col("_id").alias("id"), "size", F.col("_least").alias("component"))
     classes, links = similar_links(docs, words, like, id_col, text_col)
     key = F.struct("set_a", "set_b", "size")
     keyed = materialize(classes.select("id", "size", key.alias("set")), shared_dir(docs.sparkSession, "shingle-sets"))
@@ -344,6 +380,9 @@ def similar_groups(docs: DataFrame, words: int = 5, like: Similarity = Similarit
 
 def drop_similar(docs: DataFrame, words: int = 5, like: Similarity = Similarity(),
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one text, that of the smallest id, of each group connected by similarity."""
-    gone = similar_groups(docs, words, like, id_col, text_col).where("id != component").select(F.col("id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one text of each group connected by similarity: that of the smallest id, or of the first
+    row as stored where ids are missing or repeated.
+    """
+    keyed, key = with_keys(docs, id_col)
+    gone = similar_groups(keyed, words, like, key, text_col).where("id != component").select(F.col("id").alias(key))
+    return keyed.join(gone, key, "left_anti").select(*docs.columns)

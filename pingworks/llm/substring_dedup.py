@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pingworks.llm.exchange import deal, gather, schema, send, targets
+from pingworks.llm.row_keys import with_keys
 from pingworks.llm.words import mix, slices, window_hashes, words_of
 from pingworks.sources.sinks import materialize, shared_dir
 
@@ -255,13 +256,16 @@ def repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id",
     space, compared as stored.  A word goes if a window of ``length`` words
     that covers it also starts anywhere else, in the same text too.  Windows
     are judged on the input.  A NULL text has no words; texts shorter than a
-    window keep all of theirs.  Identifiers must be unique and not NULL.
+    window keep all of theirs.  Rows with a repeated or missing identifier are
+    texts like any others.
     """
-    return _rewritten(docs, [id_col, text_col], id_col, text_col, length, True).select(
+    keyed, key = with_keys(docs, id_col)
+    return _rewritten(keyed, [id_col, text_col], key, text_col, length, True).select(
         F.col("c0").alias("id"), "n_words", "n_removed", F.col("c1").alias("text"))
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the words of repeated windows; every row and column stays, and so does a text that loses nothing."""
-    out = _rewritten(docs, docs.columns, id_col, text_col, length, False)
+    keyed, key = with_keys(docs, id_col)
+    out = _rewritten(keyed, docs.columns, key, text_col, length, False)
     return out.select(*(F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)))
