@@ -35,6 +35,7 @@ MET = POSTING | {"hub": "<i8"}
 LABELLED = POSTING | {"old": "<i8", "new": "<i8"}
 PAIR = {"a": "<i8", "b": "<i8"}
 NONE = -(1 << 62)
+BITS = 1 << 25  # of the bitmap that tells which texts are compared in full
 TRIED = 64  # texts on one n-gram of which all pairs are tried before postings are sent on
 
 
@@ -277,18 +278,41 @@ def _open_pairs(labelled, like, apart, path):
     return materialize(labelled.mapInArrow(pairs, "a long, b long").distinct(), path)
 
 
+def _place(ids):
+    """The bit that stands for an identifier in ``_marked``, from 1."""
+    return F.pmod(F.xxhash64(ids), F.lit(BITS)) + 1
+
+
+def _marked(ids) -> np.ndarray:
+    """``ids`` as a bitmap of ``BITS`` bits; others may share a bit with them."""
+    place = _place("id")
+    found = ids.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = np.zeros(BITS // 8, np.uint8)
+    for bucket, part in found:
+        bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
 def _whole_sets(texts, ids, words, path):
-    """``id, grams``: the sorted set of each text in ``ids``, a few bytes an n-gram."""
+    """``id, grams``: the sorted set of each text in ``ids`` and perhaps a few others, some bytes an n-gram.
+
+    The texts stay where they are: a bitmap of fixed size tells which are wanted.
+    """
+    marked = texts.sparkSession.sparkContext.broadcast(_marked(ids))
+
     def build(batches):
         for batch in batches:
-            for part in slices(batch, 1):
+            place = batch.column(2).to_numpy() - 1
+            wanted = batch.filter(pa.array((marked.value[place >> 3] >> (place & 7)) & 1 == 1))
+            for part in slices(wanted, 1):
                 _, gram, starts, sizes = _sets(_ids(part), part.column(1), words)
                 raw = np.ascontiguousarray(gram.view(np.uint8).reshape(-1, 8)[:, -KEY_BYTES:])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([raw[a:a + n].tobytes() for a, n in zip(starts, sizes, strict=True)], pa.binary())],
                     ["id", "grams"])
 
-    return materialize(texts.join(ids, "id", "left_semi").mapInArrow(build, "id long, grams binary"), path)
+    return materialize(texts.withColumn("place", _place("id")).mapInArrow(build, "id long, grams binary"), path)
 
 
 def _verified(pairs, sets, like, path):
