@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pingworks.plans import (
     arrivals,
+    changes,
     conflicts,
     congestion,
     delays,
@@ -49,6 +50,7 @@ BUSIEST_HORIZON_S = 1800
 DISTANCE_DAY = "2013-01-07"
 MAX_SPEED_MPS = 28.0
 RELOAD_DAY = "2013-02-02"
+PERIODS = [("2013-01-01", "2013-01-31"), ("2013-01-07", "2013-01-13"), ("2013-01-05", "2013-01-20")]
 SPECIAL_DAYS = ["2013-01-01", "2013-01-07"]
 
 
@@ -236,6 +238,12 @@ def approx_distinct_vehicles_per_stop_day(spark: SparkSession, root: str) -> Dat
     return stops.approx_distinct_vehicles_per_stop_day(_pings(spark, root))
 
 
+def distinct_vehicles_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Write daily vehicle summaries per stop, then estimate each period's distinct vehicles from them alone."""
+    summaries = _written(spark, "daily_stop_vehicles", stops.daily_vehicle_summaries(_pings(spark, root)))
+    return stops.distinct_vehicles_by_period(summaries, PERIODS)
+
+
 def busiest_stops_by_window(spark: SparkSession, root: str) -> DataFrame:
     """For every window with at-stop pings, the stops with the most distinct vehicles, ties kept."""
     return stops.busiest_stops_by_window(_pings(spark, root))
@@ -489,6 +497,11 @@ def traffic_time_lost(spark: SparkSession, root: str) -> DataFrame:
     return journeys.traffic_time_lost(_pings(spark, root))
 
 
+def travel_time_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting changes in the travel time between two stops, with the means before and after."""
+    return changes.travel_time_changes(_pings(spark, root))
+
+
 def transfer_waits(spark: SparkSession, root: str) -> DataFrame:
     """How long passengers changing lines wait at each shared stop."""
     return journeys.transfer_waits(_pings(spark, root))

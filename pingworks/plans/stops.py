@@ -83,6 +83,27 @@ def top_stops_by_vehicles(pings: DataFrame, k=10) -> DataFrame:
     ).select("stop_id", "num_vehicles", "rank")
 
 
+def daily_vehicle_summaries(pings: DataFrame) -> DataFrame:
+    """``stop_id, day, vehicles``: a sketch of the distinct vehicles at each stop and day, small and mergeable."""
+    rows = pings.where((F.col("at_stop") == 1) & F.col("ts").isNotNull() & F.col("stop_id").isNotNull())
+    return rows.groupBy("stop_id", day_of("ts").alias("day")).agg(F.hll_sketch_agg("vehicle_id", 12).alias("vehicles"))
+
+
+def distinct_vehicles_by_period(summaries: DataFrame, periods) -> DataFrame:
+    """About how many different vehicles came to each stop in each period, from daily summaries alone.
+
+    ``periods`` lists first and last days, both included; they may overlap.
+    Returns ``stop_id, first_day, last_day, approx_vehicles`` for the stops with
+    vehicles in the period.  The standard error is about 1.6%, and small
+    counts are exact.
+    """
+    listed = summaries.sparkSession.createDataFrame(sorted(set(periods)), "first_day string, last_day string").select(
+        F.col("first_day").cast("date").alias("first_day"), F.col("last_day").cast("date").alias("last_day"))
+    days = listed.where("first_day <= last_day").withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    return summaries.join(days, "day").groupBy("stop_id", "first_day", "last_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("vehicles")).alias("approx_vehicles"))
+
+
 # DuckDB statements computing the same results over tables registered under their names.
 BUSIEST_STOPS_SQL = """
 WITH c AS (
