@@ -497,6 +497,11 @@ def traffic_time_lost(spark: SparkSession, root: str) -> DataFrame:
     return journeys.traffic_time_lost(_pings(spark, root))
 
 
+def traffic_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """When and where several buses in a row were held up between two stops."""
+    return journeys.traffic_incidents(_pings(spark, root))
+
+
 def travel_time_changes(spark: SparkSession, root: str) -> DataFrame:
     """Lasting changes in the travel time between two stops, with the means before and after."""
     return changes.travel_time_changes(_pings(spark, root))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pingworks.functions.labels import on_time_flag, percentage
 from pingworks.functions.timecols import clock_time, day_of, seconds_between
-from pingworks.operators.aggregates import collect_ordered, earliest_per_key
+from pingworks.operators.aggregates import collect_ordered, earliest_per_key, flatten_groups
 from pingworks.operators.filters import at_stops, for_vehicle, on_day
 from pingworks.operators.sequences import collapse_runs, fill_forward, with_previous
 
@@ -243,11 +243,7 @@ def vehicle_stop_sequences(pings: DataFrame) -> DataFrame:
 
 def expand_stop_sequences(sequences: DataFrame) -> DataFrame:
     """Flatten stop sequences back to one row per arrival with its 1-based position."""
-    return sequences.select("vehicle_id", "day", F.posexplode("stops").alias("_pos", "_s")).select(
-        "vehicle_id", "day", (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("_s.arrival_ts").alias("arrival_ts"), F.col("_s.line_id").alias("line_id"),
-        F.col("_s.stop_id").alias("stop_id"),
-    )
+    return flatten_groups(sequences, "stops", keep=["vehicle_id", "day"])
 
 
 def transitions(pings: DataFrame, slice_seconds=3600) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingworks.functions.timecols import backwards, seconds_between
+from pingworks.functions.timecols import backwards, day_of, seconds_between
 from pingworks.operators.aggregates import exact_percentiles
-from pingworks.operators.sequences import fill_forward
+from pingworks.operators.sequences import fill_forward, with_previous
 from pingworks.plans.arrivals import ARRIVALS_CTE, arrivals, transitions
 
 
@@ -53,6 +53,32 @@ def traffic_time_lost(pings: DataFrame) -> DataFrame:
         *pair, "jammed", "free", "free_s", (F.col("_jammed_s") - F.col("jammed") * F.col("free_s")).alias("lost_s"))
 
 
+def traffic_incidents(pings: DataFrame, within_s=1800) -> DataFrame:
+    """Several buses in a row held up between two stops: when, how many, and the seconds they lost.
+
+    A passage is slow when it takes more than twice the section's lower median
+    ``usual_s``.  An incident is a run of slow passages of one section and day,
+    each starting within ``within_s`` of the one before, by two vehicles or
+    more; any other passage in between ends it.
+    """
+    pair = ["from_stop_id", "to_stop_id"]
+    moves = passages(pings)
+    usual = exact_percentiles(moves, pair, "travel_s", [50]).select(
+        *pair, F.col("n").alias("passages"), F.col("p50").alias("usual_s"))
+    judged = moves.join(usual, pair).withColumns({
+        "day": day_of("start_ts"), "_slow": F.col("travel_s") > 2 * F.col("usual_s"), "_shorter": -F.col("travel_s")})
+    group, order = [*pair, "day"], ["start_ts", "_shorter", "vehicle_id", "line_id"]
+    paired = with_previous(judged, group, order, ["_slow", "start_ts"], prev="_prev", ts="start_ts")
+    follows = F.col("_prev._slow") & (seconds_between("_prev.start_ts", "start_ts") <= within_s)
+    opens = F.when(F.col("_slow") & ~F.coalesce(follows, F.lit(False)), F.col("start_ts"))
+    runs = fill_forward(paired.withColumn("_opens", opens).drop("_prev"), group, order, "_opens", "_run", ts="start_ts")
+    return runs.where("_slow").groupBy(*pair, "_run", "usual_s", "passages").agg(
+        F.max("end_ts").alias("end_ts"), F.count_distinct("vehicle_id").alias("vehicles"),
+        F.sum(F.col("travel_s") - F.col("usual_s")).alias("lost_s"),
+    ).where("vehicles > 1").select(
+        *pair, F.col("_run").alias("start_ts"), "end_ts", "vehicles", "lost_s", "usual_s", "passages")
+
+
 def transfer_waits(pings: DataFrame) -> DataFrame:
     """Per stop and pair of lines: how long after an arrival of one line the other's next bus comes that day.
 
@@ -123,6 +149,33 @@ f AS (
 SELECT from_stop_id, to_stop_id, jammed, free, free_s, CAST(jam_s - jammed * free_s AS BIGINT) AS lost_s FROM f
 """
 
+TRAFFIC_INCIDENTS_SQL = f"""
+WITH {_PASSAGES_CTE},
+c AS (
+  SELECT *, cume_dist() OVER (PARTITION BY from_stop_id, to_stop_id ORDER BY s) AS share,
+         count(*) OVER (PARTITION BY from_stop_id, to_stop_id) AS passages
+  FROM h
+),
+u AS (
+  SELECT *, min(s) FILTER (WHERE share >= 0.5) OVER (PARTITION BY from_stop_id, to_stop_id) AS usual_s FROM c
+),
+f AS (
+  SELECT *, s > 2 * usual_s AS slow, row_number() OVER o AS rn,
+         lag(s > 2 * usual_s) OVER o AS slow_before, lag(start_ts) OVER o AS start_before
+  FROM u
+  WINDOW o AS (PARTITION BY from_stop_id, to_stop_id, CAST(start_ts AS DATE) ORDER BY start_ts, s DESC, vehicle_id, line_id)
+),
+g AS (
+  SELECT *, count(*) FILTER (WHERE NOT slow OR slow_before IS NOT TRUE OR start_ts > start_before + INTERVAL 1800 SECOND)
+    OVER (PARTITION BY from_stop_id, to_stop_id, CAST(start_ts AS DATE) ORDER BY rn) AS run
+  FROM f
+)
+SELECT from_stop_id, to_stop_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts, count(DISTINCT vehicle_id) AS vehicles,
+       CAST(sum(s - usual_s) AS BIGINT) AS lost_s, usual_s, passages
+FROM g WHERE slow
+GROUP BY from_stop_id, to_stop_id, CAST(start_ts AS DATE), run, usual_s, passages HAVING count(DISTINCT vehicle_id) > 1
+"""
+
 TRANSFER_WAITS_SQL = f"""
 WITH {ARRIVALS_CTE},
 k AS (SELECT * FROM a WHERE line_id IS NOT NULL AND stop_id <> -1),

@@ -108,11 +108,10 @@ def reload_feed_day(lines: DataFrame, table: str, day: str) -> DataFrame:
 
     Late reports lie in the files of later days, so all files are searched for
     lines naming the day before any is parsed.  Only the day's partition is
-    replaced.  Lines that name the day but don't parse go to the table's
+    replaced, and it ends up empty if no file holds the day any more.  Lines that name the day but don't parse go to the table's
     quarantine of that day.
     """
     taken = lines_containing(lines, day)
-    rows = valid_pings(taken).withColumn("day", day_of("ts")).where(F.col("day") == date_literal(day))
+    rows = valid_pings(taken).where(day_of("ts") == date_literal(day))
     write_result(rejected_lines(taken), f"{table}/quarantine/day={day}")
-    written = write_partitioned(rows, f"{table}/data", ["day"])
-    return written.where(F.col("day") == date_literal(day)).drop("day")
+    return write_result(rows.hint("rebalance"), f"{table}/data/day={day}")

@@ -20,7 +20,17 @@ def test_hot_vehicle_is_spread_over_tasks(spark):
         .alias("ts"),
         (F.col("id") % 3).alias("stop_id"),
     )
-    out = with_previous(rows, ["vehicle_id"], ["ts", "stop_id"], ["ts"], slice_seconds=900)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:  # as many tasks on every machine
+        spark.conf.set("spark.sql.shuffle.partitions", "16")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        _check_spread(with_previous(rows, ["vehicle_id"], ["ts", "stop_id"], ["ts"], slice_seconds=900))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _check_spread(out):
     per_task = out.where(F.col("vehicle_id") == 1).groupBy(F.spark_partition_id().alias("p")).count().collect()
     hot = sum(r["count"] for r in per_task)
     assert hot == 8000 and len(per_task) > 1

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pingworks import jobs
 from pingworks.plans.tables import partition_pings_by_day
 from pingworks.sources import loader, rawlines
+from pingworks.sources.loader import load_feed_days, reload_feed_day
 from pingworks.sources.readers import read_ping_lines, read_pings, table_path
+from tests.fixtures import ARRIVALS, lines_frame
 from tests.plan_text import plan_text
 
 
@@ -77,3 +79,12 @@ def test_day_filters_prune_day_folders(spark, sf001, scratch):
     assert arrivals.stop_arrivals(table, 33145, "2013-01-02").collect() == same
     assert stops.busiest_stops(table, "2013-01-07 23:50:00", 1200).collect() == \
         stops.busiest_stops(table.drop("day"), "2013-01-07 23:50:00", 1200).collect()
+
+
+def test_reloading_a_day_that_no_file_holds_any_more_empties_it(spark, scratch):
+    lines = lines_frame(spark, ARRIVALS)  # two days
+    load_feed_days(lines, scratch)
+    left = lines.where(~F.col("value").startswith("2013-01-03"))
+    assert reload_feed_day(left, scratch, "2013-01-03").count() == 0
+    days = spark.read.parquet(f"{scratch}/data").groupBy(F.to_date("ts").alias("day")).count().collect()
+    assert [(str(r.day), r["count"]) for r in days] == [("2013-01-02", 9)]
