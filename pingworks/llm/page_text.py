@@ -3,12 +3,14 @@
 A page is cut into blocks at its block-level tags.  The first pass decides each
 block on its own: blocks inside menus, headers, footers, sidebars, adverts,
 notices, forms or comments go, and so do blocks made of links; long blocks with
-the stop words of running text stay.  The second pass settles short and
-undecided blocks by the nearest decided blocks around them.
+the stop words of running text stay.  The second pass settles all others, such
+as headings, short lines, tables and lists, by the nearest decided blocks.
 """
 
 import re
+from bisect import bisect
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ BLOCK = set("""address article aside blockquote body caption center dd details d
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Elements that divide a page into sections.
+SECTIONS = set("article body div main section td".split())
 # Elements around an article rather than in it.
 OUTSIDE = set("nav footer aside form menu dialog fieldset".split())
 # Words of class, id and role values that name such parts.
@@ -40,36 +44,48 @@ au aux avec ce ces cette dans de du elle en est et il ils je la le les leur mais
 son sont sur un une vous
 al como con del el ella las lo los más no o para pero por se según ser si sin sobre su sus una y ya""".split())
 
-SHORT, LONG = 70, 200
-MANY_STOP_WORDS, FEW_STOP_WORDS = 0.3, 0.1
+SHORT = 70
+MANY_STOP_WORDS, FEW_STOP_WORDS = 0.2, 0.1
 MOSTLY_LINKS = 0.4
 
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 _SPACE = re.compile(r"\s+")
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+class Block(NamedTuple):
+    """A block of text and what its page tells about it."""
+
+    text: str
+    in_links: int  # characters inside links
+    outside: bool  # in a part that is marked as something other than the article
+    article: bool  # in an article or main element
+    heading: bool
+    section: int  # the innermost division that holds it
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, characters in links, outside, in article, heading)`` per block in page order."""
+    """Collects the blocks of a page in page order."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool]] = []
-        self.blocks: list[tuple[str, int, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool, int, bool, bool]] = []
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.in_links = 0
+        self.in_links = self.sections = 0
         self.comments_at = None
 
     def _state(self):
-        return self.open[-1][1:] if self.open else (False, False, False)
+        """Whether text here is silent, outside and in an article, its section, and whether it is in a heading and a link."""
+        return self.open[-1][1:] if self.open else (False, False, False, 0, False, False)
 
     def _close_block(self):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            _, outside, article = self._state()
-            heading = any(tag in HEADINGS for tag, *_ in self.open[-3:])
+            _, outside, article, section, heading, _ = self._state()
             if heading and COMMENTS.match(text):
                 self.comments_at = max((i for i, x in enumerate(self.open) if x[0] not in HEADINGS), default=0)
-            self.blocks.append((text, self.in_links, outside or self.comments_at is not None, article, heading))
+            self.blocks.append(Block(text, self.in_links, outside or self.comments_at is not None, article, heading, section))
         self.parts, self.in_links = [], 0
 
     def _pop(self, index):
@@ -88,14 +104,18 @@ class _Blocks(HTMLParser):
                 self._pop(last)
         if tag in VOID:
             return
-        silent, outside, article = self._state()
+        silent, outside, article, section, heading, link = self._state()
         names = {n.lower() for key, value in attrs if value and key in ("class", "id", "role") for n in _NAME.findall(value)}
         hidden = any(key == "hidden" or key == "style" and re.search(r"display\s*:\s*none", value or "") for key, value in attrs)
         body = tag in ("article", "main")
         outside = (outside or hidden or tag in OUTSIDE or tag == "header" and not article
                    or tag not in ("html", "body") and not (body and not article) and bool(names & OUTSIDE_NAMES)
                    or bool(names & {"comment", "comments"}))
-        self.open.append((tag, silent or tag in SILENT, outside, article or body))
+        if tag in SECTIONS:
+            self.sections += 1
+            section = self.sections
+        self.open.append((tag, silent or tag in SILENT, outside, article or body, section,
+                          heading or tag in HEADINGS, tag == "a" or link and tag not in BLOCK))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -111,24 +131,55 @@ class _Blocks(HTMLParser):
             self._pop(found)
 
     def handle_data(self, data):
-        if not self._state()[0]:
+        silent, *_, link = self._state()
+        if not silent:
             self.parts.append(data)
-            if any(tag == "a" for tag, *_ in self.open[-4:]):
+            if link:
                 self.in_links += len(data.strip())
 
 
-def _decide(block, has_article):
-    """``True`` keep, ``False`` drop, ``None`` undecided."""
-    text, in_links, outside, article, heading = block
-    if outside or has_article and not article or in_links > MOSTLY_LINKS * len(text):
+def _stop_words(text):
+    """The share of stop words among the words of ``text``."""
+    words = _WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def _decide(block):
+    """``True`` keep, ``False`` drop, ``None`` undecided, by the block alone."""
+    if block.outside or block.in_links > MOSTLY_LINKS * len(block.text):
         return False
-    if heading or len(text) < SHORT:
+    if block.heading or len(block.text) < SHORT or _stop_words(block.text) < MANY_STOP_WORDS:
         return None
-    words = text.lower().split()
-    share = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-    if share >= MANY_STOP_WORDS or article:  # tables and lists that a page marks as its article hold few stop words
-        return True
-    return None if share >= FEW_STOP_WORDS or len(text) >= LONG else False
+    return True
+
+
+def _settle(blocks, first):
+    """Decisions with every undecided block settled by the nearest decided ones.
+
+    Blocks of the same section are nearest, then those before and after it;
+    where both are equally near, keeping wins.  A heading goes with what
+    follows it.  Parts marked as outside the article say nothing about others.
+    A page without running text keeps all that isn't ruled out.
+    """
+    if True not in first:
+        return [keep is None for keep in first]
+    settled = list(first)
+    decided = [i for i, keep in enumerate(first) if keep is not None and not blocks[i].outside]
+    sections = {}
+    for i in decided:
+        sections.setdefault(blocks[i].section, []).append(i)
+    for i, keep in enumerate(first):
+        if keep is None:
+            block, near = blocks[i], sections.get(blocks[i].section)
+            if near is None and not block.heading and len(block.text) >= SHORT and _stop_words(block.text) < FEW_STOP_WORDS:
+                settled[i] = False  # a section of its own without running text
+                continue
+            near = near or decided
+            at = bisect(near, i)
+            after, before = near[at:at + 1], near[max(at - 1, 0):at]
+            around = after if block.heading and after else before + after
+            settled[i] = first[min(around, key=lambda j: (abs(j - i), not first[j]))]
+    return settled
 
 
 def main_text(html: str) -> str:
@@ -141,27 +192,12 @@ def main_text(html: str) -> str:
     page.close()
     page._close_block()
     blocks = page.blocks
-    has_article = any(article and not outside for _, _, outside, article, _ in blocks)
-    first = [_decide(b, has_article) for b in blocks]
-    kept = list(first)
-    # Parts marked as outside the article say nothing about the article's own short blocks.
-    inner = [i for i, b in enumerate(blocks) if not b[2] and (b[3] or not has_article)]
-    before, nearest = None, {}
-    for i in inner:
-        if first[i] is not None:
-            before = i
-        nearest[i] = [before]
-    after = None
-    for i in reversed(inner):
-        if first[i] is not None:
-            after = i
-        nearest[i].append(after)
-    for i in inner:
-        if first[i] is None:
-            around = [(abs(j - i), not first[j]) for j in nearest[i] if j is not None]
-            heading = blocks[i][4] and nearest[i][1] is not None
-            kept[i] = first[nearest[i][1]] if heading else not min(around)[1] if around else True
-    return "\n".join(b[0] for b, keep in zip(blocks, kept, strict=True) if keep)
+    first = [_decide(b) for b in blocks]
+    # Running text in an article element makes that element the article: prose beside it is about something else.
+    if any(keep and b.article for b, keep in zip(blocks, first, strict=True)):
+        blocks = [b if b.article else b._replace(outside=True) for b in blocks]
+        first = [keep if b.article else False for b, keep in zip(blocks, first, strict=True)]
+    return "\n".join(b.text for b, keep in zip(blocks, _settle(blocks, first), strict=True) if keep)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

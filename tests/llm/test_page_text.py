@@ -2,6 +2,7 @@ import os
 import re
 from html import unescape
 
+from pingworks.llm import page_text
 from pingworks.llm.page_text import extract_text, main_text
 
 PROSE = "The council has decided that the bridge will be closed for all of the summer, and the buses will take another way. " * 2
@@ -15,6 +16,19 @@ def test_parts_around_an_article_go():
     assert main_text(page) == f"Bridge closed\n{PROSE}& more here\none\ntwo\nShort end."
 
 
+def test_running_text_is_told_from_unmarked_lists(monkeypatch):
+    # Made-up page without any telling names: key words above, the article, and a footer in a division of its own.
+    keys = "Bridges Ferries Tunnels Harbours Railways Motorways Airports Canals Stations Depots "
+    page = f"""<div><a href=/>Home</a> <a href=/b>Traffic</a></div><div><p>{keys}</p></div>
+    <div><h2>Bridge closed</h2><p>{PROSE}</p><table><tr><td>{keys}</table><p>Short end.</p></div><div>{keys * 2}</div>"""
+    prose = PROSE.strip()
+    assert main_text(page) == f"Bridge closed\n{prose}\nShort end."
+    assert main_text(page.replace("<table><tr><td>", "<ul><li>").replace("</table>", "</ul>")) == (
+        f"Bridge closed\n{prose}\n{keys.strip()}\nShort end.")
+    monkeypatch.setattr(page_text, "STOP_WORDS", set())
+    assert main_text(page) != f"Bridge closed\n{prose}\nShort end."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "no markup &lt;b", "<article><p>a</article>", "<script>x", "<!-- <p>a</p>", "</div></p>", "<article></article>"]
     table = spark.createDataFrame([(i, None, h, "t") for i, h in enumerate(pages)], "page_id long, url string, html string, text string")
@@ -29,3 +43,4 @@ def test_articles_of_the_pages_table(spark, data_dir):
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*?)</article>", html[r.id], re.S)[1])
         texts = (re.sub(r"\s+", " ", unescape(re.sub(r"<[^>]*>", "", b.replace("<br>", " ")))).strip() for b in blocks)
         assert r.text == "\n".join(t for t in texts if t)
+        assert r.text == main_text(html[r.id].replace("article>", "div>"))  # no page depends on that element
