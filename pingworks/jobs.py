@@ -24,6 +24,7 @@ from pingworks.plans import (
     nextstop,
     patterns,
     quality,
+    reach,
     stops,
     tables,
     trips,
@@ -45,6 +46,7 @@ from pingworks.sources.sinks import shared_dir, write_partitioned, write_result
 REPORT_VEHICLE = 33145
 REPORT_DAY = "2013-01-02"
 DELAY_LIMIT_S = 60
+REACH_START, REACH_S = "2013-01-07 06:30:00", 1800
 BUSIEST_START = "2013-01-07 06:30:00"
 BUSIEST_HORIZON_S = 1800
 DISTANCE_DAY = "2013-01-07"
@@ -512,6 +514,11 @@ def transfer_waits(spark: SparkSession, root: str) -> DataFrame:
     return journeys.transfer_waits(_pings(spark, root))
 
 
+def stops_reachable_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """From every stop, the stops within half an hour by bus on a Monday morning, and how soon."""
+    return reach.stops_reachable_in_time(_pings(spark, root), REACH_START, REACH_S, shared_dir(spark, "reach"))
+
+
 def special_day_impact(spark: SparkSession, root: str) -> DataFrame:
     """Each line's service, congestion and delay on special days against usual days of the same weekday."""
     return congestion.special_day_impact(_pings(spark, root), SPECIAL_DAYS)
