@@ -108,14 +108,18 @@ def with_previous(df: DataFrame, keys, order, carry, prev="prev", ts="ts", slice
     )
 
 
+def run_starts(paired: DataFrame, run_cols) -> DataFrame:
+    """Of rows with their previous row in ``_prev``, those that differ from it in ``run_cols`` (NULL equals NULL) or have none."""
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_prev.{c}")) for c in run_cols])
+    return paired.where(F.col("_prev").isNull() | ~same).drop("_prev")
+
+
 def collapse_runs(df: DataFrame, keys, order, run_cols, ts="ts", slice_seconds=3600) -> DataFrame:
     """Keep the first row of each run of consecutive rows equal in ``run_cols`` (NULL equals NULL).
 
     ``A A B A`` becomes ``A B A``; a time gap never ends a run.
     """
-    paired = with_previous(df, keys, order, run_cols, prev="_prev", ts=ts, slice_seconds=slice_seconds)
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_prev.{c}")) for c in run_cols])
-    return paired.where(F.col("_prev").isNull() | ~same).drop("_prev")
+    return run_starts(with_previous(df, keys, order, run_cols, prev="_prev", ts=ts, slice_seconds=slice_seconds), run_cols)
 
 
 def number_rows(df: DataFrame, keys, order, out="seq", start=1, ts="ts", slice_seconds=3600) -> DataFrame:

@@ -36,6 +36,19 @@ def _segment_columns(max_speed_mps):
     return dist, gap, speed, accepted
 
 
+def with_measures(paired: DataFrame, max_speed_mps=MAX_SPEED_MPS) -> DataFrame:
+    """Add the measures of each segment to positions with their predecessor in ``_prev``."""
+    dist, gap, speed, accepted = _segment_columns(max_speed_mps)
+    has = F.col("_prev").isNotNull()
+    return paired.select(
+        "*",
+        F.when(has, dist).alias("distance_m"),
+        F.when(has, gap).alias("gap_s"),
+        F.when(has, speed).alias("speed_mps"),
+        F.when(has, accepted).otherwise(F.lit(0.0)).alias("accepted_km"),
+    )
+
+
 def paired_positions(pings: DataFrame, max_speed_mps=MAX_SPEED_MPS, extra=(), slice_seconds=3600) -> DataFrame:
     """Positioned pings with their predecessor of the same vehicle and day and the segment measures.
 
@@ -47,15 +60,7 @@ def paired_positions(pings: DataFrame, max_speed_mps=MAX_SPEED_MPS, extra=(), sl
     carry = ["ts", "lat", "lon", *extra]
     paired = with_previous(rows, ["vehicle_id", "day"], TRACK_ORDER + list(extra), carry, prev="_prev",
                            slice_seconds=slice_seconds)
-    dist, gap, speed, accepted = _segment_columns(max_speed_mps)
-    has = F.col("_prev").isNotNull()
-    return paired.select(
-        "*",
-        F.when(has, dist).alias("distance_m"),
-        F.when(has, gap).alias("gap_s"),
-        F.when(has, speed).alias("speed_mps"),
-        F.when(has, accepted).otherwise(F.lit(0.0)).alias("accepted_km"),
-    )
+    return with_measures(paired, max_speed_mps)
 
 
 def trajectory_segments(pings: DataFrame, max_speed_mps=MAX_SPEED_MPS) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pingworks.functions.labels import percentage
+from pingworks.functions.labels import on_time_flag, percentage
 from pingworks.functions.timecols import day_of, epoch_seconds, hour_label
 from pingworks.operators.aggregates import top_with_ties
 from pingworks.operators.filters import in_hours, on_weekdays, within_box
-from pingworks.plans.arrivals import stop_arrivals_fleet
-from pingworks.plans.distance import vehicle_daily_distance
-from pingworks.operators.sequences import order_key_nulls_first
+from pingworks.operators.sequences import order_key, order_key_nulls_first, run_starts, window_order
+from pingworks.plans.arrivals import ARRIVAL_ORDER, FLEET_COLUMNS
+from pingworks.plans.distance import TRACK_ORDER, positioned, with_measures
 from pingworks.plans.quality import LATEST_COLUMNS, LATEST_ORDER
 from pingworks.schema import FEED_COLUMNS
 from pingworks.sources.rawlines import parse_lines, rejection_reason
+from pingworks.sources.versions import VersionedTable, publish, published
 
 
 def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode="append", trigger=None):
@@ -64,7 +65,7 @@ def stream_congestion_by_hour(source: DataFrame, state: str, north, east, south,
     """Weekday congestion by hour inside a box, kept current as pings arrive.
 
     The per-hour counts live in the state store (one entry per listed hour);
-    every micro-batch replaces the result table with the complete counts.
+    every micro-batch replaces the result table with the complete counts, at once.
     """
     spark = source.sparkSession
     counts = (
@@ -76,13 +77,13 @@ def stream_congestion_by_hour(source: DataFrame, state: str, north, east, south,
         .agg(F.count(F.lit(1)).alias("num_measurements"),
              F.count_if(F.col("congestion") == 1).alias("congestion_measurements"))
     )
-    result = f"{state}/result"
+    result = VersionedTable(spark, f"{state}/result")
 
     def batch(df, batch_id):
-        _overwrite(df, result)
+        result.replace(df, batch_id)
 
     _run(counts, batch, f"{state}/checkpoint", "complete", trigger)
-    out = _read(spark, result)
+    out = result.read()
     if out is None:
         return spark.createDataFrame([], "hour string, percentage double, num_measurements bigint, "
                                          "congestion_measurements bigint")
@@ -96,7 +97,8 @@ def stream_latest_vehicle_position(source: DataFrame, state: str, trigger=None)
     """Each vehicle's latest positioned report, upserted as pings arrive.
 
     The state store keeps one arg-max per vehicle; a late row with an older
-    time never wins.  Each micro-batch rewrites the per-vehicle state table.
+    time never wins.  Each micro-batch replaces the per-vehicle table at once:
+    whoever reads it meanwhile gets the old or the new one.
     """
     spark = source.sparkSession
     latest = (
@@ -105,13 +107,13 @@ def stream_latest_vehicle_position(source: DataFrame, state: str, trigger=None)
         .agg(F.max_by(F.struct(*[F.col(c) for c in LATEST_COLUMNS]), order_key_nulls_first(LATEST_ORDER)).alias("_r"))
         .select(*[F.col(f"_r.{c}").alias(c) for c in LATEST_COLUMNS])
     )
-    result = f"{state}/vehicles"
+    result = VersionedTable(spark, f"{state}/vehicles")
 
     def batch(df, batch_id):
-        _overwrite(df, result)
+        result.replace(df, batch_id)
 
     _run(latest, batch, f"{state}/checkpoint", "complete", trigger)
-    out = _read(spark, result)
+    out = result.read()
     return out.select(*LATEST_COLUMNS) if out is not None else None
 
 
@@ -134,66 +136,96 @@ def stream_busiest_stops_windows(source: DataFrame, state: str, window_s=1800, t
         .groupBy("window_start", "stop_id")
         .agg(F.collect_set("vehicle_id").alias("_v"))
     )
-    result = f"{state}/result"
+    result = VersionedTable(spark, f"{state}/result")
 
     def batch(df, batch_id):
         counted = df.select(
             "window_start", "stop_id", F.size("_v").cast("bigint").alias("num_vehicles"),
             F.sort_array("_v").alias("vehicle_ids"),
         )
-        _overwrite(top_with_ties(counted, "num_vehicles", by=["window_start"]), result)
+        result.replace(top_with_ties(counted, "num_vehicles", by=["window_start"]), batch_id)
 
     _run(sets, batch, f"{state}/checkpoint", "complete", trigger)
-    out = _read(spark, result)
+    out = result.read()
     return out.select("window_start", "stop_id", "num_vehicles", "vehicle_ids") if out is not None else None
 
 
-# Per-group recomputation for order-dependent results -------------------------------
+# Time slices recomputed for order-dependent results --------------------------------
 
-def _recompute_groups(source: DataFrame, state: str, keys, row_columns, compute, trigger=None) -> DataFrame:
-    """Maintain ``compute(rows)`` per group of ``keys`` while rows arrive in any order.
+SLICE = ["vehicle_id", "day", "slice"]
 
-    Each micro-batch stores its rows (partitioned by day), notes the groups
-    it touched and recomputes exactly those groups from all their stored
-    rows; a filter on the touched days keeps that read to their folders.  The result of
-    a group is the output of the last batch that touched it.
+
+def _latest(rows: DataFrame, order) -> DataFrame:
+    """Each slice's last row; ``rows`` may hold the last rows of several batches."""
+    return rows.groupBy(*SLICE).agg(F.max_by(F.struct(*order), order_key(order)).alias("last"))
+
+
+def _maintain_slices(source: DataFrame, state: str, order, derive, slice_s=3600, trigger=None) -> DataFrame:
+    """Maintain ``derive(rows)`` per vehicle, day and time slice while rows arrive in any order.
+
+    ``derive`` gets rows with the columns of ``order`` and ``_prev``, the same of
+    the vehicle's row before it that day.  A slice depends on nothing earlier but
+    the last row of the slice before it, so a batch stores its rows and their
+    last ones, and derives only the slices it touched and those that follow
+    them.  A slice's result is that of the last batch that derived it; a batch
+    counts once it is complete.
     """
     spark = source.sparkSession
+    begin = published(spark, state)
 
     def batch(df, batch_id):
-        rows = df.select(*row_columns).withColumn("day", day_of("ts"))
-        _overwrite(rows, f"{state}/rows/batch={batch_id}", ["day"])
-        touched = rows.select(*keys).distinct()
-        _overwrite(touched, f"{state}/touched/batch={batch_id}")
-        mine = spark.read.parquet(f"{state}/touched/batch={batch_id}")
-        stored = spark.read.parquet(f"{state}/rows").where(_days_filter(mine)).drop("batch")
-        affected = stored.join(mine, keys, "left_semi")
-        _overwrite(compute(affected), f"{state}/out/batch={batch_id}")
+        if batch_id <= begin:
+            return  # complete, but the stream stopped before noting it
+        rows = df.select("vehicle_id", *order, day_of("ts").alias("day"),
+                         F.floor(epoch_seconds("ts") / F.lit(slice_s)).alias("slice"))
+        # Sorted by slice, so that reading a few slices of a day skips the others.
+        rows.hint("rebalance", "day").sortWithinPartitions("day", "slice").write.mode("overwrite").partitionBy("day").parquet(
+            f"{state}/rows/batch={batch_id}")
+        mine = spark.read.schema(rows.schema).parquet(f"{state}/rows/batch={batch_id}")
+        _overwrite(_latest(mine, order), f"{state}/last/batch={batch_id}", ["day"])
+        lasts = spark.read.parquet(f"{state}/last").where((F.col("batch") <= batch_id) & _days_filter(mine))
+        known = _latest(lasts.select(*SLICE, "last.*", "batch"), order).join(
+            lasts.where(F.col("batch") == batch_id).select(*SLICE, F.lit(True).alias("touched")), SLICE, "left")
+        by_time = Window.partitionBy("vehicle_id", "day").orderBy("slice")
+        stale = known.select(*SLICE, F.lag("last").over(by_time).alias("inherited"),
+                             F.coalesce("touched", F.lag("touched").over(by_time)).alias("stale")).where("stale")
+        _overwrite(stale.drop("stale"), f"{state}/derived/batch={batch_id}")
+        derived = spark.read.parquet(f"{state}/derived/batch={batch_id}")
+        first, last = derived.agg(F.min("slice"), F.max("slice")).first()
+        if first is not None:
+            stored = spark.read.parquet(f"{state}/rows").where(
+                (F.col("batch") <= batch_id) & F.col("slice").between(first, last) & _days_filter(derived)).drop("batch")
+            within = Window.partitionBy(*SLICE).orderBy(*window_order(order))
+            paired = stored.join(derived, SLICE).withColumn(
+                "_prev", F.coalesce(F.lag(F.struct(*order)).over(within), F.col("inherited"))).drop("inherited")
+            _overwrite(derive(paired), f"{state}/out/batch={batch_id}")
+        publish(spark, state, batch_id)
 
     _run(source, batch, f"{state}/checkpoint", "append", trigger)
-    out, touched = _read(spark, f"{state}/out"), _read(spark, f"{state}/touched")
-    if out is None or touched is None:
+    complete = F.col("batch") <= published(spark, state)
+    out, derived = _read(spark, f"{state}/out"), _read(spark, f"{state}/derived")
+    if out is None or derived is None:
         return None
-    last = touched.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return out.join(last, keys + ["batch"], "left_semi").drop("batch")
+    last = derived.where(complete).groupBy(*SLICE).agg(F.max("batch").alias("batch"))
+    return out.join(last, [*SLICE, "batch"], "left_semi").drop("batch")
 
 
 def stream_stop_arrivals(source: DataFrame, state: str, delay_limit=60, trigger=None) -> DataFrame:
-    """Fleet stop arrivals maintained as pings arrive; a late ping re-derives its vehicle-day."""
-    cols = ["vehicle_id", "ts", "line_id", "stop_id", "delay_s", "at_stop"]
+    """Fleet stop arrivals maintained as pings arrive; a late ping derives its hour and the vehicle's next one again."""
     src = source.where(F.col("ts").isNotNull() & (F.col("at_stop") != 0))
-    return _recompute_groups(src, state, ["vehicle_id", "day"], cols,
-                             lambda rows: stop_arrivals_fleet(rows, delay_limit), trigger)
+    out = _maintain_slices(
+        src, state, ARRIVAL_ORDER,
+        lambda rows: run_starts(rows, ["line_id", "stop_id"]).withColumnRenamed("ts", "arrival_ts").withColumn(
+            "on_time", on_time_flag("delay_s", delay_limit, inclusive=False)), trigger=trigger)
+    return out if out is None else out.select(*FLEET_COLUMNS)
 
 
 def stream_vehicle_daily_distance(source: DataFrame, state: str, max_speed_mps=28.0, trigger=None) -> DataFrame:
-    """Each vehicle's daily kilometres maintained as pings arrive; a late ping re-pairs its day."""
-    cols = ["vehicle_id", "ts", "lat", "lon"]
-    src = source.where(F.col("ts").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return _recompute_groups(
-        src, state, ["vehicle_id", "day"], cols,
-        lambda rows: vehicle_daily_distance(rows, max_speed_mps).select("vehicle_id", "day", "km"), trigger,
-    )
+    """Each vehicle's daily kilometres maintained as pings arrive, summed up by hour; a late ping measures its hour and the next one again."""
+    out = _maintain_slices(
+        positioned(source), state, TRACK_ORDER,
+        lambda rows: with_measures(rows, max_speed_mps).groupBy(*SLICE).agg(F.sum("accepted_km").alias("km")), trigger=trigger)
+    return out if out is None else out.groupBy("vehicle_id", "day").agg(F.sum("km").alias("km"))
 
 
 # Append-only results ---------------------------------------------------------------
