@@ -1,4 +1,4 @@
-"""Streaming jobs: a late report re-derives its vehicle-day, and a restart changes nothing."""
+"""Streaming jobs: a late report re-derives its hour, and a restart changes nothing."""
 
 import datetime as dt
 import os
@@ -34,6 +34,7 @@ def _rows(df):
 def test_late_row_moves_arrivals_and_distance(spark, scratch):
     # Made-up reports: stops A A B, then a late report that lands between the two A reports.
     first = [_ping(0, 100, 53.30, 1), _ping(60, 100, 53.301, 61), _ping(120, 200, 53.302, 121)]
+    first += [_ping(-7200, 100, 53.30, 1), _ping(0, 100, 53.30, 1, vehicle=8)]
     late = [_ping(30, 300, 53.3005, 5000)]
     src, state_a, state_d = (os.path.join(scratch, n) for n in ("src", "arr", "dist"))
     _write_batch(spark, src, 0, first)
@@ -44,8 +45,10 @@ def test_late_row_moves_arrivals_and_distance(spark, scratch):
     got_km = streams.stream_vehicle_daily_distance(_stream(spark, src), state_d)
     everything = spark.createDataFrame(first + late, PING_SCHEMA)
     assert _rows(got_arr) == _rows(arrivals.stop_arrivals_fleet(everything))
-    assert [r.stop_id for r in got_arr.orderBy("arrival_ts").collect()] == [100, 300, 100, 200]
+    assert [r.stop_id for r in got_arr.where("vehicle_id = 7").orderBy("arrival_ts").collect()] == [100, 300, 100, 200]
     assert _rows(got_km) == _rows(distance.vehicle_daily_distance(everything).select("vehicle_id", "day", "km"))
+    # The late report's hour alone was derived again.
+    assert spark.read.parquet(f"{state_a}/derived/batch=1").count() == 1
     # A restart with no new input leaves the results as they are.
     again = streams.stream_stop_arrivals(_stream(spark, src), state_a)
     assert _rows(again) == _rows(got_arr)
