@@ -3,16 +3,19 @@
 Centroids learned from a bounded sample cut the space into cells, and every
 vector is kept in its cell with a short code: for each part of the vector, the
 nearest of 256 typical residuals.  A vector probes each cell whose border lies
-near enough for a neighbour within the wanted distance to stand behind it.  In a
-probed cell, distances to all codes come from small tables; with each code's own
-error as slack no neighbour is lost, and what remains is compared in full.
+near enough for a neighbour within the wanted distance to stand behind it.
+Distances to the codes of a probed cell come from one matrix product; with each
+code's own error as slack no neighbour is lost, and what remains is compared in full.
 
 Equal vectors are one entry from the start, and a cell with many vectors is
-split into blocks that are probed apart.
+split into blocks.  Blocks are dealt to groups and each pair of groups is one
+task, so two vectors meet once and a vector is sent to one task per group that it
+probes, not to every task.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,9 @@ from pingworks.llm.skew import join_group_values
 from pingworks.operators.graph import connected_components
 from pingworks.sources.sinks import materialize, shared_dir
 
-SAMPLE, MOST_CELLS, PER_CELL, CODES, BLOCK, AT_ONCE = 20_000, 4096, 64, 256, 4096, 128
+SAMPLE, MOST_CELLS, PER_CELL, CODES, BLOCK, AT_ONCE = 20_000, 4096, 1024, 256, 1024, 1024
+# Most vectors of a group, which bounds the memory of a task.
+PER_GROUP = 16_384
 
 
 def _near(points, centres):
@@ -74,51 +79,36 @@ class Index:
     def _split(self, rest):
         return np.split(rest, np.cumsum([p.shape[1] for p in self.parts])[:-1], axis=-1)
 
-    def encode(self, points, cell):
-        """For a cell's vectors: where their codes stand in a vector's table, the part of each
-        distance that doesn't depend on the other vector, and the error that codes leave."""
-        rest, centre = self._split(points - self.centres[cell]), self._split(self.centres[cell])
-        codes = [_near(r, p) for r, p in zip(rest, self.parts, strict=True)]
-        own = sum(((p**2).sum(1) + 2 * (p @ c))[code] for p, c, code in zip(self.parts, centre, codes, strict=True))
-        error = sum(((r - p[code]) ** 2).sum(1) for r, p, code in zip(rest, self.parts, codes, strict=True))
-        first = np.cumsum([0, *(len(p) for p in self.parts)])
-        return [code + at for code, at in zip(codes, first, strict=False)], own, np.sqrt(error)
-
-    def tables(self, points):
-        """A row for each vector with its products with all typical residuals."""
-        return np.concatenate([x @ (-2 * p.T) for x, p in zip(self._split(points), self.parts, strict=True)], 1)
+    def decoded(self, points, cells):
+        """What the codes of ``points`` stand for, and how far each vector lies from that."""
+        rest = self._split(points - self.centres[cells])
+        coded = self.centres[cells] + np.concatenate([p[_near(r, p)] for r, p in zip(rest, self.parts, strict=True)], 1)
+        return coded, np.linalg.norm(points - coded, axis=1)
 
     def probes(self, points, cells, radius, reach, among):
-        """``(vector, cell)`` pairs: the cells of ``among`` that may hold a neighbour within ``radius``.
+        """Whether each cell of ``among`` (columns) may hold a neighbour of each vector (rows) within ``radius``.
 
         ``reach`` is how far each cell's vectors lie from its centre.
         """
-        own, centres = self.centres[cells], self.centres[among]
-        far = _squares(points, centres)
-        beyond = far - ((points - own) ** 2).sum(1)[:, None]
-        query, at = np.nonzero((beyond <= 2 * radius * np.sqrt(_squares(own, centres)) + 1e-9)
-                               & (np.sqrt(far) <= radius + reach[among] + 1e-6))
-        return query, among[at]
-
-    def distances(self, points, tables, rows, cell, codes, own):
-        """Squared distances from ``points[rows]`` to each coded vector of a cell, summed up from ``tables``."""
-        out = ((points[rows] - self.centres[cell]) ** 2).sum(1)[:, None] + own
-        start = (rows * tables.shape[1])[:, None]
-        for code in codes:
-            out += tables.take(start + code)
+        out = np.empty((len(points), len(among)), bool)
+        for at in (slice(i, i + AT_ONCE) for i in range(0, len(points), AT_ONCE)):
+            own, centres = self.centres[cells[at]], self.centres[among]
+            far = _squares(points[at], centres)
+            beyond = far - ((points[at] - own) ** 2).sum(1)[:, None]
+            out[at] = ((beyond <= 2 * radius * np.sqrt(_squares(own, centres)) + 1e-9)
+                       & (np.sqrt(far) <= radius + reach[among] + 1e-6))
         return out
 
 
 def _join_up(label, a, b):
-    """Give linked entries the smallest label that links reach."""
-    while True:
+    """Give linked entries, and all that were linked with them before, the smallest label that links reach."""
+    while (label[a] != label[b]).any():
         low = np.minimum(label[a], label[b])
-        before = label.copy()
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        label[:] = label[label]
-        if (label == before).all():
-            return
+        tops = label[a], label[b]
+        for top in tops:
+            np.minimum.at(label, top, low)
+        while (label[label] != label).any():
+            label[:] = label[label]
 
 
 def _similar_of_width(keyed: DataFrame, width: int, single: bool, least: float, sample: int, work: str) -> DataFrame:
@@ -147,13 +137,11 @@ def _similar_of_width(keyed: DataFrame, width: int, single: bool, least: float,
     every = np.arange(len(index.value.centres))
     first_block = np.cumsum([0, *(-(-held[c].size // BLOCK) if c in held else 0 for c in every)])
     reach = np.array([held[c].reach if c in held else -np.inf for c in every])
-    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def blocks_of(own, points, cells, among):
-        """``(vector, block)`` pairs to probe in the cells of ``among``."""
-        query, cell = own.probes(points, cells, radius, reach, among)
-        times = first_block[cell + 1] - first_block[cell]
-        return np.repeat(query, times), np.repeat(first_block[cell] - np.cumsum(times) + times, times) + np.arange(times.sum())
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, int((np.sqrt(8 * tasks + 1) - 1) / 2), -(-size // PER_GROUP))
+    # The groups that hold blocks of each cell.
+    holds = np.zeros((len(every), groups), bool)
+    holds[np.repeat(every, np.diff(first_block)), np.arange(first_block[-1]) % groups] = True
 
     def spread(batches):
         own = index.value
@@ -162,14 +150,14 @@ def _similar_of_width(keyed: DataFrame, width: int, single: bool, least: float,
                 batch = whole.slice(start, AT_ONCE)
                 ids, copies, cells = (batch.column(i).to_numpy() for i in (0, 1, 3))
                 raw = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype).reshape(-1, width)
-                home = first_block[cells] + ids % (first_block[cells + 1] - first_block[cells])
-                query, block = blocks_of(own, _unit(raw), cells, every)
-                # A vector goes once to each task that holds blocks it probes.
-                query, task = np.unique(np.stack([query, block % count]), axis=1)
-                at = np.r_[np.arange(len(ids)), query]
-                kept = np.r_[home, np.full(len(query), -1)]
-                yield from deal(np.r_[home % count, task], {"id": ids[at], "copies": copies[at], "block": kept, "cell": cells[at],
-                                                            "point": raw[at].view(f"V{raw.itemsize * width}").ravel()})
+                block = first_block[cells] + ids % (first_block[cells + 1] - first_block[cells])
+                wanted = own.probes(_unit(raw), cells, radius, reach, every).astype(np.float32) @ holds.astype(np.float32) > 0
+                wanted[np.arange(len(ids)), block % groups] = True
+                at, other = np.nonzero(wanted)
+                low, high = np.minimum(block[at] % groups, other), np.maximum(block[at] % groups, other)
+                yield from deal(high * (high + 1) // 2 + low, {
+                    "id": ids[at], "copies": copies[at], "block": block[at], "other": other,
+                    "point": raw[at].view(f"V{raw.itemsize * width}").ravel()})
 
     def compare(batches):
         own = index.value
@@ -179,50 +167,50 @@ def _similar_of_width(keyed: DataFrame, width: int, single: bool, least: float,
         if not len(ids):
             return
         points = _unit(raw)
-        task = int(block.max()) % count
         everyone, label = np.unique(ids, return_inverse=True)
         joined, links = np.arange(len(everyone)), np.zeros(len(everyone), np.int64)
-        held_at = np.flatnonzero(block >= 0)
-        bases = {}
-        for number in np.unique(block[held_at]):
-            base = held_at[block[held_at] == number]
-            cell = int(np.searchsorted(first_block, number, "right")) - 1
-            bases[int(number)] = (base, cell, *own.encode(points[base], cell))
-        asking = np.flatnonzero(block < 0)
-        here = np.unique([cell for _, cell, *_ in bases.values()]).astype(int)
-        for start in range(0, len(asking), 16 * AT_ONCE):
-            some = asking[start:start + 16 * AT_ONCE]
-            asked = points[some]
-            tables = own.tables(asked)
-            query, wanted = blocks_of(own, asked, all_of["cell"][some], here)
-            mine = np.flatnonzero(wanted % count == task)
-            mine = mine[np.argsort(wanted[mine], kind="stable")]
-            numbers, firsts = np.unique(wanted[mine], return_index=True)
-            for number, rows in zip(numbers, np.split(query[mine], firsts[1:]), strict=False):
-                base, cell, codes, fixed, error = bases[int(number)]
-                limit, step = (radius + error) ** 2 + 1e-9, max(1, (1 << 19) // len(base))
-                for part in (rows[i:i + step] for i in range(0, len(rows), step)):
-                    a, b = np.nonzero(own.distances(asked, tables, part, cell, codes, fixed) <= limit)
-                    part = some[part]
-                    other = ids[part[a]] != ids[base[b]]
-                    a, b = a[other], b[other]
-                    for cut in range(0, len(a), 1 << 16):
-                        x, y = part[a[cut:cut + (1 << 16)]], base[b[cut:cut + (1 << 16)]]
-                        same = np.einsum("ij,ij->i", points[x], points[y]) >= least
-                        np.add.at(links, label[x[same]], copies[y[same]])
-                        if same.any():
-                            _join_up(joined, label[x[same]], label[y[same]])
+        cells = np.searchsorted(first_block, block, "right") - 1
+        here = np.unique(cells)
+        near, column = own.probes(points, cells, radius, reach, here), np.searchsorted(here, cells)
+        coded, error = own.decoded(points, cells)
+        # A neighbour's product with a coded vector is no less than this; the last term covers single precision.
+        least_product = ((1 + (coded**2).sum(1) - (radius + error) ** 2) / 2 - 1e-5).astype(np.float32)
+        coded, short = coded.astype(np.float32), points.astype(np.float32)
+        order = np.argsort(block, kind="stable")
+        numbers, firsts = np.unique(block[order], return_index=True)
+        held_at = dict(zip(numbers.tolist(), np.split(order, firsts[1:]), strict=True))
+        within = all_of["other"][0] == block[0] % groups
+        for one, two in combinations_with_replacement(held_at, 2):
+            if not within and one % groups == two % groups:
+                continue
+            a, b = held_at[one], held_at[two]
+            a, b = a[near[a, column[b[0]]]], b[near[b, column[a[0]]]]
+            if not len(a) or not len(b):
+                continue
+            x, y = np.nonzero(short[a] @ coded[b].T >= least_product[b])
+            x, y = a[x], b[y]
+            new = (ids[x] != ids[y]) & ((one != two) | (x < y))
+            x, y = x[new], y[new]
+            for cut in range(0, len(x), 1 << 16):
+                p, q = x[cut:cut + (1 << 16)], y[cut:cut + (1 << 16)]
+                same = np.einsum("ij,ij->i", points[p], points[q]) >= least
+                p, q = p[same], q[same]
+                np.add.at(links, label[p], copies[q])
+                np.add.at(links, label[q], copies[p])
+                if len(p):
+                    _join_up(joined, label[p], label[q])
         told = np.flatnonzero((links > 0) | (joined != np.arange(len(everyone))))
         yield pa.RecordBatch.from_arrays([pa.array(everyone[told]), pa.array(links[told]), pa.array(everyone[joined[told]])],
                                          ["id", "links", "other"])
 
-    sent = {"id": "<i8", "copies": "<i8", "block": "<i8", "cell": "<i4", "point": dtype}
+    sent = {"id": "<i8", "copies": "<i8", "block": "<i8", "other": "<i8", "point": dtype}
     dealt = placed.mapInArrow(spread, schema(sent))
-    found = materialize(send(dealt, count).mapInArrow(compare, "id long, links long, other long"), f"{work}/found")
-    groups = connected_components(found, "id", "other")
+    pairs = groups * (groups + 1) // 2
+    found = materialize(send(dealt, pairs).mapInArrow(compare, "id long, links long, other long"), f"{work}/found")
+    reached = connected_components(found, "id", "other")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     by_first = equal.select("first", "copies", "v").join(counts.withColumnRenamed("id", "first"), "first", "left").join(
-        groups.withColumnRenamed("node", "first"), "first", "left").select(
+        reached.withColumnRenamed("node", "first"), "first", "left").select(
         F.col("v").alias("key"), "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("component", "first").alias("component"))
     joined = join_group_values(rows.select("id", F.col("v").alias("key")), by_first, "key", "copies")

@@ -62,5 +62,29 @@ def test_vectors_link_with_those_of_their_own_length(spark):
     assert [r.component for r in rows] == [0, 0, 0, 3, 3, 3, 6, 7, 7, 9, 10]
 
 
+def test_vectors_are_sent_to_few_tasks(spark, monkeypatch):
+    """Scattered vectors probe every cell, yet each is sent to one task per group of cells instead of to all tasks."""
+    rows, dealt = [], embedding_dedup.send
+    monkeypatch.setattr(embedding_dedup, "send", lambda df, count: rows.append((df, count)) or dealt(df, count))
+    points = np.random.default_rng(4).normal(size=(3000, 8))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(points.tolist())], "vec_id long, embedding array<double>")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "36")
+        embedding_dedup.similar_vectors(table)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    (df, count), = rows
+    assert count == 36
+    assert df.selectExpr("sum(length(id)) / 8").first()[0] <= 8 * len(points)
+
+
+def test_joining_up_keeps_earlier_links():
+    label = np.arange(6)
+    embedding_dedup._join_up(label, np.array([5]), np.array([2]))
+    embedding_dedup._join_up(label, np.array([5]), np.array([1]))
+    assert label.tolist() == [0, 1, 1, 3, 4, 1]
+
+
 def test_empty_table(spark):
     assert embedding_dedup.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
