@@ -13,11 +13,15 @@ operators split each group into fixed time slices instead:
    with a window partitioned by ``(group, slice)``.
 
 The join shuffles on ``(group, slice)``, which is exactly the distribution
-the final window needs, so the raw rows cross the network once.  Passing
+the final window needs, so the raw rows cross the network once.  They go to
+more tasks as the input files grow, so what one task sorts stays bounded
+whatever the session's number of shuffle partitions.  Passing
 ``slice_seconds=None`` falls back to one window per group.
 """
 
+import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +31,9 @@ from pingworks.functions.timecols import epoch_seconds
 
 SLICE = "_slice"
 
+# Bytes of compressed input files for each task; sorting their rows takes some thirty times as much memory.
+TASK_BYTES = 12 << 20
+
 
 def _cols(names):
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -74,8 +81,19 @@ def _group_columns(df: DataFrame, keys):
     return df.withColumns(exprs), list(exprs)
 
 
+def _input_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads, from their listing alone; 0 without files."""
+    files = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(f)) for f in df.inputFiles()]
+    if not files:
+        return 0
+    return df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
+
+
 def _join_slice_state(sliced: DataFrame, state: DataFrame, gkeys) -> DataFrame:
-    """Left-join each row to its slice's inherited state."""
+    """Left-join each row to its slice's inherited state, in as many tasks as the input's size asks for."""
+    tasks = -(-_input_bytes(sliced) // TASK_BYTES)
+    if tasks > int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        sliced = sliced.repartition(tasks, *gkeys, SLICE)
     return sliced.join(state, on=list(gkeys) + [SLICE], how="left")
 
 

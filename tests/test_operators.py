@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pingworks.operators import sequences
 from pingworks.operators.graph import connected_components
 from pingworks.operators.joins import attach_group_count, later_pairs
 from pingworks.operators.sequences import collapse_runs, fill_forward, number_rows, with_previous
@@ -147,3 +148,15 @@ def test_keep_listed_treats_lookup_as_a_set(spark):
 def test_group_count_keeps_rows_with_null_keys(spark):
     df = spark.createDataFrame([(1, None), (2, None), (3, "a")], "id int, k string")
     assert sorted(tuple(r) for r in attach_group_count(df, ["k"]).collect()) == [(1, None, 2), (2, None, 2), (3, "a", 1)]
+
+
+def test_large_files_are_sorted_in_more_tasks(spark, feed, scratch, monkeypatch):
+    """Rows per task stay bounded though the session's number of shuffle partitions is fixed."""
+    feed.write.parquet(f"{scratch}/{{a}} b")
+    stored = spark.read.parquet(f"{scratch}/\\{{a\\}} b")
+    monkeypatch.setattr(sequences, "TASK_BYTES", 200)
+    numbered = number_rows(stored, ["vehicle_id"], ORDER)
+    used = numbered.select(F.spark_partition_id()).distinct().count()
+    assert used > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    whole = number_rows(stored, ["vehicle_id"], ORDER, slice_seconds=None)
+    assert sorted(numbered.collect(), key=str) == sorted(whole.select(numbered.columns).collect(), key=str)
