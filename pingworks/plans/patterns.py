@@ -7,16 +7,19 @@ tables, whose size the network bounds; reports are never paired with each other.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingworks.functions.geo import great_circle_m
 from pingworks.functions.timecols import day_of
 from pingworks.operators.sequences import collapse_runs, fill_forward, with_previous
-from pingworks.operators.tracks import best_path, with_context
+from pingworks.operators.tracks import best_paths, changed, group_tracks, with_context
 from pingworks.schema import PING_COLUMNS
 from pingworks.sources.sinks import materialize
 
+DAY_US = 86_400_000_000
 
 # What a move between two stops says about a pattern, and what leaving one pattern for another costs.
 FORWARD, BACKWARD, ELSEWHERE, REPORTED, SWITCH = 1.0, -1.0, -0.3, 3.0, 4.0
@@ -31,15 +34,23 @@ def _pattern_steps(patterns: DataFrame, reach=4) -> DataFrame:
         F.max(F.when(F.col("_a") < F.col("_b"), FORWARD).otherwise(BACKWARD)).alias("_step"))
 
 
-def _choose_patterns(rows):
-    """The pattern of each visited stop of one slice of a vehicle's day on a line (a pandas frame)."""
-    rows = rows.sort_values(["ts", "stop_id", "_reported", "pattern_id"], ignore_index=True)
-    choices = rows["pattern_id"].nunique()
-    scores = rows["_score"].to_numpy().reshape(-1, choices)
-    switch = SWITCH * (np.eye(choices) - 1)
-    chosen = best_path(scores, lambda i: switch) + np.arange(len(scores)) * choices
-    picked = rows.iloc[chosen]
-    return picked.loc[picked["_core"], ["vehicle_id", "_day", "line_id", "ts", "pattern_id"]]
+def _ranks(column) -> np.ndarray:
+    """Numbers that order like the strings of an Arrow column, NULL last."""
+    return pc.rank(column, "ascending", null_placement="at_end", tiebreaker="dense").to_numpy()
+
+
+def _choose_patterns(rows: pa.Table) -> pa.Table:
+    """The pattern of each visited stop in one slice of many vehicles (options with their scores)."""
+    vehicle, line, ts, stop = (rows[c].cast("int64").to_numpy() for c in ("vehicle_id", "line_id", "ts", "stop_id"))
+    track = vehicle, ts // DAY_US, line
+    visit = ts, stop, _ranks(rows["_reported"])
+    order = np.lexsort([_ranks(rows["pattern_id"]), *visit[::-1], *track])
+    first = changed(*(c[order] for c in track))
+    starts = np.flatnonzero(first | changed(*(c[order] for c in visit)))
+    chosen = order[best_paths(starts, first[starts], rows["_score"].to_numpy()[order],
+                              lambda _, before, now: SWITCH * ((now - now[..., :1] == before - before[:, :1]) - 1.0))]
+    core = rows["_core"].to_numpy()
+    return rows.select(["vehicle_id", "_day", "line_id", "ts", "pattern_id"]).take(chosen[core[chosen]])
 
 
 def visited_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -63,7 +74,7 @@ def visited_patterns(pings: DataFrame, patterns: DataFrame) -> DataFrame:
         "_score", F.coalesce("_step", F.when(F.col("prev.stop_id") == F.col("stop_id"), 0.0).otherwise(ELSEWHERE))
         + F.when(F.col("_reported") == F.col("pattern_id"), REPORTED).otherwise(0.0))
     sliced = with_context(scored.select(*keys, "ts", "stop_id", "_reported", "pattern_id", "_score"))
-    return sliced.groupBy(*keys, "_slice").applyInPandas(
+    return group_tracks(sliced, pings).groupBy("_group", "_slice").applyInArrow(
         _choose_patterns, "vehicle_id long, _day date, line_id long, ts timestamp_ntz, pattern_id string")
 
 
@@ -157,23 +168,35 @@ def _place_on_segment(reports: DataFrame) -> DataFrame:
     return placed.withColumn("offset_m", great_circle_m("lat", "lon", "snapped_lat", "snapped_lon"))
 
 
-def _follow_route(rows):
-    """One place for each report of one slice of a vehicle's day on a pattern (a pandas frame of candidates)."""
-    rows = rows.sort_values(["ts", "lat", "lon", "line_id", "seq"], ignore_index=True)
-    key = rows[["ts", "lat", "lon", "line_id"]]
-    same = (key == key.shift()) | (key.isna() & key.shift().isna())
-    starts = np.flatnonzero(~same.all(axis=1).to_numpy() | (np.arange(len(rows)) == 0))
-    ends = np.append(starts[1:], len(rows))
-    lat, lon = rows["lat"].to_numpy(), rows["lon"].to_numpy()
-    moved = DEGREE_M * np.hypot(np.diff(lat[starts]), np.diff(lon[starts]) * np.cos(np.radians(lat[starts][1:])))
-    along, score = rows["route_m"].to_numpy(), -0.5 * (rows["offset_m"].to_numpy() / OFFSET_M) ** 2
-
-    def changes(i):
-        step = along[starts[i]:ends[i]] - along[starts[i - 1]:ends[i - 1], None]
-        return -np.minimum(np.abs(step - moved[i - 1]) / STEP_M, ODD_STEP)
-
-    picked = rows.iloc[starts + best_path([score[a:b] for a, b in zip(starts, ends)], changes)]
-    return picked.loc[picked["_core"], [*REPORT_KEY, "copies", *PLACE]]
+def _follow_route(rows: pa.Table, near_m) -> pa.Table:
+    """The segment of each report in one slice of many vehicles (candidates); NULL where none lies within ``near_m``."""
+    vehicle, ts = (rows[c].cast("int64").to_numpy() for c in ("vehicle_id", "ts"))
+    lat, lon, along, offset = (rows[c].to_numpy() for c in ("lat", "lon", "route_m", "offset_m"))
+    line, no_line = rows["line_id"].fill_null(0).to_numpy(), rows["line_id"].is_null().to_numpy()
+    track = vehicle, ts // DAY_US, _ranks(rows["pattern_id"])
+    report = ts, lat, lon, no_line, line
+    order = np.lexsort([rows["seq"].fill_null(0).to_numpy(), *report[::-1], *track])
+    starts = np.flatnonzero(changed(*(c[order] for c in (*track, *report))))
+    near = offset[order] <= near_m
+    lost = order[starts[~np.logical_or.reduceat(near, starts)]]
+    order = order[near]
+    chosen = order
+    if len(order):
+        first = changed(*(c[order] for c in track))
+        starts = np.flatnonzero(first | changed(*(c[order] for c in report)))
+        lat, lon, along = lat[order], lon[order], along[order]
+        moved = np.zeros(len(starts))
+        moved[1:] = DEGREE_M * np.hypot(np.diff(lat[starts]), np.diff(lon[starts]) * np.cos(np.radians(lat[starts][1:])))
+
+        def changes(reports, before, now):
+            return -np.minimum(np.abs(along[now] - along[before] - moved[reports][:, None, None]) / STEP_M, ODD_STEP)
+
+        chosen = order[best_paths(starts, first[starts], -0.5 * (offset[order] / OFFSET_M) ** 2, changes)]
+    core = rows["_core"].to_numpy()
+    chosen, lost = chosen[core[chosen]], lost[core[lost]]
+    picked = rows.select([*REPORT_KEY, "copies"]).take(np.concatenate([chosen, lost]))
+    seqs = pa.concat_arrays([rows["seq"].take(chosen).combine_chunks(), pa.nulls(len(lost), rows["seq"].type)])
+    return picked.append_column("seq", seqs)
 
 
 def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame, max_offset_m=1000.0, near_m=250.0,
@@ -197,21 +220,24 @@ def map_match_tracks(pings: DataFrame, patterns: DataFrame, stops: DataFrame, ma
     stay, with NULL in all columns from ``seq`` on.
     """
     kept = (lambda df, name: df) if folder is None else (lambda df, name: materialize(df, f"{folder}/{name}"))
-    reports = infer_missing_patterns(pings, patterns, folder).groupBy(*REPORT_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    segments = pattern_segments(patterns, stops).withColumnRenamed("pattern_id", "_route")
+    reports = kept(infer_missing_patterns(pings, patterns, folder).groupBy(*REPORT_KEY).agg(
+        F.count(F.lit(1)).alias("copies")), "reports")
+    segments = kept(pattern_segments(patterns, stops).withColumnRenamed("pattern_id", "_route"), "segments")
+    cells = kept(_segment_cells(segments, near_m), "segment_cells")
     cell = (F.floor(F.col("lat") / CELL) == F.col("_row")) & (F.floor(F.col("lon") / CELL) == F.col("_column"))
-    beside = reports.join(_segment_cells(segments, near_m), (F.col("pattern_id") == F.col("_route")) & cell, "left")
-    options = F.collect_list(F.when(F.col("offset_m") <= near_m, F.struct(*PLACE)))
-    found = kept(_place_on_segment(beside).groupBy(*REPORT_KEY, "copies").agg(options.alias("_options")), "near_segments")
-    on_track = (F.size("_options") > 0) & F.col("ts").isNotNull()
-    sliced = with_context(found.where(on_track).select(*REPORT_KEY, "copies", F.inline("_options")))
-    out = [*REPORT_KEY, "copies", *PLACE]
-    followed = sliced.withColumn("_day", day_of("ts")).groupBy("vehicle_id", "_day", "pattern_id", "_slice").applyInPandas(
-        _follow_route, sliced.select(*out).schema)
-    rest = found.where(~on_track).drop("_options")
+    on_track = F.col("ts").isNotNull() & F.col("pattern_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    sliced = group_tracks(with_context(reports.where(on_track)), reports)
+    beside = _place_on_segment(sliced.join(cells, (F.col("pattern_id") == F.col("_route")) & cell, "left"))
+    out = [*REPORT_KEY, "copies", "seq"]
+    followed = kept(beside.select(*out, "route_m", "offset_m", "_core", "_group", "_slice").groupBy("_group", "_slice").applyInArrow(
+        lambda rows: _follow_route(rows, near_m), beside.select(*out).schema), "followed")
+    rest = reports.where(~on_track).unionByName(followed.where(F.col("seq").isNull()).select(*reports.columns))
     anywhere = (F.col("pattern_id") == F.col("_route")) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     nearest = _place_on_segment(rest.join(segments, anywhere, "left")).groupBy(*REPORT_KEY, "copies").agg(
         F.min_by(F.struct(*PLACE), F.struct("offset_m", "seq")).alias("_m")).select(*REPORT_KEY, "copies", "_m.*")
+    chosen = followed.withColumnRenamed("seq", "_seq").join(
+        segments, (F.col("pattern_id") == F.col("_route")) & (F.col("_seq") == F.col("seq")))
+    followed = _place_on_segment(chosen).select(*REPORT_KEY, "copies", *PLACE)
     return followed.unionByName(nearest).withColumn("on_route", F.col("offset_m") <= max_offset_m)
 
 

@@ -1,8 +1,10 @@
 """Sliced sequence operators, band join and graph operator against brute-force versions."""
 
 import datetime as dt
+import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from pingworks.operators import sequences
 from pingworks.operators.graph import connected_components
 from pingworks.operators.joins import attach_group_count, later_pairs
 from pingworks.operators.sequences import collapse_runs, fill_forward, number_rows, with_previous
+from pingworks.operators.tracks import best_paths, group_tracks, with_context
 
 T0 = dt.datetime(2013, 1, 7, 6, 0, 0)
 
@@ -160,3 +163,28 @@ def test_large_files_are_sorted_in_more_tasks(spark, feed, scratch, monkeypatch)
     assert used > int(spark.conf.get("spark.sql.shuffle.partitions"))
     whole = number_rows(stored, ["vehicle_id"], ORDER, slice_seconds=None)
     assert sorted(numbered.collect(), key=str) == sorted(whole.select(numbered.columns).collect(), key=str)
+
+
+def test_tracks_handled_together_each_get_their_best_path():
+    """Against every possible path, on random tracks with differing numbers of rows and candidates."""
+    rng = np.random.default_rng(5)
+    lengths = [1, 4, 2, 5, 3]
+    counts = rng.integers(1, 4, sum(lengths))
+    starts = np.cumsum(counts) - counts
+    first = np.isin(np.arange(len(counts)), np.cumsum(lengths) - lengths)
+    scores, place = rng.random(counts.sum()), rng.random(counts.sum())
+    chosen = best_paths(starts, first, scores, lambda rows, before, now: -np.abs(place[now] - place[before]))
+
+    def worth(path):
+        return scores[list(path)].sum() - np.abs(np.diff(place[list(path)])).sum()
+
+    for a, n in zip(np.flatnonzero(first), lengths):
+        paths = itertools.product(*(range(starts[i], starts[i] + counts[i]) for i in range(a, a + n)))
+        assert tuple(chosen[a:a + n]) == max(paths, key=worth)
+
+
+def test_many_vehicles_share_a_group_of_bounded_size(spark):
+    """300 made-up vehicles with 4 reports each in one time slice: a few groups, not one for each vehicle."""
+    rows = spark.range(1200).selectExpr("id % 300 AS vehicle_id", "timestamp_ntz'2013-01-07 09:30:00' AS ts")
+    sizes = [r["count"] for r in group_tracks(with_context(rows), rows, group_rows=240).groupBy("_group", "_slice").count().collect()]
+    assert sum(sizes) == 1200 and len(sizes) == 5 and max(sizes) < 480
