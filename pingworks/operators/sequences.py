@@ -89,12 +89,16 @@ def _input_bytes(df: DataFrame) -> int:
     return df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
 
 
+def spread(df: DataFrame, *keys) -> DataFrame:
+    """Gather rows by ``keys`` in as many tasks as the input files' size asks for, if the session's shuffles have fewer."""
+    tasks = -(-_input_bytes(df) // TASK_BYTES)
+    few = tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df if few else df.repartition(tasks, *keys)
+
+
 def _join_slice_state(sliced: DataFrame, state: DataFrame, gkeys) -> DataFrame:
     """Left-join each row to its slice's inherited state, in as many tasks as the input's size asks for."""
-    tasks = -(-_input_bytes(sliced) // TASK_BYTES)
-    if tasks > int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        sliced = sliced.repartition(tasks, *gkeys, SLICE)
-    return sliced.join(state, on=list(gkeys) + [SLICE], how="left")
+    return spread(sliced, *gkeys, SLICE).join(state, on=list(gkeys) + [SLICE], how="left")
 
 
 def _with_slice(df: DataFrame, keys, ts, slice_seconds):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pingworks.functions.timecols import backwards, day_of, seconds_between
 from pingworks.operators.aggregates import exact_percentiles
-from pingworks.operators.sequences import fill_forward, with_previous
+from pingworks.operators.sequences import fill_forward, spread, with_previous
 from pingworks.plans.arrivals import ARRIVALS_CTE, arrivals, transitions
 
 
@@ -83,9 +83,11 @@ def transfer_waits(pings: DataFrame) -> DataFrame:
     """Per stop and pair of lines: how long after an arrival of one line the other's next bus comes that day.
 
     Each arrival asks once for every other line of the stop and day; the
-    answer is filled in backwards in time, without pairing arrivals.
+    answer is filled in backwards in time, without pairing arrivals.  Arrivals
+    are gathered by stop and day once, in more tasks as the reports grow.
     """
-    came = arrivals(pings).where(F.col("line_id").isNotNull() & (F.col("stop_id") != -1)).groupBy(
+    known = arrivals(pings).where(F.col("line_id").isNotNull() & (F.col("stop_id") != -1))
+    came = spread(known.select("stop_id", "day", "line_id", "arrival_ts"), "stop_id", "day").groupBy(
         "stop_id", "day", "line_id", "arrival_ts").agg(F.count(F.lit(1)).alias("n"))
     others = came.select("stop_id", "day", F.col("line_id").alias("to_line_id")).distinct()
     asked = came.join(others, ["stop_id", "day"]).where(F.col("line_id") != F.col("to_line_id")).select(

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from pingworks import jobs
-from pingworks.plans import arrivals, congestion
+from pingworks.operators import sequences
+from pingworks.plans import arrivals, congestion, journeys
 from pingworks.sources.readers import read_pings, table_path
 from tests.plan_text import plan_text
 
@@ -55,3 +56,14 @@ def test_sequence_window_shares_the_join_shuffle(spark, sf0001):
     text = plan_text(arrivals.stop_arrivals_fleet(_pings(spark, sf0001)), "simple")
     window_line = [ln for ln in text.splitlines() if "Window [" in ln and "lag(" in ln]
     assert window_line
+
+
+def test_transfers_of_large_files_use_more_tasks(spark, sf0001, monkeypatch):
+    """Arrivals that meet at a stop are gathered in more tasks than the session's shuffles have, with the same result."""
+    pings = _pings(spark, sf0001)
+    usual = sorted(journeys.transfer_waits(pings).collect())
+    monkeypatch.setattr(sequences, "TASK_BYTES", 5000)
+    spread = journeys.transfer_waits(pings)
+    tasks = re.findall(r"hashpartitioning\(stop_id#\d+L?, day#\d+, (\d+)\), REPARTITION_BY_NUM", plan_text(spread))
+    assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert usual and sorted(spread.collect()) == usual
