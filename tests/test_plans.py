@@ -1,6 +1,7 @@
 """Plan shape: native expressions only, no cross products, filters and columns pushed into the scan."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -58,12 +59,14 @@ def test_sequence_window_shares_the_join_shuffle(spark, sf0001):
     assert window_line
 
 
-def test_transfers_of_large_files_use_more_tasks(spark, sf0001, monkeypatch):
-    """Arrivals that meet at a stop are gathered in more tasks than the session's shuffles have, with the same result."""
-    pings = _pings(spark, sf0001)
-    usual = sorted(journeys.transfer_waits(pings).collect())
-    monkeypatch.setattr(sequences, "TASK_BYTES", 5000)
-    spread = journeys.transfer_waits(pings)
-    tasks = re.findall(r"hashpartitioning\(stop_id#\d+L?, day#\d+, (\d+)\), REPARTITION_BY_NUM", plan_text(spread))
+def test_transfers_of_large_files_use_more_tasks(spark, scratch, monkeypatch):
+    """Arrivals that meet at a stop are gathered in more tasks than the session's shuffles have."""
+    rows = [(datetime(2013, 1, 7, 8, minute), vehicle, line, 5, 1, 0) for minute, vehicle, line in
+            [(0, 1, 10), (4, 2, 20), (9, 3, 10), (30, 4, 20)]]
+    spark.createDataFrame(rows, "ts timestamp_ntz, vehicle_id long, line_id long, stop_id long, at_stop int, delay_s int") \
+        .coalesce(1).write.parquet(f"{scratch}/pings")
+    monkeypatch.setattr(sequences, "TASK_BYTES", 100)
+    waits = journeys.transfer_waits(spark.read.parquet(f"{scratch}/pings"))
+    tasks = re.findall(r"hashpartitioning\(stop_id#\d+L?, day#\d+, (\d+)\), REPARTITION_BY_NUM", plan_text(waits))
     assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert usual and sorted(spread.collect()) == usual
+    assert sorted(map(tuple, waits.collect())) == [(5, 10, 20, 2, 750.0, 1260), (5, 20, 10, 1, 300.0, 300)]
